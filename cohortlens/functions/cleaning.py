@@ -13,7 +13,8 @@ MISSING_MARKS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_NUMBER_CHARACTERS = "0123456789.-+eE "
+_DIGITS = "0123456789"
+_NUMBER_CHARACTERS = f"{_DIGITS}.-+eE "
 
 
 def is_missing(text: ColumnOrName) -> Column:
@@ -31,10 +32,15 @@ def to_number(text: ColumnOrName) -> Column:
     """Read text as a finite decimal number; anything else becomes null.
 
     Spark's cast also takes ``1d``, ``inf`` and hexadecimal. Allowing only the characters of a
-    decimal number shuts those out, at a fraction of the cost of a regular expression. Adding
-    zero turns -0 into 0.
+    decimal number shuts those out, at a fraction of the cost of a regular expression. Most cells
+    are a few digits, which the integer cast reads faster still. Adding zero turns -0 into 0.
     """
     text = as_column(text)
-    value = text.try_cast("double")
-    is_decimal = F.ltrim(text, F.lit(_NUMBER_CHARACTERS)) == ""
-    return F.when(is_decimal & is_finite(value), value + 0.0)
+
+    def consists_of(characters: str) -> Column:
+        return F.ltrim(text, F.lit(characters)) == ""
+
+    few_digits, value = F.octet_length(text).between(1, 9), text.try_cast("double")
+    return F.when(few_digits & consists_of(_DIGITS), text.try_cast("int")).when(
+        consists_of(_NUMBER_CHARACTERS) & is_finite(value), value + 0.0
+    )

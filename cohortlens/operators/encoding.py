@@ -6,6 +6,7 @@ applied to later rows or streams without refitting.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from cohortlens.functions.numbers import or_zero
 from cohortlens.functions.vectors import as_features, feature_names
 from cohortlens.operators.frames import collect_at_most, melt
 from cohortlens.operators.quantiles import estimated_quantiles, exact_quantiles
+from cohortlens.session import side_by_side
 from cohortlens.sources import files
 
 # Every level becomes a column of the feature table. More than this means free text in a category.
@@ -62,10 +64,8 @@ class Medians(_Saved):
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Turn the measures into doubles without gaps."""
-        fill_values = doubles(self.fill_values.values())
         return rows.withColumns({
-            name: F.coalesce(name, F.get(fill_values, place))
-            for place, name in enumerate(self.fill_values)
+            name: F.expr(f"coalesce({name}, {value!r}D)") for name, value in self.fill_values.items()
         })
 
 
@@ -143,7 +143,8 @@ class Encoder:
     @classmethod
     def fit(cls, enrolments: DataFrame) -> Self:
         """Fit both parts. The rows are read twice, so they should be materialized."""
-        return cls(Medians.fit(enrolments), Vocabulary.fit(enrolments))
+        fits = partial(Medians.fit, enrolments), partial(Vocabulary.fit, enrolments)
+        return cls(*side_by_side(enrolments.sparkSession, *fits))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

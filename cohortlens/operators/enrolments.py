@@ -90,12 +90,14 @@ def require_known_outcomes(student_info: DataFrame) -> None:
         raise ValueError(f"These outcomes map to no label: {names[:_OUTCOMES_IN_MESSAGE]}{more}")
 
 
-def enrolment_background(data: CourseData) -> DataFrame:
+def enrolment_background(
+    student_info: DataFrame, courses: DataFrame, student_registration: DataFrame
+) -> DataFrame:
     """What is known of each enrolment apart from its submissions and clicks."""
     return (
-        with_labels(data.student_info)
-        .join(data.courses, COURSE, "left")
-        .join(data.student_registration, ENROLMENT, "left")
+        with_labels(student_info)
+        .join(courses, COURSE, "left")
+        .join(student_registration, ENROLMENT, "left")
         .select(*ENROLMENT, *DEMOGRAPHICS, *BACKGROUND_MEASURES, "target_label")
     )
 
@@ -107,7 +109,7 @@ def describe_enrolments(data: CourseData) -> DataFrame:
     account cannot skew a join, and the joins reuse the partitioning of the aggregations.
     """
     return (
-        enrolment_background(data)
+        enrolment_background(data.student_info, data.courses, data.student_registration)
         .join(summarize_submissions(data.student_assessment, data.assessments), ENROLMENT, "left")
         .join(summarize_clicks(data.student_vle), ENROLMENT, "left")
         .select(*ENROLMENT, *DEMOGRAPHICS, *MEASURES, "target_label")

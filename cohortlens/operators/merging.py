@@ -73,7 +73,8 @@ def _terms(data: CourseData) -> tuple[DataFrame, DataFrame]:
 
 def store_enrolments(table: UpsertTable, batch_no: int, data: CourseData) -> None:
     """Start a table of enrolments from everything that came up to a delivery."""
-    rows = _with_measures(enrolment_background(data), *_terms(data))
+    background = enrolment_background(data.student_info, data.courses, data.student_registration)
+    rows = _with_measures(background, *_terms(data))
     table.commit(batch_no, rows.withColumn("refreshed_by", F.lit(None).cast("int")))
 
 

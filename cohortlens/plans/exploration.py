@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.domain import COURSE, ENROLMENT, MEASURES
+from cohortlens.functions.cleaning import text_or_null, to_number
 from cohortlens.functions.labels import outcome_label
 from cohortlens.operators.clicks import clicks_by_resource_type, weekly_reach
 from cohortlens.operators.enrolments import (
@@ -23,8 +24,8 @@ from cohortlens.operators.profiling import (
     value_counts,
 )
 from cohortlens.operators.submissions import assessment_results, with_assessments
-from cohortlens.sources.schemas import EXPORTS
-from cohortlens.sources.tables import read_table, read_tables
+from cohortlens.sources.schemas import EXPORTS, Kind, columns_of
+from cohortlens.sources.tables import locate, read_raw, read_table, read_tables
 from cohortlens.sources.workspace import materialize
 
 _LARGEST_GROUPS = 15
@@ -40,12 +41,20 @@ def profile_raw_dataset(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     There is one ``value`` for each ``section``, ``item`` and ``statistic``.
     """
-    tables = read_tables(spark, raw_dir, EXPORTS)
-    students = tables["student_info"].withColumn("target_label", outcome_label("final_result"))
+    paths = locate(spark, raw_dir, EXPORTS)
+    tables = {table: read_raw(spark, path, table) for table, path in paths.items()}
+    # Only nulls and marks are gaps here. A number column's other junk is not missing but wrong.
+    marked = columns_of("student_info", Kind.TEXT, Kind.NUMBER)
+    students = (
+        tables["student_info"]
+        .withColumns({name: text_or_null(name) for name in marked})
+        .withColumn("target_label", outcome_label("final_result"))
+    )
+    numbers = students.withColumns({name: to_number(name) for name in _DESCRIBED_COLUMNS})
     group = F.concat_ws("|", *COURSE, "target_label")
     groups = value_counts(students, [*COURSE, "target_label"])
     gaps = missing_summary(students, students.columns)
-    spread = describe(students, _DESCRIBED_COLUMNS)
+    spread = describe(numbers, _DESCRIBED_COLUMNS)
     return union_all([
         _section(
             "shape", shape_summary(tables), "table_name", rows="row_count", columns="column_count"

@@ -1,6 +1,7 @@
 """The feature table: one gap-free numeric row per labelled enrolment, and its fitted state."""
 
 import logging
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from cohortlens.operators.enrolments import (
 )
 from cohortlens.operators.profiling import count_present, profile_cells
 from cohortlens.operators.splitting import class_sizes
+from cohortlens.session import side_by_side
 from cohortlens.sources import files
 from cohortlens.sources.csv_files import read_cells
 from cohortlens.sources.feature_files import (
@@ -73,12 +75,15 @@ def build_feature_table(
     encoded = encoder.encode(enrolments)
 
     output_dir = output_dir or new_folder(spark, "feature-table")
-    unlabelled(data.student_info).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    write_wide_table(encoded, f"{output_dir}/{WIDE_TABLE}")
-    write_keyed_table(encoded, f"{output_dir}/{KEYED_TABLE}")
-    encoder.save(spark, output_dir)
-    names, sizes = feature_names(encoded), class_sizes(enrolments)
-    write_manifest(spark, f"{output_dir}/{MANIFEST}", raw_dir, names, sizes)
+    sizes, *_ = side_by_side(
+        spark,
+        partial(class_sizes, enrolments),
+        partial(write_wide_table, encoded, f"{output_dir}/{WIDE_TABLE}"),
+        partial(write_keyed_table, encoded, f"{output_dir}/{KEYED_TABLE}"),
+        partial(publish, unlabelled(data.student_info), f"{output_dir}/quarantine"),
+        partial(encoder.save, spark, output_dir),
+    )
+    write_manifest(spark, f"{output_dir}/{MANIFEST}", raw_dir, feature_names(encoded), sizes)
     return encoded.select(*ENROLMENT, *MEASURES, "indicators", *TARGET_COLUMNS)
 
 

@@ -1,8 +1,7 @@
 """Taking in the seven raw exports: what was delivered, and typed copies for all later jobs."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,8 @@ from cohortlens.functions.literals import literal_rows
 from cohortlens.functions.numbers import or_zero, rounded_ratio
 from cohortlens.operators.frames import union_all
 from cohortlens.operators.profiling import shape_summary
-from cohortlens.sources.schemas import EXPORTS, Kind
+from cohortlens.session import side_by_side
+from cohortlens.sources.schemas import EXPORTS, Kind, columns_of
 from cohortlens.sources.tables import TYPED_SUFFIX, clean_columns, locate, read_raw
 from cohortlens.sources.workspace import publish
 
@@ -29,12 +29,8 @@ def ingest_raw_exports(spark: SparkSession, raw_dir: str, output_dir: str) -> Da
     while the tables are written, so every file is parsed once.
     """
     paths = locate(spark, raw_dir, EXPORTS)
-    with ThreadPoolExecutor(len(paths)) as pool:
-        reports = [
-            pool.submit(inheritable_thread_target(spark)(_ingest), spark, table, path, output_dir)
-            for table, path in paths.items()
-        ]
-    columns = [column for report in reports for column in report.result()]
+    loads = [partial(_ingest, spark, table, path, output_dir) for table, path in paths.items()]
+    columns = [column for report in side_by_side(spark, *loads) for column in report]
     return publish(literal_rows(spark, columns, _REPORT_SCHEMA), f"{output_dir}/ingestion_report")
 
 
@@ -43,7 +39,7 @@ def _ingest(spark: SparkSession, table: str, path: str, output_dir: str) -> list
     counts = [_column_counts(name, kind).alias(name) for name, kind in kinds.items()]
     typed = (
         read_raw(spark, path, table)
-        .withColumns({f"{name}_text": F.col(name) for name in kinds if kinds[name] is Kind.NUMBER})
+        .withColumns({f"{name}_text": F.col(name) for name in columns_of(table, Kind.NUMBER)})
         .withColumns(clean_columns(table))
         .observe(counted, *counts)
         .select(*kinds)

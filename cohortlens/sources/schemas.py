@@ -100,6 +100,11 @@ SERVICE_TABLES = {
 }
 
 
+def columns_of(table: str, *kinds: Kind) -> list[str]:
+    """The columns of an export that are of certain kinds."""
+    return [name for name, kind in EXPORTS[table].items() if kind in kinds]
+
+
 def raw_schema(table: str) -> str:
     """The schema in which a table is delivered."""
     return SERVICE_TABLES.get(table) or _export_schema(table, RAW_TYPES)

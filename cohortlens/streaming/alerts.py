@@ -95,8 +95,8 @@ def _corrections(logged: DataFrame, evaluated: DataFrame) -> DataFrame:
 
 
 def keep_alert_states(
-    samples: DataFrame, rules: Sequence[Rule], folder: str, available_now: bool = False
+    samples: DataFrame, rules: Sequence[Rule], folder: str, once: bool = False
 ) -> LiveJob:
     """Keep a log of every alert's changes of state. The rules must stay the same for a folder."""
     log = AlertLog(samples.sparkSession, rules, folder)
-    return LiveJob(start_query(samples, folder, log.apply, available_now), log.read)
+    return LiveJob(start_query(samples, folder, log.apply, once), log.read)

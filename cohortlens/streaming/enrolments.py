@@ -33,19 +33,19 @@ def _active_days() -> Column:
     return F.size(F.collect_set("vle_first_click_day")).cast("long").alias("vle_active_days")
 
 
-def keep_activity_features(clicks: DataFrame, folder: str, available_now: bool = False) -> LiveJob:
+def keep_activity_features(clicks: DataFrame, folder: str, once: bool = False) -> LiveJob:
     """Keep the nine click measures of every enrolment current."""
     totals = click_terms(clicks).groupBy(*ENROLMENT).agg(*click_totals(), _active_days())
     measures = with_daily_average(totals).select(*ENROLMENT, *CLICK_MEASURES)
-    return keep_upserted(measures, ENROLMENT, folder, available_now)
+    return keep_upserted(measures, ENROLMENT, folder, once)
 
 
 def keep_assessment_features(
-    submissions: DataFrame, assessments: DataFrame, folder: str, available_now: bool = False
+    submissions: DataFrame, assessments: DataFrame, folder: str, once: bool = False
 ) -> LiveJob:
     """Keep the seven submission measures of every enrolment current."""
     measures = summarize_submissions(submissions, assessments)
-    return keep_upserted(measures, ENROLMENT, folder, available_now)
+    return keep_upserted(measures, ENROLMENT, folder, once)
 
 
 def _request_encoder(names: list[str]) -> Encoder:
@@ -66,7 +66,7 @@ def keep_risk_scores(
     background: DataFrame,
     bundle: Bundle | None,
     folder: str,
-    available_now: bool = False,
+    once: bool = False,
 ) -> LiveJob:
     """Score an enrolment again whenever clicks or submissions arrive for it.
 
@@ -93,4 +93,4 @@ def keep_risk_scores(
         table.commit(batch_id, scored.select(*ENROLMENT, *answers, *counts))
 
     measures = with_mean_scores(with_daily_average(totals))
-    return LiveJob(start_query(measures, folder, rescore, available_now), table.read)
+    return LiveJob(start_query(measures, folder, rescore, once), table.read)

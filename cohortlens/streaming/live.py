@@ -18,14 +18,14 @@ class LiveJob(NamedTuple):
 
 
 def start_query(
-    rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], available_now: bool
+    rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], once: bool
 ) -> StreamingQuery:
     """Pass each micro-batch of new or changed rows to ``apply``.
 
-    With ``available_now`` the query ends once it has worked off the present input.
+    With ``once`` the query ends once it has worked off the present input.
     """
     writer = rows.writeStream.outputMode("update").foreachBatch(apply)
-    if available_now:
+    if once:
         writer = writer.trigger(availableNow=True)
     # Nothing here waits for a watermark to emit, so batches without input would be empty commits.
     no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -40,11 +40,11 @@ def commit_batch(table: AppendTable | UpsertTable, batch: DataFrame, batch_id: i
         batch.write.format("noop").mode("append").save()
 
 
-def keep_upserted(rows: DataFrame, key: Sequence[str], folder: str, available_now: bool) -> LiveJob:
+def keep_upserted(rows: DataFrame, key: Sequence[str], folder: str, once: bool) -> LiveJob:
     """Keep a streaming aggregate in a stored table, writing only the keys that change."""
     table = UpsertTable(rows.sparkSession, f"{folder}/table", key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         commit_batch(table, batch, batch_id)
 
-    return LiveJob(start_query(rows, folder, apply, available_now), table.read)
+    return LiveJob(start_query(rows, folder, apply, once), table.read)

@@ -31,7 +31,7 @@ def _counted_once(log: DataFrame, arrival_disorder: str) -> DataFrame:
 def keep_request_counts(
     log: DataFrame,
     folder: str,
-    available_now: bool = False,
+    once: bool = False,
     arrival_disorder: str = ARRIVAL_DISORDER,
 ) -> LiveJob:
     """Keep request, error and class counts for five-minute windows that start every minute."""
@@ -41,13 +41,13 @@ def keep_request_counts(
         .agg(*request_counters(), *class_counters())
     )
     counts = windows.selectExpr("window.start AS window_start", "window.end AS window_end", "*")
-    return keep_upserted(counts.drop("window"), ["window_start"], folder, available_now)
+    return keep_upserted(counts.drop("window"), ["window_start"], folder, once)
 
 
 def keep_latency_histograms(
     log: DataFrame,
     folder: str,
-    available_now: bool = False,
+    once: bool = False,
     arrival_disorder: str = ARRIVAL_DISORDER,
 ) -> LiveJob:
     """Keep each instance's latency histogram for every five-minute window."""
@@ -56,10 +56,10 @@ def keep_latency_histograms(
         .groupBy("instance", window_start("ts", FIVE_MINUTES).alias("window_start"))
         .agg(*histogram_counters())
     )
-    return keep_upserted(histograms, ["instance", "window_start"], folder, available_now)
+    return keep_upserted(histograms, ["instance", "window_start"], folder, once)
 
 
-def keep_latest_values(samples: DataFrame, folder: str, available_now: bool = False) -> LiveJob:
+def keep_latest_values(samples: DataFrame, folder: str, once: bool = False) -> LiveJob:
     """Keep the newest reading of every series and instance; an older one never replaces it."""
     latest = (
         usable(samples)
@@ -67,4 +67,4 @@ def keep_latest_values(samples: DataFrame, folder: str, available_now: bool = Fa
         .agg(*newest_reading(), F.min("ts").alias("first_ts"))
         .select(*SERIES, "value", F.col("ts").alias("sample_ts"), "first_ts")
     )
-    return keep_upserted(latest, SERIES, folder, available_now)
+    return keep_upserted(latest, SERIES, folder, once)

@@ -13,7 +13,7 @@ _TOTALS = ["requests", "errors", "good_count", "at_risk_count"]
 
 
 def serve_requests(
-    requests: DataFrame, bundle: Bundle | None, folder: str, available_now: bool = False
+    requests: DataFrame, bundle: Bundle | None, folder: str, once: bool = False
 ) -> LiveJob:
     """Append one answer for each request id to a log, and keep the service's running totals.
 
@@ -32,7 +32,7 @@ def serve_requests(
         totals.commit(batch_id, counts.agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
     answers = answer_requests(requests, bundle).dropDuplicates(["request_id"])
-    return LiveJob(start_query(answers, folder, record, available_now), log.read)
+    return LiveJob(start_query(answers, folder, record, once), log.read)
 
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
