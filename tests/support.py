@@ -2,8 +2,11 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortlens.sources import stored
 from cohortlens.sources.schemas import EXPORTS, SERVICE_TABLES, raw_schema
 
 TABLES = [*EXPORTS, *SERVICE_TABLES]
@@ -68,6 +72,22 @@ def sql_rows(data_dir: str, statement: str) -> list[dict]:
         return arrow_rows(pa.table(database.sql(statement)))
 
 
+@contextmanager
+def stopping_at_write(number: int, after: bool = False):
+    """Crash just before, or just after, a certain write to any stored table."""
+    write, calls = stored._DeliveryFolders._write, count(1)
+
+    def write_or_stop(*args):
+        stops = next(calls) == number
+        if after or not stops:
+            write(*args)
+        if stops:
+            raise InterruptedError
+
+    with patch.object(stored._DeliveryFolders, "_write", write_or_stop):
+        yield
+
+
 def _sort_key(value):
     if isinstance(value, list):
         return 1, [_sort_key(item) for item in value]
