@@ -55,7 +55,8 @@ class AlertLog:
         # The plain bounds let Parquet statistics skip everything that is settled.
         reach = max((rule.reach_ticks for rule in self._rules), default=0)
         recent = self._readings.read().where(F.col("tick") >= F.lit(oldest_open) - reach)
-        readings = in_open_ticks(recent, F.col("tick"), reach)
+        # Several micro-batches may each have brought a reading for the same tick.
+        readings = tick_readings(in_open_ticks(recent, F.col("tick"), reach), self._rules)
         end = F.timestamp_micros(F.lit(clock).cast("long"))
         evaluated = state_changes(Timeline(self._rules, readings, instances, end))
         change_tick = floor_step("tick", TICK_SECONDS)

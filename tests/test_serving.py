@@ -1,4 +1,3 @@
-import json
 from collections import Counter, defaultdict
 
 import numpy as np
