@@ -41,10 +41,14 @@ def adam_step(
 ) -> None:
     """Make bias-corrected Adam step number ``step``, changing values and both moments in place."""
     first, second = moments
-    first += (1 - FIRST_DECAY) * (gradient - first)
-    second += (1 - SECOND_DECAY) * (gradient * gradient - second)
-    spread = np.sqrt(second / (1 - SECOND_DECAY**step)) + EPSILON
-    values -= rate / (1 - FIRST_DECAY**step) * first / spread
+    first *= FIRST_DECAY
+    first += (1 - FIRST_DECAY) * gradient
+    second *= SECOND_DECAY
+    second += (1 - SECOND_DECAY) * np.square(gradient)
+    # The corrections are applied to the scalars, which saves two passes over the vectors.
+    correction = (1 - SECOND_DECAY**step) ** 0.5
+    step_size = rate * correction / (1 - FIRST_DECAY**step)
+    values -= step_size * first / (np.sqrt(second) + EPSILON * correction)
 
 
 @dataclass(frozen=True, eq=False)

@@ -13,7 +13,6 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from cohortlens.functions.labels import predicted_label
 from cohortlens.functions.literals import literal
-from cohortlens.functions.numbers import or_zero
 from cohortlens.functions.vectors import as_features, feature_names
 from cohortlens.model.bundle import Bundle
 from cohortlens.model.network import as_matrix, sigmoid
@@ -30,8 +29,9 @@ def _places(available: Sequence[str], wanted: Sequence[str]) -> list[int]:
 
 def align_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Put ``features`` in the order of a list of names. Absent ones are 0; others are dropped."""
-    places = literal(_places(feature_names(rows), names), "array<int>")
-    picked = F.transform(places, lambda place: or_zero(F.get("features", place)))
+    available = feature_names(rows)
+    entries = (f"features[{available.index(name)}]" if name in available else "0D" for name in names)
+    picked = F.expr(f"array({', '.join(entries)})")
     others = [name for name in rows.columns if name != "features"]
     return rows.select(*others, as_features(picked, names))
 

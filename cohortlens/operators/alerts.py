@@ -145,7 +145,7 @@ def tick_readings(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     However many samples a series has, at most one per tick leaves a task.
     """
     tick = ceil_step("ts", TICK_SECONDS).alias("tick")
-    return _watched(samples, rules).groupBy(*SERIES, tick).agg(*newest_reading())
+    return _watched(samples, rules).groupBy(tick, *SERIES).agg(*newest_reading())
 
 
 class Timeline(NamedTuple):

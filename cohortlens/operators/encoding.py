@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import CATEGORIES, MEASURES
-from cohortlens.functions.literals import doubles, literal, strings
+from cohortlens.functions.literals import doubles, strings
 from cohortlens.functions.numbers import or_zero
 from cohortlens.functions.vectors import as_features, feature_names
 from cohortlens.operators.frames import collect_at_most, melt
@@ -116,21 +116,18 @@ class Vocabulary(_Saved):
 
     def indicators(self) -> Column:
         """A 0 or 1 for every level. A level that was not fitted gives zeros for its category."""
-        return F.concat(*(self._one_hot(category) for category in self.levels))
+        return F.concat(*map(self._one_hot, self.levels))
 
     def unseen_count(self) -> Column:
         """How many categories of a row have a level that was not fitted."""
-        return sum((self._position(category) == 0).cast("int") for category in self.levels)
-
-    def _position(self, category: str) -> Column:
-        found = F.array_position(strings(self.levels[category]), F.col(category))
-        return F.coalesce(found, F.lit(0))
+        return len(self.levels) - F.size(F.array_remove(self.indicators(), 0))
 
     def _one_hot(self, category: str) -> Column:
-        """Cut the indicators out of a strip of zeros with a single 1 in its middle."""
-        width = len(self.levels[category])
-        strip = literal([0] * width + [1] + [0] * width, "array<int>")
-        return F.slice(strip, (width + 2 - self._position(category)).cast("int"), width)
+        """A loop over the levels. One expression per level outgrows what the JVM will compile."""
+        value = F.col(category)
+        return F.transform(
+            strings(self.levels[category]), lambda level: level.eqNullSafe(value).cast("int")
+        )
 
 
 @dataclass(frozen=True)
@@ -184,8 +181,9 @@ class Scaler(_Saved):
         # A computed mean can miss a constant by a rounding error, so constants are found exactly.
         constant = F.min("value") == F.max("value")
         deviation = F.stddev_pop("value")
+        # A plain explode adds a filter for empty arrays, which would compute each vector again.
         statistics = (
-            rows.select(F.posexplode("features").alias("position", "value"))
+            rows.select(F.posexplode_outer("features").alias("position", "value"))
             .groupBy("position")
             .agg(
                 F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),

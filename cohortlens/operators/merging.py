@@ -28,16 +28,20 @@ def merge_clicks(table: UpsertTable, batch_no: int, clicks: DataFrame) -> None:
     merged = table.deliveries()
     if batch_no in merged:
         return
-    terms = click_terms(clicks)
+    rows = click_measures(click_terms(clicks), keep_summary=True)
     if merged:
-        earlier = table.read().join(terms.select(*ENROLMENT).distinct(), ENROLMENT, "left_semi")
-        summaries = terms.unionByName(kept_click_summaries(earlier))
-        counts = earlier.select(*ENROLMENT, "batch_count", "last_batch_no")
-        rows = click_measures(summaries, keep_summary=True).join(counts, ENROLMENT, "left")
-        count, last = or_zero("batch_count") + 1, F.greatest("last_batch_no", F.lit(batch_no))
+        delivered = rows.select(*ENROLMENT, F.col("click_summary").alias("delivered"))
+        blocks = delivered.join(table.read(), ENROLMENT, "left").select(
+            *ENROLMENT,
+            (or_zero("batch_count") + 1).alias("batch_count"),
+            F.greatest("last_batch_no", F.lit(batch_no)).alias("last_batch_no"),
+            F.inline(F.concat("delivered", F.coalesce("click_summary", F.array()))),
+        )
+        keys = [*ENROLMENT, "batch_count", "last_batch_no"]
+        rows = click_measures(blocks, keys, keep_summary=True)
     else:
-        rows, count, last = click_measures(terms, keep_summary=True), F.lit(1), F.lit(batch_no)
-    table.commit(batch_no, rows.withColumns({"batch_count": count, "last_batch_no": last}))
+        rows = rows.withColumns({"batch_count": F.lit(1), "last_batch_no": F.lit(batch_no)})
+    table.commit(batch_no, rows)
 
 
 def add_active_days(days: AppendTable, log: AppendTable, batch_no: int, clicks: DataFrame) -> None:

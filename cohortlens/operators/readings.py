@@ -46,7 +46,10 @@ def readings(samples: DataFrame) -> DataFrame:
 
 
 def newest_reading() -> list[Column]:
-    """Aggregates over usable samples: the ``ts`` and ``value`` of their last reading."""
+    """Aggregates over usable samples: the ``ts`` and ``value`` of their last reading.
+
+    Spark sorts by the grouping keys for these, which is fastest with a time step as first key.
+    """
     newest = F.max(F.struct("ts", "value"))
     return [newest["ts"].alias("ts"), newest["value"].alias("value")]
 
@@ -88,7 +91,7 @@ def carried_forward(
     """Each series on a regular grid: the newest reading at every step, while it is fresh."""
     per_step = (
         usable(samples)
-        .groupBy(*SERIES, ceil_step("ts", step_seconds).alias("step"))
+        .groupBy(ceil_step("ts", step_seconds).alias("step"), *SERIES)
         .agg(*newest_reading())
     )
     last_step = F.least(

@@ -15,8 +15,8 @@ def test_clicks_merge_in_any_order_and_count_once(spark, awkward_dir, tmp_path):
     table = deliveries.click_store(spark, str(tmp_path))
     for batch_no in (5, 1, 5, 2):
         merge_clicks(table, batch_no, clicks.where(F.col("batch_no") == batch_no))
-    merged = table.read().drop("click_summary")
-    assert_same_rows(merged, sql_rows(awkward_dir, deliveries_sql.MERGED_ACTIVITY))
+    expected = sql_rows(awkward_dir, deliveries_sql.MERGED_ACTIVITY)
+    assert_same_rows(table.read().select(*expected[0]), expected)
 
 
 @pytest.mark.parametrize(
