@@ -23,11 +23,13 @@ from cohortlens.plans import (
 from cohortlens.session import build_session
 from cohortlens.streaming import jobs as streams
 from cohortlens.streaming.live import LiveJob
+from cohortlens.streaming.serving import running_totals
 
 JOBS = (
     ingestion.ingest_raw_exports,
     ingestion.raw_file_inventory,
     exploration.profile_raw_dataset,
+    exploration.preview_export,
     exploration.preview_activity,
     exploration.unknown_outcomes,
     exploration.outcomes_by_category,
@@ -62,9 +64,11 @@ JOBS = (
     training.early_stopping_history,
     training.continue_training_deployed,
     training.train_early_warning,
+    training.score_early_warning,
     training.predict_new_presentation,
     tuning.tune_model,
     tuning.tune_classifier,
+    tuning.best_runs,
     chain.raw_files_to_predictions,
     evaluation.check_model_bundles,
     evaluation.score_enrolments,
@@ -87,6 +91,7 @@ JOBS = (
     monitoring.latency_histogram,
     monitoring.latency_quantiles_from_buckets,
     monitoring.approx_latency_percentiles,
+    monitoring.latest_metric_values,
     monitoring.dashboard_series,
     monitoring.no_data_gaps,
     monitoring.counter_increase,
@@ -96,6 +101,7 @@ JOBS = (
     alerting.alert_episodes,
     alerting.requests_during_alerts,
     streams.serve_request_stream,
+    running_totals,
     streams.stream_request_counts,
     streams.stream_latency_histogram,
     streams.stream_latest_values,
@@ -138,7 +144,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             _add_argument(command, parameter.name, parameter.default)
-        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result as new Parquet")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -151,8 +160,8 @@ def _value(parameter: inspect.Parameter, options: dict[str, Any]) -> Any:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then show the first rows of its result or save all of them."""
     options = vars(build_parser().parse_args(argv))
-    job = options["job"]
-    result = job(build_session(), *(_value(parameter, options) for parameter in _parameters(job)))
+    job, spark = options["job"], build_session(dict(conf.split("=", 1) for conf in options["conf"]))
+    result = job(spark, *(_value(parameter, options) for parameter in _parameters(job)))
     if isinstance(result, LiveJob):
         result.query.awaitTermination()
         result = result.read()

@@ -98,18 +98,6 @@ def save_pieces(spark: SparkSession, folder: str, pieces: Mapping[str, Any]) ->
         files.write_json(spark, f"{folder}/{name}.json", document, indent=None)
 
 
-def export_bundles(bundles: DataFrame, folder: str) -> DataFrame:
-    """Save each bundle of a table to a folder of its own; return the table as read from there."""
-    spark, folders = bundles.sparkSession, []
-    for row in bundles.toLocalIterator():
-        folders.append(f"{folder}/version-{row.model_version}")
-        save_pieces(spark, folders[-1], row.asDict(recursive=True))
-    documents = files.read_json_rows(spark, folders, raw_schema("model_bundles"))
-    return documents.groupBy("model_version").agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in PIECES)
-    )
-
-
 def _whole(array: Column | str, element_is_whole=F.isnotnull) -> Column:
     return F.coalesce(F.forall(array, lambda element: element_is_whole(element)), F.lit(False))
 
@@ -142,22 +130,34 @@ def inspect_bundles(bundles: DataFrame) -> DataFrame:
     })
 
 
-def _ready(bundles: DataFrame) -> DataFrame:
-    """The complete bundles. One that is too large to send to tasks fails before it is fetched."""
+def _fetchable(bundles: DataFrame) -> DataFrame:
+    """The inspected bundles. One that is too large to send to tasks fails before it is fetched."""
     too_large = F.raise_error(f"A bundle may have at most {MAX_PARAMETERS:,} parameters")
     layers = F.when(F.col("parameter_count") > MAX_PARAMETERS, too_large).otherwise(F.col("layers"))
-    return inspect_bundles(bundles).where("is_ready").withColumn("layers", layers)
+    return inspect_bundles(bundles).withColumn("layers", layers)
+
+
+def export_bundles(bundles: DataFrame, folder: str) -> DataFrame:
+    """Save each bundle of a table to a folder of its own; return the table as read from there."""
+    spark, folders = bundles.sparkSession, []
+    for row in _fetchable(bundles).toLocalIterator():
+        folders.append(f"{folder}/version-{row.model_version}")
+        save_pieces(spark, folders[-1], row.asDict(recursive=True))
+    documents = files.read_json_rows(spark, folders, raw_schema("model_bundles"))
+    return documents.groupBy("model_version").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in PIECES)
+    )
 
 
 def deployed_bundle(bundles: DataFrame) -> Bundle | None:
     """The complete bundle with the highest version, if there is one."""
-    newest = _ready(bundles).orderBy(F.desc("model_version")).first()
+    newest = _fetchable(bundles).where("is_ready").orderBy(F.desc("model_version")).first()
     return Bundle.from_pieces(newest.asDict(recursive=True)) if newest else None
 
 
 def ready_bundles(bundles: DataFrame) -> Iterator[list[Bundle]]:
     """All complete bundles, in groups small enough to be applied in one pass over a table."""
-    for rows in batched(_ready(bundles).toLocalIterator(), BUNDLES_PER_PASS):
+    for rows in batched(_fetchable(bundles).where("is_ready").toLocalIterator(), BUNDLES_PER_PASS):
         yield [Bundle.from_pieces(row.asDict(recursive=True)) for row in rows]
 
 

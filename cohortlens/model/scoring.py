@@ -29,8 +29,8 @@ def _places(available: Sequence[str], wanted: Sequence[str]) -> list[int]:
 
 def align_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Put ``features`` in the order of a list of names. Absent ones are 0; others are dropped."""
-    available = feature_names(rows)
-    entries = (f"features[{available.index(name)}]" if name in available else "0D" for name in names)
+    present = feature_names(rows)
+    entries = (f"features[{present.index(name)}]" if name in present else "0D" for name in names)
     picked = F.expr(f"array({', '.join(entries)})")
     others = [name for name in rows.columns if name != "features"]
     return rows.select(*others, as_features(picked, names))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import CLICK_MEASURES, COURSE, ENROLMENT, UNKNOWN_LEVEL
-from cohortlens.functions.numbers import or_zero, safe_ratio
+from cohortlens.functions.numbers import safe_ratio
 from cohortlens.functions.times import course_week
 from cohortlens.operators.frames import running
 
@@ -25,14 +25,16 @@ DAY_RANGES = {
     "vle_clicks_first_60_days": "date BETWEEN 0 AND 60",
 }
 
-_MERGES = {
-    "vle_total_clicks": F.sum,
-    "vle_interaction_count": F.sum,
-    "vle_first_click_day": F.min,
-    "vle_last_click_day": F.max,
-    **dict.fromkeys(DAY_RANGES, F.sum),
+_CLICKS = "coalesce(sum_click, 0)"
+# For each total: the aggregate that merges it, and what a single click row contributes.
+_TOTALS = {
+    "vle_total_clicks": ("sum", _CLICKS),
+    "vle_interaction_count": ("sum", "1L"),
+    "vle_first_click_day": ("min", "date"),
+    "vle_last_click_day": ("max", "date"),
+    **{name: ("sum", f"if({days}, {_CLICKS}, 0)") for name, days in DAY_RANGES.items()},
 }
-SUMMARY_COLUMNS = ["day_block", "day_bits", *_MERGES]
+SUMMARY_COLUMNS = ["day_block", "day_bits", *_TOTALS]
 
 # 16,384 registers estimate a number of students to within 0.8% (one standard error).
 _SKETCH_PRECISION = 14
@@ -40,27 +42,19 @@ _SKETCH_PRECISION = 14
 
 def click_terms(clicks: DataFrame, keep: Sequence[str] = ENROLMENT) -> DataFrame:
     """Each click row as a summary of itself. Rows with a null in the enrolment key are left out."""
-    day, amount = F.col("date"), or_zero("sum_click")
-    whole_day = day.try_cast("long")
     # A fractional day is a block of its own.
-    place = F.when(whole_day == day, whole_day.bitwiseAND(63)).otherwise(0)
-    one = F.lit(1).cast("long")
-    bit = F.call_function("shiftleft", one, place.cast("int"))
-    return clicks.dropna(subset=ENROLMENT).select(
+    place = "if(try_cast(date AS bigint) = date, int(try_cast(date AS bigint) & 63), 0)"
+    return clicks.dropna(subset=ENROLMENT).selectExpr(
         *keep,
-        (day - place).alias("day_block"),
-        F.when(day.isNotNull(), bit).otherwise(0).alias("day_bits"),
-        amount.alias("vle_total_clicks"),
-        one.alias("vle_interaction_count"),
-        day.alias("vle_first_click_day"),
-        day.alias("vle_last_click_day"),
-        *(or_zero(F.when(F.expr(days), amount)).alias(name) for name, days in DAY_RANGES.items()),
+        f"date - {place} AS day_block",
+        f"if(date IS NULL, 0, shiftleft(1L, {place})) AS day_bits",
+        *(f"{term} AS {name}" for name, (_, term) in _TOTALS.items()),
     )
 
 
 def click_totals() -> list[Column]:
     """The aggregates that merge summaries, apart from their active days."""
-    return [merge(name).alias(name) for name, merge in _MERGES.items()]
+    return [F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in _TOTALS.items()]
 
 
 def merge_click_summaries(summaries: DataFrame, keys: Sequence[str] = ENROLMENT) -> DataFrame:

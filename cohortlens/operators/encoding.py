@@ -65,7 +65,8 @@ class Medians(_Saved):
     def fill(self, rows: DataFrame) -> DataFrame:
         """Turn the measures into doubles without gaps."""
         return rows.withColumns({
-            name: F.expr(f"coalesce({name}, {value!r}D)") for name, value in self.fill_values.items()
+            name: F.expr(f"coalesce({name}, double('{value!r}'))")
+            for name, value in self.fill_values.items()
         })
 
 

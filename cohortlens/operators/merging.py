@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import BACKGROUND_MEASURES, DEMOGRAPHICS, ENROLMENT
 from cohortlens.functions.numbers import or_zero
-from cohortlens.functions.times import FIVE_MINUTES, floor_step
+from cohortlens.functions.times import FIVE_MINUTES, window_start
 from cohortlens.operators.clicks import click_measures, click_terms, kept_click_summaries
 from cohortlens.operators.enrolments import CourseData, enrolment_background
 from cohortlens.operators.readings import SERIES, readings, rollups
@@ -51,7 +51,8 @@ def add_active_days(days: AppendTable, log: AppendTable, batch_no: int, clicks:
     day = [*ENROLMENT, "date"]
     visits = materialize(clicks.groupBy(*day).count())
     active = visits.dropna(subset=day).select(*day)
-    days.commit(batch_no, active.join(days.read(), day, "left_anti") if days.deliveries() else active)
+    unseen = active.join(days.read(), day, "left_anti") if days.deliveries() else active
+    days.commit(batch_no, unseen)
 
     skipped = F.array_contains(F.array(*map(F.isnull, day)), True)
     summary = visits.agg(
@@ -110,12 +111,11 @@ def update_rollups(
     """
     if delivery in table.deliveries():
         return
-    window = [*SERIES, "window_no"]
-    numbered = readings(samples).withColumn("window_no", floor_step("ts", FIVE_MINUTES))
-    history.commit(delivery, numbered)
+    window = [*SERIES, "window_start"]
+    placed = readings(samples).withColumn("window_start", window_start("ts", FIVE_MINUTES))
+    history.commit(delivery, placed)
     delivered = history.read_delivery(delivery)
     # Parquet statistics let this bound skip the files of deliveries that ended earlier.
-    oldest = delivered.agg(F.min("window_no")).scalar()
-    recent = history.read().where(F.col("window_no") >= oldest)
+    recent = history.read().where(F.col("ts") >= delivered.agg(F.min("window_start")).scalar())
     touched = recent.join(delivered.select(*window).distinct(), window, "left_semi")
     table.commit(delivery, rollups(touched))

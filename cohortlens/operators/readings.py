@@ -54,6 +54,16 @@ def newest_reading() -> list[Column]:
     return [newest["ts"].alias("ts"), newest["value"].alias("value")]
 
 
+def latest_values(samples: DataFrame) -> DataFrame:
+    """The newest reading of each series and instance, and when it first reported. Streams too."""
+    return (
+        usable(samples)
+        .groupBy(*SERIES)
+        .agg(*newest_reading(), F.min("ts").alias("first_ts"))
+        .select(*SERIES, "value", F.col("ts").alias("sample_ts"), "first_ts")
+    )
+
+
 def latest_ts(samples: DataFrame) -> Column:
     """The end of the recorded history, as a scalar subquery."""
     return samples.agg(F.max("ts")).scalar()

@@ -13,16 +13,17 @@ from cohortlens.domain import COURSE, ENROLMENT, SUBMISSION_MEASURES
 from cohortlens.functions.numbers import or_zero
 from cohortlens.operators.quantiles import exact_quantiles
 
-_MERGES = {
-    "assessment_submitted_count": F.sum,
-    "assessment_min_score": F.min,
-    "assessment_max_score": F.max,
-    "assessment_late_count": F.sum,
-    "assessment_banked_count": F.sum,
-    "scored_count": F.sum,
-    "score_sum": F.sum,
-    "weighted_score_part": F.sum,
-    "score_weight": F.sum,
+# For each total: the aggregate that merges it, and what a single submission contributes.
+_TOTALS = {
+    "assessment_submitted_count": ("sum", "1"),
+    "assessment_min_score": ("min", "score"),
+    "assessment_max_score": ("max", "score"),
+    "assessment_late_count": ("sum", "late_submission"),
+    "assessment_banked_count": ("sum", "is_banked"),
+    "scored_count": ("sum", "int(score IS NOT NULL)"),
+    "score_sum": ("sum", "score"),
+    "weighted_sum": ("sum", "weighted_score_part"),
+    "weight_sum": ("sum", "score_weight"),
 }
 
 
@@ -45,31 +46,20 @@ def with_assessments(submissions: DataFrame, assessments: DataFrame) -> DataFram
 
 def submission_terms(details: DataFrame, keep: Sequence[str] = ENROLMENT) -> DataFrame:
     """Each row of ``with_assessments`` that belongs to an enrolment, as a summary of itself."""
-    score = F.col("score")
-    return details.dropna(subset=ENROLMENT).select(
-        *keep,
-        F.lit(1).alias("assessment_submitted_count"),
-        score.alias("assessment_min_score"),
-        score.alias("assessment_max_score"),
-        F.col("late_submission").alias("assessment_late_count"),
-        F.col("is_banked").alias("assessment_banked_count"),
-        score.isNotNull().cast("int").alias("scored_count"),
-        score.alias("score_sum"),
-        "weighted_score_part",
-        "score_weight",
-    )
+    terms = (f"{term} AS {name}" for name, (_, term) in _TOTALS.items())
+    return details.dropna(subset=ENROLMENT).selectExpr(*keep, *terms)
 
 
 def submission_totals() -> list[Column]:
     """The aggregates that merge submission summaries."""
-    return [merge(name).alias(name) for name, merge in _MERGES.items()]
+    return [F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in _TOTALS.items()]
 
 
 def with_mean_scores(totals: DataFrame) -> DataFrame:
     """Add the plain and the weighted mean score; each is null if nothing counts towards it."""
     return totals.withColumns({
         "assessment_mean_score": F.try_divide("score_sum", "scored_count"),
-        "assessment_weighted_score": F.try_divide("weighted_score_part", "score_weight"),
+        "assessment_weighted_score": F.try_divide("weighted_sum", "weight_sum"),
     })
 
 
@@ -80,7 +70,7 @@ def submission_measures(
 
     ``keep_summary`` adds ``submission_summary`` for later merges. Works on streams too.
     """
-    kept = [F.struct(*_MERGES).alias("submission_summary")] if keep_summary else []
+    kept = [F.struct(*_TOTALS).alias("submission_summary")] if keep_summary else []
     totals = summaries.groupBy(*keys).agg(*submission_totals())
     return with_mean_scores(totals).select(*keys, *SUBMISSION_MEASURES, *kept)
 

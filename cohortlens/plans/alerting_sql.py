@@ -30,7 +30,9 @@ seen AS (
         ON t.series = r.series AND t.instance = r.instance AND t.tick >= r.ts),
 tested AS (SELECT *, coalesce({_CROSSES}, no_data_state = 'Alerting') AS breach FROM seen),
 runs AS (
-    SELECT *, count(*) FILTER (NOT breach) OVER (PARTITION BY rule_id, instance ORDER BY tick) AS run
+    SELECT *,
+           count(*) FILTER (NOT breach) OVER (PARTITION BY rule_id, instance ORDER BY tick)
+               AS run
     FROM tested),
 held AS (
     SELECT *, min(tick) OVER (PARTITION BY rule_id, instance, run, breach) AS breach_since

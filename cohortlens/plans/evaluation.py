@@ -115,8 +115,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def at_risk_watchlist(spark: SparkSession, data_dir: str, per_course: int = 15) -> DataFrame:
     """List the students of each course whom the deployed model finds most at risk."""
-    scores = _scored_enrolments(spark, data_dir).select(*ENROLMENT, "probability_good", "prediction")
-    return most_at_risk(materialize(scores), per_course)
+    scored = _scored_enrolments(spark, data_dir)
+    scores = materialize(scored.select(*ENROLMENT, "probability_good", "prediction"))
+    return most_at_risk(scores, per_course)
 
 
 def served_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,11 +83,16 @@ def _section(
     return wide.unpivot(["section", "item"], None, "statistic", "value")
 
 
+def preview_export(spark: SparkSession, data_dir: str, table: str, rows: int = 5) -> DataFrame:
+    """Show the first rows of an export by delivery and content, whatever the order of its files."""
+    columns = sorted(EXPORTS[table], key=lambda name: name != "batch_no")
+    export = read_table(spark, data_dir, table).select(*columns)
+    return top_k(export, [F.asc_nulls_last(name) for name in columns], rows)
+
+
 def preview_activity(spark: SparkSession, data_dir: str, rows: int = 1000) -> DataFrame:
-    """Show the first rows of the click log, in an order that does not depend on its files."""
-    columns = ["batch_no", *ENROLMENT, "id_site", "date", "sum_click"]
-    clicks = read_table(spark, data_dir, "student_vle").select(*columns)
-    return top_k(clicks, [F.asc_nulls_last(name) for name in columns], rows)
+    """Show the first rows of the click log, the largest export."""
+    return preview_export(spark, data_dir, "student_vle", rows)
 
 
 def unknown_outcomes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

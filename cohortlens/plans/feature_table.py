@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import AT_RISK, ENROLMENT, GOOD, MEASURES
 from cohortlens.functions.literals import doubles, strings
+from cohortlens.functions.numbers import is_finite
 from cohortlens.functions.vectors import feature_names
 from cohortlens.operators.encoding import (
     Encoder,
@@ -38,6 +39,7 @@ from cohortlens.sources.feature_files import (
     TARGET_COLUMNS,
     WIDE_TABLE,
     read_manifest,
+    read_training_frame,
     write_keyed_table,
     write_manifest,
     write_wide_table,
@@ -128,6 +130,28 @@ def check_feature_export(spark: SparkSession, table_dir: str) -> tuple[DataFrame
     return columns, findings
 
 
+def require_sound_table(spark: SparkSession, table_dir: str) -> None:
+    """Stop unless the keyed feature table has its manifest's features and classes, and no gap."""
+    manifest = files.read_json(spark, f"{table_dir}/{MANIFEST}")
+    frame = read_training_frame(spark, f"{table_dir}/{KEYED_TABLE}")
+    numbers = F.array_size(F.filter("features", is_finite))
+    gappy, rows, *classes = frame.rows.agg(
+        F.count_if(~numbers.eqNullSafe(manifest["feature_count"])),
+        F.count("*"),
+        *(F.count_if(F.col("target_label") == label) for label in manifest["target_distribution"]),
+    ).first()
+    faults = {
+        "gaps": gappy > 0,
+        "other features than its manifest": frame.feature_names != manifest["feature_columns"],
+        "other rows than its manifest": (
+            [rows, *classes] != [manifest["rows"], *manifest["target_distribution"].values()]
+        ),
+    }
+    if any(faults.values()):
+        found = " and ".join(fault for fault, occurs in faults.items() if occurs)
+        raise ValueError(f"The feature table in {table_dir} has {found}")
+
+
 def validate_feature_export(
     spark: SparkSession, raw_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators.readings import availability, carried_forward, counter_growth, silences
+from cohortlens.operators.readings import (
+    availability,
+    carried_forward,
+    counter_growth,
+    latest_values,
+    silences,
+)
 from cohortlens.operators.traffic import (
     bucket_quantiles,
     buckets_per_window,
@@ -54,6 +60,11 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_latency(read_table(spark, data_dir, "request_log"))
 
 
+def latest_metric_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the current value of every gauge and counter on every instance."""
+    return latest_values(read_table(spark, data_dir, "metric_samples"))
+
+
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every series on a one-minute grid by carrying its last reading forward."""
     return carried_forward(read_table(spark, data_dir, "metric_samples"))

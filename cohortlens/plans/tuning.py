@@ -14,7 +14,7 @@ from cohortlens.operators.evaluation import CELLS, METRICS, cell_total, flag_bes
 from cohortlens.plans.feature_table import build_feature_table
 from cohortlens.plans.training import scaled_shards, split_three_ways
 from cohortlens.sources.feature_files import KEYED_TABLE, read_training_frame
-from cohortlens.sources.workspace import new_folder, publish
+from cohortlens.sources.workspace import new_folder
 
 # The values tried for each setting; the last setting varies fastest.
 SEARCH_GRID = {"learning_rate": (0.001, 0.0005), "hidden_units": (64, 128), "dropout": (0.2, 0.3)}
@@ -40,33 +40,28 @@ def tune_model(
     """Train every trial of the grid on one split of a feature table, and name the best by F1.
 
     All trials share each pass over the data. A trial's bundle is saved under ``trials`` and its
-    run is recorded as soon as it ends; a repeated call trains only the trials that the runs
-    table lacks for these examples. The best trial's bundle is copied to ``bundle``.
+    run is recorded as soon as it ends. A repeated call leaves out the trials that are recorded
+    for these examples and resumes the others. The best trial's bundle is copied to ``bundle``.
     """
     runs_path = f"{output_dir}/runs"
     frame = split_three_ways(read_training_frame(spark, data_path), settings)
     trials = {each: number for number, each in enumerate(grid_settings(settings, SEARCH_GRID), 1)}
-
-    def recorded_runs() -> DataFrame:
-        own = (F.col("experiment") == experiment) & F.col("run_id").isin(*run_ids.values())
-        return read_runs(spark, runs_path).where(own)
-
     with scaled_shards(frame, settings.seed) as (scaler, shards):
         run_ids = {trial: training_id(shards, trial) for trial in trials}
-        done = {row.run_id for row in recorded_runs().select("run_id").collect()}
-        open_trials = [trial for trial in trials if run_ids[trial] not in done]
-        for finished in train_side_by_side(shards, open_trials):
-            bundles = [Bundle(each.best_network, scaler, trials[each.settings]) for each in finished]
-            results = evaluate(frame.rows.where("split = 'test'"), bundles)
-            runs = []
-            for progress, bundle, result in zip(finished, bundles, results, strict=True):
-                run_id, run_name = run_ids[progress.settings], _run_name(progress.settings)
-                bundle.save(spark, f"{output_dir}/trials/{run_id}")
-                record = training_record(progress, data_path)
-                runs.append({"run_id": run_id, "run_name": run_name, **record, **result})
+        of_search = (F.col("experiment") == experiment) & F.col("run_id").isin(*run_ids.values())
+        recorded = {row.run_id for row in read_runs(spark, runs_path).where(of_search).collect()}
+        unfinished = [trial for trial in trials if run_ids[trial] not in recorded]
+        for ended in train_side_by_side(shards, unfinished, f"{output_dir}/training_state"):
+            bundles = [Bundle(each.best_network, scaler, trials[each.settings]) for each in ended]
+            runs = evaluate(frame.rows.where("split = 'test'"), bundles)
+            for progress, bundle, run in zip(ended, bundles, runs, strict=True):
+                trial = progress.settings
+                bundle.save(spark, f"{output_dir}/trials/{run_ids[trial]}")
+                run |= training_record(progress, data_path)
+                run.update(run_id=run_ids[trial], run_name=_run_name(trial), trial=trials[trial])
             record_runs(spark, runs_path, experiment, runs)
 
-    report = publish(_trial_report(recorded_runs()), f"{output_dir}/tuning_report")
+    report = _trial_report(read_runs(spark, runs_path).where(of_search))
     best = report.where("is_best").first().run_id
     Bundle.load(spark, f"{output_dir}/trials/{best}").save(spark, f"{output_dir}/bundle")
     return report.drop("run_id")
@@ -76,7 +71,7 @@ def _trial_report(runs: DataFrame) -> DataFrame:
     parameters = F.col("parameters")
     trials = runs.select(
         "run_id",
-        F.col("model_version").cast("int").alias("trial"),
+        "trial",
         "run_name",
         parameters["learning_rate"].cast("double").alias("learning_rate"),
         parameters["hidden_units"].cast("int").alias("hidden_units"),
@@ -99,3 +94,12 @@ def tune_classifier(
     output_dir = output_dir or new_folder(spark, "tuning")
     build_feature_table(spark, raw_dir, f"{output_dir}/feature_table")
     return tune_model(spark, f"{output_dir}/feature_table/{KEYED_TABLE}", output_dir, settings)
+
+
+def best_runs(spark: SparkSession, runs_path: str) -> DataFrame:
+    """Show the run with the highest F1 in each experiment; the earliest wins ties."""
+    runs = read_runs(spark, runs_path).withColumn(
+        "started", F.struct("trial", "recorded_at", "model_version")
+    )
+    best = flag_best(runs, tie_break="started", keys=["experiment"]).where("is_best")
+    return best.select("experiment", "run_name", "run_id", *METRICS, "parameters")

@@ -18,6 +18,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Deliveries, micro-batches and epochs repeat their plans; keep the compiled code for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark's default timestamp encoding has no statistics, so time filters could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams keep a row per enrolment or request id, which outgrows an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # These tables compress so well that a few megabytes are worth more than one task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -8,6 +8,7 @@ arrival, the log therefore equals a replay of all samples received so far.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from cohortlens.operators.alerts import (
     state_changes,
     tick_readings,
 )
+from cohortlens.session import side_by_side
 from cohortlens.sources.stored import AppendTable, UpsertTable
 from cohortlens.streaming.live import LiveJob, start_query
 
@@ -43,29 +45,28 @@ class AlertLog:
 
     def apply(self, samples: DataFrame, batch_id: int) -> None:
         """Take in micro-batch number ``batch_id``. Repeating one after a stop is harmless."""
-        self._readings.commit(batch_id, tick_readings(samples, self._rules))
-        self._instances.commit(batch_id, self._all_instances(samples, batch_id))
+        side_by_side(
+            samples.sparkSession,
+            partial(self._readings.commit, batch_id, tick_readings(samples, self._rules)),
+            partial(self._instances.commit, batch_id, self._all_instances(samples, batch_id)),
+        )
         instances = self._instances.read_delivery(batch_id)
-        oldest_open, clock = instances.agg(F.min("open_from"), F.unix_micros(F.max("last_ts"))).first()
+        oldest, clock = instances.agg(F.min("open_from"), F.unix_micros(F.max("last_ts"))).first()
+
+        def still_open(rows: DataFrame, time: str, earlier_ticks: int = 0) -> DataFrame:
+            def since(tick: Column) -> Column:
+                return F.col(time) >= step_time(tick - earlier_ticks, TICK_SECONDS)
 
-        def in_open_ticks(rows: DataFrame, tick: Column, reach: int = 0) -> DataFrame:
-            opened = rows.join(instances.select("instance", "open_from"), "instance")
-            return opened.where(tick >= F.col("open_from") - reach).select(*rows.columns)
+            # The constant bound is applied in the scan, before each instance's own.
+            unsettled = rows.where(since(F.lit(oldest))).join(instances, "instance")
+            return unsettled.where(since(F.col("open_from"))).select(*rows.columns)
 
-        # The plain bounds let Parquet statistics skip everything that is settled.
-        reach = max((rule.reach_ticks for rule in self._rules), default=0)
-        recent = self._readings.read().where(F.col("tick") >= F.lit(oldest_open) - reach)
+        reach = max((rule.reach_ticks for rule in self._rules), default=0) + 1
         # Several micro-batches may each have brought a reading for the same tick.
-        readings = tick_readings(in_open_ticks(recent, F.col("tick"), reach), self._rules)
+        readings = tick_readings(still_open(self._readings.read(), "ts", reach), self._rules)
         end = F.timestamp_micros(F.lit(clock).cast("long"))
-        evaluated = state_changes(Timeline(self._rules, readings, instances, end))
-        change_tick = floor_step("tick", TICK_SECONDS)
-        changes = in_open_ticks(evaluated, change_tick)
-        if batch_id == 0:
-            logged = changes.limit(0)
-        else:
-            unsettled = F.col("tick") >= step_time(F.lit(oldest_open), TICK_SECONDS)
-            logged = in_open_ticks(self.read().where(unsettled), change_tick)
+        changes = still_open(state_changes(Timeline(self._rules, readings, instances, end)), "tick")
+        logged = still_open(self.read(), "tick") if batch_id > 0 else changes.limit(0)
         self._changes.commit(batch_id, _corrections(logged, changes))
 
     def _all_instances(self, samples: DataFrame, batch_id: int) -> DataFrame:

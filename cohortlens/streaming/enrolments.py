@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.domain import CATEGORIES, CLICK_MEASURES, ENROLMENT, MEASURES
-from cohortlens.functions.numbers import or_zero
 from cohortlens.model.bundle import Bundle
 from cohortlens.model.scoring import score
 from cohortlens.operators.clicks import click_terms, click_totals, with_daily_average
@@ -20,9 +19,7 @@ from cohortlens.operators.submissions import (
     with_assessments,
     with_mean_scores,
 )
-from cohortlens.sources.stored import UpsertTable
-from cohortlens.sources.workspace import materialize
-from cohortlens.streaming.live import LiveJob, keep_upserted, start_query
+from cohortlens.streaming.live import LiveJob, keep_upserted
 
 
 def _active_days() -> Column:
@@ -77,20 +74,15 @@ def keep_risk_scores(
         submission_terms(with_assessments(submissions, assessments)), allowMissingColumns=True
     )
     totals = terms.groupBy(*ENROLMENT).agg(*click_totals(), _active_days(), *submission_totals())
-    encoder = _request_encoder(bundle.feature_columns if bundle else [])
     enrolled = background if bundle else background.limit(0)
-    table = UpsertTable(clicks.sparkSession, f"{folder}/table", ENROLMENT)
-    counts = [
-        or_zero(name).cast("long").alias(name)
-        for name in ("assessment_submitted_count", "vle_interaction_count")
-    ]
-
-    def rescore(changed: DataFrame, batch_id: int) -> None:
-        # Materializing runs the whole batch, which saves its state even if the join needs no row.
-        enrolments = materialize(changed).join(enrolled, ENROLMENT)
-        scored = score(encoder.encode(enrolments), bundle, saturate=False)
-        answers = ["model_version", "probability_good", "prediction"]
-        table.commit(batch_id, scored.select(*ENROLMENT, *answers, *counts))
-
-    measures = with_mean_scores(with_daily_average(totals))
-    return LiveJob(start_query(measures, folder, rescore, once), table.read)
+    enrolments = with_mean_scores(with_daily_average(totals)).join(enrolled, ENROLMENT)
+    encoder = _request_encoder(bundle.feature_columns if bundle else [])
+    scores = score(encoder.encode(enrolments), bundle, saturate=False).select(
+        *ENROLMENT,
+        "model_version",
+        "probability_good",
+        "prediction",
+        F.col("assessment_submitted_count").cast("long"),
+        F.col("vle_interaction_count").cast("long"),
+    )
+    return keep_upserted(scores, ENROLMENT, folder, once)

@@ -17,6 +17,7 @@ from cohortlens.streaming.enrolments import (
 )
 from cohortlens.streaming.live import LiveJob
 from cohortlens.streaming.monitoring import (
+    ARRIVAL_DISORDER,
     keep_latency_histograms,
     keep_latest_values,
     keep_request_counts,
@@ -37,17 +38,27 @@ def serve_request_stream(
 
 
 def stream_request_counts(
-    spark: SparkSession, inbox_dir: str, output_dir: str, once: bool = False
+    spark: SparkSession,
+    inbox_dir: str,
+    output_dir: str,
+    once: bool = False,
+    arrival_disorder: str = ARRIVAL_DISORDER,
 ) -> LiveJob:
     """Keep the service's request, error and class counts over a sliding five minutes."""
-    return keep_request_counts(_arriving(spark, inbox_dir, "request_log"), output_dir, once)
+    log = _arriving(spark, inbox_dir, "request_log")
+    return keep_request_counts(log, output_dir, once, arrival_disorder)
 
 
 def stream_latency_histogram(
-    spark: SparkSession, inbox_dir: str, output_dir: str, once: bool = False
+    spark: SparkSession,
+    inbox_dir: str,
+    output_dir: str,
+    once: bool = False,
+    arrival_disorder: str = ARRIVAL_DISORDER,
 ) -> LiveJob:
     """Keep each instance's latency histogram for every five minutes."""
-    return keep_latency_histograms(_arriving(spark, inbox_dir, "request_log"), output_dir, once)
+    log = _arriving(spark, inbox_dir, "request_log")
+    return keep_latency_histograms(log, output_dir, once, arrival_disorder)
 
 
 def stream_latest_values(

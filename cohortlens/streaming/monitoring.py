@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import is_finite
 from cohortlens.functions.times import FIVE_MINUTES, window_start
-from cohortlens.operators.readings import SERIES, newest_reading, usable
+from cohortlens.operators.readings import SERIES, latest_values
 from cohortlens.operators.traffic import (
     class_counters,
     histogram_counters,
@@ -14,8 +14,9 @@ from cohortlens.operators.traffic import (
 )
 from cohortlens.streaming.live import LiveJob, keep_upserted
 
-# How far the log's rows may be delivered out of their order of arrival.
-ARRIVAL_DISORDER = "1 day"
+# How far log files may be delivered out of the order of ``received_at``. Spark drops a row that
+# comes later than this behind the newest one.
+ARRIVAL_DISORDER = "1 hour"
 
 
 def _counted_once(log: DataFrame, arrival_disorder: str) -> DataFrame:
@@ -61,10 +62,4 @@ def keep_latency_histograms(
 
 def keep_latest_values(samples: DataFrame, folder: str, once: bool = False) -> LiveJob:
     """Keep the newest reading of every series and instance; an older one never replaces it."""
-    latest = (
-        usable(samples)
-        .groupBy(*SERIES)
-        .agg(*newest_reading(), F.min("ts").alias("first_ts"))
-        .select(*SERIES, "value", F.col("ts").alias("sample_ts"), "first_ts")
-    )
-    return keep_upserted(latest, SERIES, folder, once)
+    return keep_upserted(latest_values(samples), SERIES, folder, once)

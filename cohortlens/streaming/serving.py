@@ -36,6 +36,6 @@ def serve_requests(
 
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: the requests, errors and predictions per label so far, without rejected bodies."""
+    """Show the requests, errors and predictions per label that a serving stream has counted."""
     totals = AppendTable(spark, f"{folder}/totals")
     return totals.read_delivery(max(totals.deliveries(), default=0))

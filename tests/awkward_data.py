@@ -1,4 +1,4 @@
-"""A small school and scoring service with every kind of dirt. All of it is made up for the tests."""
+"""A small school and scoring service with every kind of dirt. All is made up for the tests."""
 
 import json
 import math
@@ -9,8 +9,10 @@ from cohortlens.domain import CLASS_LABELS, MEASURES
 from tests.support import at
 
 COURSES = [("ART", "2023A"), ("ART", "2024A"), ("NA", "2023A"), ("BIO", "2023B"), ("NEW", "2024A")]
-REGIONS = ["North", "north", "North ", 'The "Old" Port, St. Ives', "Île `d'Or`", "a\\b\nc", "?", None]
+REGIONS = ["North", "north", "North ", '"Old" Port, St. Ives', "Île `d'Or`", "a\\b\nc", "?", None]
 JUNK = [None, "?", "", "NaN", "1d", "12,5", "0x1A", "inf", "1e999", "１２", "3 4", "-", "7\n", "\t7"]
+RESOURCE_TYPES = ["page", "forum", "?", "quiz"]
+ODD_LATENCIES = [0.1, 0.005, 12.0, -1.0, math.inf, math.nan, None]
 FEATURES = [*MEASURES, "gender_F", "gender_f", "region_North ", "region_Atlantis", "code_module_NA"]
 
 ODD_BODIES = [
@@ -52,7 +54,7 @@ def bundle_row(version: int, names: list[str], widths: tuple[int, ...] = (6, 4,
     }
 
 
-def rule_row(rule_id, series, comparator, threshold, hold, lookback, no_data, paused=False) -> tuple:
+def rule_row(rule_id, series, comparator, threshold, hold, lookback, no_data, paused=False):
     title = f"Rule {rule_id}"
     return rule_id, title, series, comparator, threshold, hold, lookback, no_data, "warning", paused
 
@@ -87,7 +89,7 @@ def _school(draw: random.Random) -> dict[str, list]:
     return {
         "courses": [(*course, number(200, 270)) for course in [*COURSES[1:], ("OLD", "2020A")]],
         "assessments": [*assessments, (15, None, "2023A", "final", None, "100")],
-        "vle": [(n, *COURSES[0], kind, None, "3") for n, kind in enumerate(["x", "forum", "?", "q"])],
+        "vle": [(n, *COURSES[0], kind, None, "3") for n, kind in enumerate(RESOURCE_TYPES)],
         "student_info": [
             (*key, draw.choice(["F", "M", "f"]), draw.choice(REGIONS),
              draw.choice(["School", "Unknown", "n/a"]), draw.choice(["0-15%", "40", ""]),
@@ -106,20 +108,23 @@ def _school(draw: random.Random) -> dict[str, list]:
 def _service(draw: random.Random, enrolments: list[tuple]) -> dict[str, list]:
     def body() -> str:
         names = draw.sample([*FEATURES, "Studied_Credits", "extra"], draw.randint(3, 20))
-        return json.dumps({"features": {n: draw.choice([True, draw.uniform(-9, 200)]) for n in names}})
+        sent = {name: draw.choice([True, draw.uniform(-9, 200)]) for name in names}
+        return json.dumps({"features": sent})
 
     bodies = ODD_BODIES + [body() for _ in range(60)]
     requests = [(n, at(draw.uniform(-4000, 4000)), text) for n, text in enumerate(bodies)]
+    asked_about = [row[:3] for row in enrolments] + [(None, None, None), ("ART", "2023A", 5)]
     log = []
     for request_id in range(500):
         sent = draw.choice([draw.uniform(-4000, 4500), draw.randrange(-4000, 4500, 5)])
         log.append((
-            request_id, at(sent), at(sent + draw.choice([1, 1, 1, 900, 5000])), draw.choice("aaabcd"),
+            request_id, at(sent), at(sent + draw.choice([1, 1, 1, 900, 5000])),
+            draw.choice("aaabcd"),
             draw.choice(["success"] * 6 + ["error", "rejected", "Success"]),
             draw.choice(CLASS_LABELS * 4 + ["good", None]),
             draw.choice([draw.random()] * 6 + [math.nan, None]),
-            draw.choice([draw.expovariate(5)] * 6 + [0.1, 0.005, 12.0, -1.0, math.inf, math.nan, None]),
-            *draw.choice([row[:3] for row in enrolments] + [(None, None, None), ("ART", "2023A", 5)]),
+            draw.choice([draw.expovariate(5)] * 6 + ODD_LATENCIES),
+            *draw.choice(asked_about),
         ))
     holed = bundle_row(9, FEATURES)
     holed["layers"][1]["weights"][2][0] = None
@@ -138,7 +143,7 @@ def _service(draw: random.Random, enrolments: list[tuple]) -> dict[str, list]:
 
 
 def awkward_samples(draw: random.Random) -> list[tuple]:
-    levels = {"api_up": [0.0, 1.0, 1.0], "memory": [50.0, 80.0, 85.0, 95.0], "cpu_total": [0.0, 9.0]}
+    levels = {"api_up": [0, 1, 1], "memory": [50, 80, 85, 95], "cpu_total": [0, 9]}
     samples = [(at(4001.5), "memory", "newcomer", None, at(4002))]
     for instance, first, last in [("a", -4000, 4000), ("b", -1234.567, 900), ("c", 2000, 3990)]:
         for series, choices in levels.items():

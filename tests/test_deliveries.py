@@ -47,5 +47,5 @@ def test_each_active_day_is_stored_once(spark, awkward_dir, tmp_path):
 
 def test_a_refresh_writes_only_the_affected_enrolments(spark, awkward_dir, tmp_path):
     result = deliveries.refresh_enrolment_features(spark, awkward_dir, str(tmp_path))
-    newest = max((tmp_path / "enrolments").iterdir())
-    assert spark.read.parquet(str(newest)).count() == result.where("refreshed").count() < result.count()
+    written = spark.read.parquet(str(max((tmp_path / "enrolments").iterdir())))
+    assert written.count() == result.where("refreshed").count() < result.count()

@@ -13,6 +13,7 @@ from cohortlens.plans.exploration import unknown_outcomes
 from cohortlens.plans.feature_table import (
     build_feature_table,
     check_feature_export,
+    require_sound_table,
     transform_new_presentation,
 )
 from cohortlens.plans.measures import activity_features, enrolment_features
@@ -96,7 +97,8 @@ def test_hand_worked_values(built):
 def test_written_table_and_manifest_agree(built):
     output, _ = built
     manifest = json.loads((output / "manifest.json").read_text())
-    parts = [list(csv.reader(p.read_text().splitlines())) for p in output.glob("features.csv/*.csv")]
+    texts = [path.read_text() for path in output.glob("features.csv/*.csv")]
+    parts = [list(csv.reader(text.splitlines())) for text in texts]
     assert {tuple(part[0]) for part in parts} == {
         (*manifest["feature_columns"], "target_label", "target")
     }
@@ -114,7 +116,8 @@ def test_unknown_outcomes_are_quarantined(spark, built):
 
 def test_saved_state_encodes_the_same_rows_again(spark, school_dir, built):
     output, rows = built
-    encoded = Encoder.load(spark, str(output)).encode(labelled(enrolment_features(spark, school_dir)))
+    enrolments = labelled(enrolment_features(spark, school_dir))
+    encoded = Encoder.load(spark, str(output)).encode(enrolments)
     assert_same_rows(encoded.select(*rows[0]), rows)
 
 
@@ -138,6 +141,17 @@ def test_export_check_finds_gaps_and_lost_rows(spark, tmp_path):
     }
 
 
+def test_a_damaged_table_is_refused_for_training(spark, built, tmp_path):
+    output, _ = built
+    require_sound_table(spark, str(output))
+    (tmp_path / "manifest.json").write_text((output / "manifest.json").read_text())
+    rows = spark.read.parquet(str(output / "features.parquet")).limit(3)
+    damaged = rows.drop("features").select("*", as_features(F.lit([1.0, None]), ["a", "b"]))
+    damaged.write.parquet(str(tmp_path / "features.parquet"))
+    with pytest.raises(ValueError, match="gaps and other features .* and other rows"):
+        require_sound_table(spark, str(tmp_path))
+
+
 def test_an_intake_without_a_past_gives_no_rows(spark, tmp_path):
     tables = {**SMALL_SCHOOL, "student_info": SMALL_SCHOOL["student_info"][:3]}
     assert transform_new_presentation(spark, write_tables(tmp_path, **tables)).count() == 0

@@ -59,6 +59,7 @@ STATEMENTS = {
     monitoring.prediction_mix: monitoring_sql.PREDICTION_MIX,
     monitoring.latency_histogram: monitoring_sql.LATENCY_HISTOGRAM,
     monitoring.latency_quantiles_from_buckets: monitoring_sql.LATENCY_QUANTILES_FROM_BUCKETS,
+    monitoring.latest_metric_values: monitoring_sql.LATEST_VALUES,
     monitoring.dashboard_series: monitoring_sql.DASHBOARD_SERIES,
     monitoring.no_data_gaps: monitoring_sql.NO_DATA_GAPS,
     monitoring.counter_increase: monitoring_sql.COUNTER_INCREASE,

@@ -68,7 +68,10 @@ def test_each_request_is_validated_once(spark, awkward_dir, requests):
 def test_answers_equal_plain_scoring_and_failures_have_reasons(
     spark, awkward_dir, requests, stored, tmp_path
 ):
-    expected = [{"request_id": r["request_id"], **plain.answer(r["body"], stored[4])} for r in requests]
+    expected = [
+        {"request_id": row["request_id"], **plain.answer(row["body"], stored[4])}
+        for row in requests
+    ]
     assert_same_rows(serving.score_requests(spark, awkward_dir, str(tmp_path)), expected)
     written = spark.read.parquet(str(tmp_path / "answers")).select("status", "reason")
     assert set(map(tuple, written.collect())) == {
@@ -94,7 +97,8 @@ def test_alignment(spark, awkward_dir, requests, stored):
 
 
 def test_coverage(spark, awkward_dir, requests, stored):
-    valid, names = [r["sent"] for r in requests if r["sent"] is not None], stored[4]["feature_columns"]
+    names = stored[4]["feature_columns"]
+    valid = [row["sent"] for row in requests if row["sent"] is not None]
     sent = Counter(name for features in valid for name in features)
     expected = [
         {"feature_name": name, "in_bundle": name in names, "sent_count": sent[name],
@@ -106,6 +110,7 @@ def test_coverage(spark, awkward_dir, requests, stored):
 
 def test_drift(spark, awkward_dir, requests, stored):
     hours, bundle = defaultdict(list), stored[4]
+    names, scaler = bundle["feature_columns"], bundle["scaler"]
     for row in requests:
         if values := plain.inputs(row["sent"], bundle):
             hours[row["ts"].replace(minute=0, second=0, microsecond=0)].append(values)
@@ -114,9 +119,7 @@ def test_drift(spark, awkward_dir, requests, stored):
          "std": np.std(x), "min_value": min(x), "max_value": max(x), "bundle_mean": mean,
          "bundle_scale": scale, "spread_ratio": np.std(x) / scale}
         for hour, rows in hours.items()
-        for name, x, mean, scale in zip(
-            bundle["feature_columns"], zip(*rows), bundle["scaler"]["mean"], bundle["scaler"]["scale"]
-        )
+        for name, x, mean, scale in zip(names, zip(*rows), scaler["mean"], scaler["scale"])
     ]
     assert_same_rows(serving.request_feature_drift(spark, awkward_dir), expected)
 
@@ -186,12 +189,13 @@ def test_overflow_is_an_error_for_requests_and_saturates_for_enrolments(spark):
     pieces["layers"] = [{"weights": [[2.0], [-1.0]], "bias": [0.0]}]
     bundle = Bundle.from_pieces(pieces)
     bodies = frame(spark, [('{"features": {"a": 1e308, "b": 1e308}}',)], "body string")
-    assert tuple(answer_requests(bodies, bundle).first()) == ("error", None, None, None, "not_a_number")
+    answer = answer_requests(bodies, bundle).first()
+    assert tuple(answer) == ("error", None, None, None, "not_a_number")
     huge = spark.range(1).select(as_features(F.lit([1e308, 1e308]), ["a", "b"]))
     assert score(huge, bundle).first().probability_good == 1.0
 
 
-def test_exported_bundles_reload_exactly_or_name_what_they_lack(spark, awkward_dir, stored, tmp_path):
+def test_bundles_reload_exactly_or_name_what_they_lack(spark, awkward_dir, stored, tmp_path):
     evaluation.check_model_bundles(spark, awkward_dir, str(tmp_path))
     assert Bundle.load(spark, str(tmp_path / "version-2")).to_pieces() == stored[2]
     for folder, missing in {
@@ -208,7 +212,7 @@ def test_exported_bundles_reload_exactly_or_name_what_they_lack(spark, awkward_d
 
 def test_pieces_of_different_saves_do_not_make_a_bundle(spark, stored, tmp_path):
     (tmp_path / "mixed").mkdir()
-    for version, pieces in {1: ["layers"], 2: ["scaler", "feature_columns", "class_labels"]}.items():
+    for version, pieces in {1: bundles.PIECES[:1], 2: bundles.PIECES[1:]}.items():
         Bundle.from_pieces(stored[version]).save(spark, str(tmp_path / "saved"))
         for piece in pieces:
             text = (tmp_path / f"saved/{piece}.json").read_text()
@@ -232,6 +236,8 @@ def test_metrics_for_either_positive_class(spark):
 
 def test_a_probability_exactly_on_a_threshold_reaches_it(spark):
     on_threshold = [percent / 100 for percent in range(101)]
-    rows = [("Good", x) for x in on_threshold] + [("At_Risk", np.nextafter(x, 0)) for x in on_threshold]
+    rows = [("Good", x) for x in on_threshold]
+    rows += [("At_Risk", np.nextafter(x, 0)) for x in on_threshold]
     swept = sweep_thresholds(frame(spark, rows, "target_label string, probability_good double"))
-    assert sorted(row[:3] for row in swept.collect()) == [(t, 101 - t, 100 - t) for t in range(1, 100)]
+    expected = [(percent, 101 - percent, 100 - percent) for percent in range(1, 100)]
+    assert sorted(row[:3] for row in swept.collect()) == expected

@@ -158,8 +158,8 @@ def test_upserts_replace_by_key_in_commit_order_and_across_compaction(spark, tmp
 def test_a_failed_or_unmarked_write_is_no_delivery(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.commit(1, pairs(spark, [(1, "kept")]))
-    with pytest.raises(Exception, match="lost power"):
-        table.commit(2, pairs(spark, [(2, "x")]).withColumn("v", F.raise_error("lost power").cast("string")))
+    with pytest.raises(Exception, match="no power"):
+        table.commit(2, spark.range(1).selectExpr("2 AS k", "string(raise_error('no power')) AS v"))
     unmarked = pairs(spark, [(2, "half")]).write
     unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
         str(tmp_path / "00000001_changes_2_abc")

@@ -26,7 +26,7 @@ VALUES = st.floats(-1e9, 1e9) | st.integers(-3, 3).map(float) | st.none()
 
 
 @given(st.lists(st.lists(VALUES, max_size=40), min_size=3, max_size=8))
-@example([[1.0, 2.0, 3.0, 10.0], [None], [0.0, -0.0, 5e-324, -5e-324], [1e9 + n for n in range(99)]])
+@example([[1, 2, 3, 10], [None], [0.0, -0.0, 5e-324, -5e-324], [1e9 + n for n in range(99)]])
 def test_exact_quantiles_interpolate_like_numpy(spark, groups):
     rows = [(number, value) for number, group in enumerate(groups) for value in group]
     found = exact_quantiles(frame(spark, rows, "g int, x double"), ["g"], "x", QUANTILES)
@@ -46,7 +46,7 @@ def assert_near_rank(estimate, values, quantile, error):
 
 def test_estimated_medians_lie_near_the_middle(spark):
     data_dir = sample_dir("sf0.01")
-    rows = [row for row in sql_rows(data_dir, measures_sql.ENROLMENT_FEATURES) if row["target_label"]]
+    rows = sql_rows(data_dir, f"{measures_sql.ENROLMENT_FEATURES} WHERE target_label IS NOT NULL")
     estimates = approx_feature_medians(spark, data_dir).collect()
     assert [row.measure for row in estimates] == MEASURES
     for measure, present_count, fill_value in estimates:
@@ -61,7 +61,8 @@ def test_fact_profiles_have_exact_moments_and_near_quartiles(spark, awkward_dir)
     names = {row.table_name for row in profiles}
     tables = {name: rows_of(read_table(spark, awkward_dir, name)) for name in names}
     for row in profiles:
-        cells = [r[row.column_name] for r in tables[row.table_name] if r["batch_no"] == row.batch_no]
+        delivery = [fact for fact in tables[row.table_name] if fact["batch_no"] == row.batch_no]
+        cells = [fact[row.column_name] for fact in delivery]
         values = [cell for cell in cells if cell is not None]
         assert (row.value_count, row.missing_count) == (len(values), cells.count(None))
         assert (row.mean, row.std) == pytest.approx((np.mean(values), np.std(values, ddof=1)))

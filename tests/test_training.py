@@ -101,9 +101,9 @@ def test_resumed_training_repeats_no_epoch_and_ends_the_same(
     assert np.array_equal(resumed.best_network.values, uninterrupted.best_network.values)
 
 
-def test_sharing_passes_or_losing_the_cache_changes_no_training(shards, uninterrupted):
+def test_sharing_passes_or_losing_the_cache_changes_no_training(shards, uninterrupted, tmp_path):
     shards.rows.unpersist(blocking=True).persist()
-    groups = train_side_by_side(shards, [QUICK, EAGER])
+    groups = train_side_by_side(shards, [QUICK, EAGER], str(tmp_path))
     finished = {progress.settings: progress for group in groups for progress in group}
     assert len(finished[QUICK].history) == 2
     assert finished[EAGER].history == uninterrupted.history
@@ -126,8 +126,8 @@ def keyless_csv(tmp_path):
 def test_training_on_a_csv_table_leaves_bundle_metrics_and_runs(spark, keyless_csv, tmp_path):
     output = tmp_path / "model"
     training.train_model(spark, keyless_csv, str(output), QUICK, "trial", "first")
-    settings = replace(QUICK, seed=7)
-    rows = training.train_model(spark, keyless_csv, str(output), settings, "trial", "second").collect()
+    other = replace(QUICK, seed=7)
+    rows = training.train_model(spark, keyless_csv, str(output), other, "trial", "second").collect()
     assert Counter(row.split for row in rows) == {"test": 41, "validation": 33, "fit": 129}
     tested = [(row.target, row.prediction == "Good") for row in rows if row.split == "test"]
     metrics = json.loads((output / "metrics.json").read_text())
@@ -159,6 +159,8 @@ def test_tuning_resumes_without_recording_a_trial_twice(spark, keyless_csv, tmp_
     best = max(trials, key=lambda trial: trial.f1_score)
     assert [trial for trial in trials if trial.is_best] == [best]
     assert Bundle.load(spark, f"{output}/bundle").version == best.trial
+    (winner,) = tuning.best_runs(spark, f"{output}/runs").collect()
+    assert winner.run_name == best.run_name
 
 
 def test_continued_training_equals_plain_full_batch_adam(spark, awkward_dir, tmp_path):
@@ -166,19 +168,22 @@ def test_continued_training_equals_plain_full_batch_adam(spark, awkward_dir, tmp
     rows, scaler = table.collect(), deployed["scaler"]
     sent = [dict(zip(feature_names(table), row.features)) for row in rows]
     picked = np.array([[row.get(name, 0) for name in deployed["feature_columns"]] for row in sent])
-    inputs, targets = (picked - scaler["mean"]) / scaler["scale"], np.array([r.target for r in rows])
+    inputs = (picked - scaler["mean"]) / scaler["scale"]
+    targets = np.array([row.target for row in rows])
     network, first, second, expected = Network.from_layers(deployed["layers"]), 0, 0, []
     for step in range(11):
         good = 1 / (1 + np.exp(-network.logits(inputs)))
         loss = -np.mean(np.log(np.where(targets == 1, good, 1 - good)))
-        expected.append(
-            {"step": step, "example_count": len(rows), "loss": loss, "mean_probability": good.mean()}
-        )
+        expected.append({
+            "step": step, "example_count": len(rows), "loss": loss, "mean_probability": good.mean()
+        })
         gradient = network.gradient(inputs, targets)[0] / len(rows)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        move = first / (1 - 0.9 ** (step + 1)) / (np.sqrt(second / (1 - 0.999 ** (step + 1))) + 1e-7)
+        spread = np.sqrt(second / (1 - 0.999 ** (step + 1)))
+        move = first / (1 - 0.9 ** (step + 1)) / (spread + 1e-7)
         last, network = network, Network(network.widths, network.values - 0.001 * move)
-    assert_same_rows(training.continue_training_deployed(spark, awkward_dir, str(tmp_path)), expected)
+    report = training.continue_training_deployed(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(report, expected)
     saved = Bundle.load(spark, str(tmp_path / "version-10"))
     assert saved.network.values == pytest.approx(last.values)
 
@@ -210,10 +215,23 @@ def test_the_chain_resumes_serves_what_it_trained_and_beats_the_majority(
     assert lead_over_majority(tested) >= 0.15
 
 
-def test_early_warning_beats_the_majority(spark):
-    rows = rows_of(training.train_early_warning(spark, sample_dir("sf0.01")))
+def test_early_warning_beats_the_majority_and_scores_the_same_once_saved(spark, tmp_path):
+    data_dir = sample_dir("sf0.01")
+    trained = training.train_early_warning(spark, data_dir, str(tmp_path))
+    rows = rows_of(trained)
     assert {row["split"] for row in rows} == {"train", "test"}
     assert lead_over_majority([row for row in rows if row["split"] == "test"]) >= 0.05
+    scored = training.score_early_warning(spark, data_dir, str(tmp_path / "bundle"))
+    assert_same_rows(scored.join(trained, ENROLMENT, "left_semi"), trained.select(*scored.columns))
+
+
+def test_the_learning_curve_has_every_epoch_once_and_ends_with_the_best(spark, awkward_dir):
+    settings = replace(QUICK, epochs=5)
+    curve = training.early_stopping_history(spark, awkward_dir, None, settings).collect()
+    assert [row.epoch for row in curve] == [1, 2, 3, 4, 5]
+    best = min(curve, key=lambda row: row.val_loss)
+    assert [row for row in curve if row.is_best] == [best]
+    assert {row.restored_val_loss for row in curve} == {best.val_loss}
 
 
 def test_the_model_carries_over_to_a_new_intake(spark):
@@ -243,8 +261,9 @@ def test_late_facts_and_test_rows_never_reach_the_early_warning_model(spark, awk
     tables = awkward_tables()
     students = tables["student_info"]
     tables["student_info"] = [altered(row) if row[:3] in held_out else row for row in students]
-    tables["student_vle"] += [(*row[:3], 1, day, "500", 1) for row in students for day in ("61", "?")]
-    tables["student_assessment"] += [(0, row[2], "60.5", "1", "3", 1) for row in students]
+    for day in ("60.5", "61", "?"):
+        tables["student_vle"] += [(*row[:3], 1, day, "500", 1) for row in students]
+        tables["student_assessment"] += [(0, row[2], day, "1", "3", 1) for row in students]
     changed_dir = write_tables(tmp_path / "changed", **tables)
     training.train_early_warning(spark, changed_dir, str(tmp_path / "after"), QUICK)
     assert fitted_state(tmp_path / "after") == fitted_state(tmp_path / "before")
