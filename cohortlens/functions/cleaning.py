@@ -38,7 +38,7 @@ def to_number(text: ColumnOrName) -> Column:
     text = as_column(text)
 
     def consists_of(characters: str) -> Column:
-        return F.ltrim(text, F.lit(characters)) == ""
+        return F.btrim(text, F.lit(characters)) == ""
 
     few_digits, value = F.octet_length(text).between(1, 9), text.try_cast("double")
     return F.when(few_digits & consists_of(_DIGITS), text.try_cast("int")).when(

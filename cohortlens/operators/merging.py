@@ -61,7 +61,7 @@ def add_active_days(days: AppendTable, log: AppendTable, batch_no: int, clicks:
         or_zero(F.sum(F.when(skipped, F.col("count")))).alias("skipped_rows"),
         F.count_if(~skipped).alias("batch_days"),
     )
-    added = days.read_delivery(batch_no).agg(F.count("*")).scalar()
+    added = days.read([batch_no]).agg(F.count("*")).scalar()
     log.commit(batch_no, summary.withColumn("new_days", added))
 
 
@@ -114,7 +114,7 @@ def update_rollups(
     window = [*SERIES, "window_start"]
     placed = readings(samples).withColumn("window_start", window_start("ts", FIVE_MINUTES))
     history.commit(delivery, placed)
-    delivered = history.read_delivery(delivery)
+    delivered = history.read([delivery])
     # Parquet statistics let this bound skip the files of deliveries that ended earlier.
     recent = history.read().where(F.col("ts") >= delivered.agg(F.min("window_start")).scalar())
     touched = recent.join(delivered.select(*window).distinct(), window, "left_semi")

@@ -93,7 +93,7 @@ def profile_cells(table: DataFrame, header: Sequence[str]) -> DataFrame:
     """Rows, gaps, extremes and sum for each column of a text table, given as ``cells``."""
     number = F.col("number")
     statistics = (
-        table.select(F.posexplode("cells").alias("place", "cell"))
+        table.select(F.posexplode_outer("cells").alias("place", "cell"))
         .withColumn("number", to_number("cell"))
         .groupBy((F.col("place") + 1).alias("position"))
         .agg(

@@ -25,7 +25,7 @@ from cohortlens.operators.profiling import (
 )
 from cohortlens.operators.submissions import assessment_results, with_assessments
 from cohortlens.sources.schemas import EXPORTS, Kind, columns_of
-from cohortlens.sources.tables import locate, read_raw, read_table, read_tables
+from cohortlens.sources.tables import locate, open_table, read_raw, read_table, read_tables
 from cohortlens.sources.workspace import materialize
 
 _LARGEST_GROUPS = 15
@@ -42,11 +42,11 @@ def profile_raw_dataset(spark: SparkSession, raw_dir: str) -> DataFrame:
     There is one ``value`` for each ``section``, ``item`` and ``statistic``.
     """
     paths = locate(spark, raw_dir, EXPORTS)
-    tables = {table: read_raw(spark, path, table) for table, path in paths.items()}
+    tables = {table: open_table(spark, path, table) for table, path in paths.items()}
     # Only nulls and marks are gaps here. A number column's other junk is not missing but wrong.
     marked = columns_of("student_info", Kind.TEXT, Kind.NUMBER)
     students = (
-        tables["student_info"]
+        read_raw(spark, paths["student_info"], "student_info")
         .withColumns({name: text_or_null(name) for name in marked})
         .withColumn("target_label", outcome_label("final_result"))
     )

@@ -12,7 +12,7 @@ from cohortlens.operators.frames import union_all
 from cohortlens.operators.profiling import shape_summary
 from cohortlens.session import side_by_side
 from cohortlens.sources.schemas import EXPORTS, Kind, columns_of
-from cohortlens.sources.tables import TYPED_SUFFIX, clean_columns, locate, read_raw
+from cohortlens.sources.tables import TYPED_SUFFIX, clean_columns, locate, open_table, read_raw
 from cohortlens.sources.workspace import publish
 
 _MEBIBYTE = 1024 * 1024
@@ -74,6 +74,6 @@ def raw_file_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
         )
         for table, path in paths.items()
     )
-    shapes = shape_summary({table: read_raw(spark, path, table) for table, path in paths.items()})
+    shapes = shape_summary({table: open_table(spark, path, table) for table, path in paths.items()})
     size_mb = rounded_ratio("size_bytes", F.lit(_MEBIBYTE))
     return sizes.withColumn("size_mb", size_mb).join(shapes, "table_name")

@@ -2,61 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortlens.functions.literals import strings
 from cohortlens.session import scoped_settings
 from cohortlens.sources import files
 
 # Files up to this size are read by one task each; larger ones are worth splitting.
 SPLIT_FILES_ABOVE_BYTES = 64 * 1024 * 1024
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark reads a quoted empty string as null unless another text is declared to mean null.
 _UNUSED_NULL_TEXT = "\0"
-_EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
 
 def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
     """Write rows over any earlier table. Header names may differ in case or spacing alone."""
-    with scoped_settings(rows.sparkSession, _EXACT_NAMES if header else {}):
+    with scoped_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"} if header else {}):
         named = rows.toDF(*header) if header else rows
-        named.write.mode("overwrite").options(**_DIALECT).csv(path)
-
-
-def _header(spark: SparkSession, path: str) -> list[str]:
-    files.require(spark, path, "CSV table")
-    return spark.read.options(**_DIALECT).csv(path, multiLine=True).columns
+        named.write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text under its header name. All files must have the same header."""
-    return _scan(spark, path, _header(spark, path), check_headers=True)
+    names = _reader(spark).csv(path, header=True).columns
+    return _text_reader(spark, path, names).csv(path, header=True, enforceSchema=False)
 
 
 def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """A table of unknown columns: its header, and its rows as one text array named ``cells``."""
-    with scoped_settings(spark, _EXACT_NAMES):
-        header = _header(spark, path)
-    positions = [f"_c{position}" for position in range(len(header))]
-    rows = _scan(spark, path, positions, check_headers=False)
-    return header, rows.selectExpr("array(*) AS cells")
+    """A table whose names need not suit Spark: its header, and each row as an array ``cells``."""
+    untyped = _reader(spark).csv(path)
+    header = untyped.first()
+    if header is None:
+        raise ValueError(f"{path} has no header")
+    lines = _text_reader(spark, path, untyped.columns).csv(path).selectExpr("array(*) AS cells")
+    cells = F.col("cells")
+    # The first cell settles this for nearly every line, without the array being built.
+    is_header = cells[0].eqNullSafe(header[0]) & cells.eqNullSafe(strings(header))
+    return [name or "" for name in header], lines.where(~is_header)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, nullValue=_UNUSED_NULL_TEXT, multiLine=True)
 
 
-def _scan(spark: SparkSession, path: str, names: Sequence[str], check_headers: bool) -> DataFrame:
+def _text_reader(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrameReader:
     schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.schema(schema).options(**_DIALECT).csv(
-        path,
-        nullValue=_UNUSED_NULL_TEXT,
-        enforceSchema=not check_headers,
-        multiLine=not _should_split(spark, path),
-    )
+    return _reader(spark).schema(schema).option("multiLine", not _should_split(spark, path))
 
 
 def _should_split(spark: SparkSession, path: str) -> bool:

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a disk or network share that the operating system has mounted."""
+    system, _ = _resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Stop with a message that names an absent input."""
     if not exists(spark, path):

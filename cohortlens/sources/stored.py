@@ -6,7 +6,7 @@ in place or removed. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,13 +32,17 @@ class _DeliveryFolders:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # As the only writer, an instance that has written need not list or inspect files again.
         self._schema: StructType | None = None
+        self._written: list[_Commit] | None = None
 
     def deliveries(self) -> list[int]:
         """The deliveries that the table holds, in the order they were applied."""
         return [commit.delivery for commit in self._commits()]
 
     def _commits(self) -> list[_Commit]:
+        if self._written:
+            return self._written
         commits = []
         for marker in files.glob(self.spark, f"{self.path}/*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
@@ -46,10 +50,12 @@ class _DeliveryFolders:
             commits.append(_Commit(int(number), kind, int(delivery), folder))
         return sorted(commits)
 
-    def _write(self, rows: DataFrame, number: int, kind: str, delivery: int) -> None:
+    def _write(self, rows: DataFrame, earlier: list[_Commit], kind: str, delivery: int) -> None:
+        number, self._written = len(earlier), None
         folder = f"{self.path}/{number:08d}_{kind}_{delivery}_{uuid.uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._schema = rows.schema
+        self._written = [*earlier, _Commit(number, kind, delivery, folder)]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
@@ -63,19 +69,17 @@ class AppendTable(_DeliveryFolders):
 
     def commit(self, delivery: int, rows: DataFrame) -> bool:
         """Add a delivery's rows unless the table has that delivery. Says whether it wrote."""
-        stored = self.deliveries()
-        if delivery in stored:
+        commits = self._commits()
+        if any(commit.delivery == delivery for commit in commits):
             return False
-        self._write(rows, len(stored), _CHANGES, delivery)
+        self._write(rows, commits, _CHANGES, delivery)
         return True
 
-    def read(self) -> DataFrame:
-        """The rows of all complete deliveries."""
-        return self._scan(self._commits())
-
-    def read_delivery(self, delivery: int) -> DataFrame:
-        """The rows that one delivery added."""
-        return self._scan([commit for commit in self._commits() if commit.delivery == delivery])
+    def read(self, deliveries: Container[int] | None = None) -> DataFrame:
+        """The rows of all complete deliveries, or of some of them."""
+        return self._scan([
+            each for each in self._commits() if deliveries is None or each.delivery in deliveries
+        ])
 
 
 class UpsertTable(_DeliveryFolders):
@@ -99,10 +103,10 @@ class UpsertTable(_DeliveryFolders):
         number, layers = len(commits), self._layers(commits)
         stamped = rows.withColumn("_commit", F.lit(number))
         if len(layers) < self.max_layers:
-            self._write(stamped, number, _CHANGES, delivery)
+            self._write(stamped, commits, _CHANGES, delivery)
         else:
             whole = self._newest(stamped.unionByName(self._scan(layers)))
-            self._write(whole, number, _SNAPSHOT, delivery)
+            self._write(whole, commits, _SNAPSHOT, delivery)
         return True
 
     def read(self) -> DataFrame:

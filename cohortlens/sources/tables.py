@@ -43,13 +43,18 @@ def _file_names(table: str) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def open_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A table as it is stored: Parquet in its declared schema, CSV as the text of its columns."""
+    if path.endswith(".csv"):
+        return read_csv(spark, path)
+    schema = clean_schema(table) if path.endswith(TYPED_SUFFIX) else raw_schema(table)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A table in its delivered schema, with missing marks and numeric text untouched."""
-    if path.endswith(".csv"):
-        return _conform(read_csv(spark, path), path, table)
-    if path.endswith(TYPED_SUFFIX):
-        return _conform(spark.read.schema(clean_schema(table)).parquet(path), path, table)
-    return spark.read.schema(raw_schema(table)).parquet(path)
+    rows = open_table(spark, path, table)
+    return _conform(rows, path, table) if path.endswith((".csv", TYPED_SUFFIX)) else rows
 
 
 def _conform(rows: DataFrame, path: str, table: str) -> DataFrame:
@@ -75,7 +80,7 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> di
     """Tables ready for use: numeric text is a double, and anything missing is null."""
     return {
         table: (
-            spark.read.schema(clean_schema(table)).parquet(path)
+            open_table(spark, path, table)
             if path.endswith(TYPED_SUFFIX)
             else read_raw(spark, path, table).withColumns(clean_columns(table))
         )

@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,10 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It gets a temporary folder that lasts as
     long as the process.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    current = context.getCheckpointDir()
+    wanted_parent = urlsplit(configured or "").path.rstrip("/")
+    if current is None or f"{wanted_parent}/" not in current:
         context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 

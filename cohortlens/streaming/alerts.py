@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numbers import or_zero
 from cohortlens.functions.times import ceil_step, floor_step, step_time
 from cohortlens.operators.alerts import (
     ALERT,
@@ -35,9 +36,12 @@ class AlertLog:
 
     def __init__(self, spark: SparkSession, rules: Sequence[Rule], folder: str):
         self._rules = rules
+        self._reach = max((rule.reach_ticks for rule in rules), default=0) + 1
         self._readings = AppendTable(spark, f"{folder}/readings")
         self._instances = AppendTable(spark, f"{folder}/instances")
         self._changes = UpsertTable(spark, f"{folder}/table", _CHANGE_KEY)
+        # The clock after each micro-batch seen since the start, as a tick.
+        self._clocks: dict[int, int] = {}
 
     def read(self) -> DataFrame:
         """The changes of state that hold."""
@@ -50,8 +54,9 @@ class AlertLog:
             partial(self._readings.commit, batch_id, tick_readings(samples, self._rules)),
             partial(self._instances.commit, batch_id, self._all_instances(samples, batch_id)),
         )
-        instances = self._instances.read_delivery(batch_id)
-        oldest, clock = instances.agg(F.min("open_from"), F.unix_micros(F.max("last_ts"))).first()
+        instances = self._instances.read([batch_id])
+        oldest, clock = instances.agg(or_zero(F.min("open_from")), or_zero(F.max("clock"))).first()
+        self._clocks[batch_id] = clock
 
         def still_open(rows: DataFrame, time: str, earlier_ticks: int = 0) -> DataFrame:
             def since(tick: Column) -> Column:
@@ -61,29 +66,33 @@ class AlertLog:
             unsettled = rows.where(since(F.lit(oldest))).join(instances, "instance")
             return unsettled.where(since(F.col("open_from"))).select(*rows.columns)
 
-        reach = max((rule.reach_ticks for rule in self._rules), default=0) + 1
+        recent = still_open(self._readings_since(oldest - self._reach), "ts", self._reach)
         # Several micro-batches may each have brought a reading for the same tick.
-        readings = tick_readings(still_open(self._readings.read(), "ts", reach), self._rules)
-        end = F.timestamp_micros(F.lit(clock).cast("long"))
+        readings, end = tick_readings(recent, self._rules), step_time(F.lit(clock), TICK_SECONDS)
         changes = still_open(state_changes(Timeline(self._rules, readings, instances, end)), "tick")
         logged = still_open(self.read(), "tick") if batch_id > 0 else changes.limit(0)
         self._changes.commit(batch_id, _corrections(logged, changes))
 
+    def _readings_since(self, tick: int) -> DataFrame:
+        """The stored readings, without the micro-batches that ended before a tick."""
+        settled = max((batch for batch, clock in self._clocks.items() if clock < tick), default=-1)
+        return self._readings.read(range(settled + 1, max(self._clocks) + 1))
+
     def _all_instances(self, samples: DataFrame, batch_id: int) -> DataFrame:
-        """Every instance so far, with its span and the first tick that has to be evaluated."""
-        spans = samples.select(
+        """Every instance so far: its start, its own clock and the first tick to be evaluated."""
+        seen = samples.select(
             "instance",
             F.col("ts").alias("first_ts"),
-            F.col("ts").alias("last_ts"),
+            floor_step("ts", TICK_SECONDS).alias("clock"),
             ceil_step("ts", TICK_SECONDS).alias("open_from"),
         )
         if batch_id > 0:
-            known = self._instances.read_delivery(batch_id - 1)
-            evaluated = floor_step(known.agg(F.max("last_ts")).scalar(), TICK_SECONDS)
-            spans = spans.unionByName(known.withColumn("open_from", evaluated + 1))
-        return spans.groupBy("instance").agg(
+            known = self._instances.read([batch_id - 1])
+            next_tick = known.agg(F.max("clock") + 1).scalar()
+            seen = seen.unionByName(known.withColumn("open_from", next_tick))
+        return seen.groupBy("instance").agg(
             F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
+            F.max("clock").alias("clock"),
             F.min("open_from").alias("open_from"),
         )
 

@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.session import scoped_settings
+from cohortlens.sources import files
 from cohortlens.sources.stored import AppendTable, UpsertTable
 
+# On a mounted disk a plain rename is atomic, and Spark's default starts several processes for one.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class LiveJob(NamedTuple):
     """A running query, and a function that reads its result as stored so far."""
@@ -28,8 +37,10 @@ def start_query(
     if once:
         writer = writer.trigger(availableNow=True)
     # Nothing here waits for a watermark to emit, so batches without input would be empty commits.
-    no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with scoped_settings(rows.sparkSession, no_empty_batches):
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if files.is_mounted(rows.sparkSession, folder):
+        settings |= _PLAIN_RENAMES
+    with scoped_settings(rows.sparkSession, settings):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 

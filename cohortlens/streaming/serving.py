@@ -25,10 +25,10 @@ def serve_requests(
 
     def record(batch: DataFrame, batch_id: int) -> None:
         commit_batch(log, batch, batch_id)
-        counted = log.read_delivery(batch_id).where(is_counted())
+        counted = log.read([batch_id]).where(is_counted())
         counts = counted.agg(*request_counters(), *class_counters()).select(*_TOTALS)
         if batch_id > 0:
-            counts = counts.unionByName(totals.read_delivery(batch_id - 1))
+            counts = counts.unionByName(totals.read([batch_id - 1]))
         totals.commit(batch_id, counts.agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
     answers = answer_requests(requests, bundle).dropDuplicates(["request_id"])
@@ -38,4 +38,4 @@ def serve_requests(
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Show the requests, errors and predictions per label that a serving stream has counted."""
     totals = AppendTable(spark, f"{folder}/totals")
-    return totals.read_delivery(max(totals.deliveries(), default=0))
+    return totals.read(totals.deliveries()[-1:])

@@ -128,7 +128,11 @@ def test_documents_are_replaced_whole(spark, tmp_path):
     assert files.read_json(spark, path) == {"levels": []}
 
 
-def test_work_goes_to_the_configured_shared_folder(spark):
+def test_work_goes_to_the_configured_shared_folder(spark, tmp_path):
+    with scoped_settings(spark, {"spark.checkpoint.dir": tmp_path.as_uri()}):
+        assert workspace.materialize(spark.range(3)).count() == 3
+        assert workspace.shared_folder(spark) == workspace.shared_folder(spark)
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
     assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "scores")
 
 
