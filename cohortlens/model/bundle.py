@@ -130,17 +130,17 @@ def inspect_bundles(bundles: DataFrame) -> DataFrame:
     })
 
 
-def _fetchable(bundles: DataFrame) -> DataFrame:
-    """The inspected bundles. One that is too large to send to tasks fails before it is fetched."""
+def _fetchable(inspected: DataFrame) -> DataFrame:
+    """Make a bundle that is too large to send to tasks fail before it is fetched."""
     too_large = F.raise_error(f"A bundle may have at most {MAX_PARAMETERS:,} parameters")
     layers = F.when(F.col("parameter_count") > MAX_PARAMETERS, too_large).otherwise(F.col("layers"))
-    return inspect_bundles(bundles).withColumn("layers", layers)
+    return inspected.withColumn("layers", layers)
 
 
 def export_bundles(bundles: DataFrame, folder: str) -> DataFrame:
     """Save each bundle of a table to a folder of its own; return the table as read from there."""
     spark, folders = bundles.sparkSession, []
-    for row in _fetchable(bundles).toLocalIterator():
+    for row in _fetchable(inspect_bundles(bundles)).toLocalIterator():
         folders.append(f"{folder}/version-{row.model_version}")
         save_pieces(spark, folders[-1], row.asDict(recursive=True))
     documents = files.read_json_rows(spark, folders, raw_schema("model_bundles"))
@@ -151,13 +151,15 @@ def export_bundles(bundles: DataFrame, folder: str) -> DataFrame:
 
 def deployed_bundle(bundles: DataFrame) -> Bundle | None:
     """The complete bundle with the highest version, if there is one."""
-    newest = _fetchable(bundles).where("is_ready").orderBy(F.desc("model_version")).first()
+    ready = inspect_bundles(bundles).where("is_ready")
+    newest = _fetchable(ready.orderBy(F.desc("model_version")).limit(1)).first()
     return Bundle.from_pieces(newest.asDict(recursive=True)) if newest else None
 
 
 def ready_bundles(bundles: DataFrame) -> Iterator[list[Bundle]]:
     """All complete bundles, in groups small enough to be applied in one pass over a table."""
-    for rows in batched(_fetchable(bundles).where("is_ready").toLocalIterator(), BUNDLES_PER_PASS):
+    ready = inspect_bundles(bundles).where("is_ready")
+    for rows in batched(_fetchable(ready).toLocalIterator(), BUNDLES_PER_PASS):
         yield [Bundle.from_pieces(row.asDict(recursive=True)) for row in rows]
 
 

@@ -44,6 +44,7 @@ NO_DATA = "NoData"
 MAX_RULES = 10_000
 
 ALERT = ["rule_id", "instance"]
+_SLICE = ["rule_no", "instance", "slice"]
 
 
 class Rule(NamedTuple):
@@ -199,7 +200,7 @@ def _state_spans(timeline: Timeline) -> DataFrame:
     # At least four times the reach, so that at most a quarter of the readings are copied.
     shortest = F.col("reach_ticks") * 4
     slice_ticks = F.greatest(F.lit(timeline.slice_seconds // TICK_SECONDS), shortest)
-    in_slice = Window.partitionBy("rule_no", "instance", "slice")
+    in_slice = Window.partitionBy(*_SLICE)
     start, stop, reading = F.col("start"), F.col("stop"), F.col("reading")
 
     by_tick = in_slice.orderBy("tick", F.asc_nulls_first("value"))
@@ -225,10 +226,7 @@ def _state_spans(timeline: Timeline) -> DataFrame:
     return (
         spans.withColumn("fires_at", breach_since + F.col("hold_ticks"))
         .withColumn("state_before", F.lag(_state_at(stop - 1)).over(by_start))
-        .select(
-            *ALERT, "rule_no", "slice", "slice_start", "severity", "reading", "fires_at",
-            F.inline(_split_at_firing()),
-        )
+        .select(*_SLICE, "slice_start", "reading", "fires_at", F.inline(_split_at_firing()))
         .withColumn("is_change", changes)
         .withColumn("start", F.greatest(start, "slice_start"))
         .where(start < stop)
@@ -278,7 +276,7 @@ def _split_at_firing() -> Column:
 def state_changes(timeline: Timeline) -> DataFrame:
     """Each alert's first tick, and every tick at which its state changes."""
     tick = step_time("start", TICK_SECONDS).alias("tick")
-    return _state_spans(timeline).where("is_change").select(
+    return _with_rule(_state_spans(timeline).where("is_change"), timeline.rules).select(
         *ALERT, tick, "state", "previous_state", "reading", "severity"
     )
 
@@ -294,7 +292,7 @@ def episodes(timeline: Timeline) -> DataFrame:
     reading = F.when(alerting, F.col("reading"))
     spans = _state_spans(timeline).where(alerting | resolves)
     # A run and the span that ends it have the same firing tick within a slice.
-    parts = spans.groupBy("rule_no", "instance", "slice", "fires_at").agg(
+    parts = spans.groupBy(*_SLICE, "fires_at").agg(
         F.min(start).alias("first_tick"),
         F.min(F.when(alerting & F.col("is_change"), start)).alias("fired"),
         F.min(F.when(resolves, start)).alias("resolved"),

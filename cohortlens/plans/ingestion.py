@@ -29,6 +29,8 @@ def ingest_raw_exports(spark: SparkSession, raw_dir: str, output_dir: str) -> Da
     while the tables are written, so every file is parsed once.
     """
     paths = locate(spark, raw_dir, EXPORTS)
+    if any(path.endswith(TYPED_SUFFIX) for path in paths.values()):
+        raise ValueError(f"{raw_dir} holds tables that are already ingested")
     loads = [partial(_ingest, spark, table, path, output_dir) for table, path in paths.items()]
     columns = [column for report in side_by_side(spark, *loads) for column in report]
     return publish(literal_rows(spark, columns, _REPORT_SCHEMA), f"{output_dir}/ingestion_report")

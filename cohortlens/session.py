@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,11 +26,15 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A task meets a sketch for every course week; past this many, Spark sorts its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # These tables compress so well that a few megabytes are worth more than one task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+_SETTING_LOCKS = {}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. The jobs also run in any other session."""
@@ -39,18 +44,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier values back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
+    """Apply SQL settings inside a ``with`` block and put the earlier values back after it.
+
+    Threads that change the same setting take turns, so that neither undoes the other's change.
+    """
+    with ExitStack() as undo:
+        for name, value in sorted(settings.items()):
+            undo.enter_context(_SETTING_LOCKS.setdefault(name, RLock()))
+            earlier = spark.conf.get(name, None)
+            if earlier is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, earlier)
             spark.conf.set(name, value)
         yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

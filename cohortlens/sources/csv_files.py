@@ -10,8 +10,8 @@ from cohortlens.functions.literals import strings
 from cohortlens.session import scoped_settings
 from cohortlens.sources import files
 
-# Files up to this size are read by one task each; larger ones are worth splitting.
-SPLIT_FILES_ABOVE_BYTES = 64 * 1024 * 1024
+# In a table up to this size each file is read by one task; a larger table is worth splitting.
+SPLIT_ABOVE_BYTES = 16 * 1024 * 1024
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark reads a quoted empty string as null unless another text is declared to mean null.
@@ -54,12 +54,12 @@ def _text_reader(spark: SparkSession, path: str, names: Sequence[str]) -> DataFr
 
 
 def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large and can be cut at any line end without tearing a row.
+    """Whether the table is large and can be cut at any line end without tearing a row.
 
     A cell that holds a line break leaves a line with an odd number of quotes. Looking for one
     is a parallel scan, and much cheaper than parsing a large file in a single task.
     """
-    if files.mean_file_bytes(spark, path) <= SPLIT_FILES_ABOVE_BYTES:
+    if files.total_bytes(spark, path) <= SPLIT_ABOVE_BYTES:
         return False
     quoted = spark.read.text(path).where(F.col("value").contains('"'))
     return quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() == 0

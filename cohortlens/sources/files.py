@@ -36,11 +36,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of a file, or the mean size of the files under a folder."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     system, location = _resolve(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    return system.getContentSummary(location).getLength()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

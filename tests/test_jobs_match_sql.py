@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is held to that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortlens.plans import (
@@ -18,7 +20,7 @@ from cohortlens.plans import (
     monitoring,
     monitoring_sql,
 )
-from tests.support import assert_same_rows, sample_dir, sql_rows
+from tests.support import assert_same_rows, rows_of, sample_dir, sql_rows
 
 STATEMENTS = {
     exploration.profile_raw_dataset: exploration_sql.RAW_DATASET_PROFILE,
@@ -79,11 +81,24 @@ MAIN_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    """The selected jobs, run several at a time in one session as a scheduler might run them."""
+    tests = [item for item in request.session.items if item.function is test_on_awkward_rows]
+
+    def run(job):
+        return rows_of(job(spark, awkward_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        jobs = [test.callspec.params["job"] for test in tests]
+        return {job: pool.submit(run, job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_on_awkward_rows(spark, awkward_dir, job):
+def test_on_awkward_rows(results, awkward_dir, job):
     expected = sql_rows(awkward_dir, STATEMENTS[job])
     assert expected
-    assert_same_rows(job(spark, awkward_dir), expected)
+    assert_same_rows(results[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", MAIN_JOBS, ids=lambda job: job.__name__)

@@ -48,6 +48,8 @@ def test_ingestion_stores_every_row_typed_and_accounts_for_every_null(
         assert column["missing_count"] + column["unreadable_count"] == values.count(None)
         assert column["value_sum"] == (pytest.approx(sum(numbers)) if numbers else None)
     assert any(column["unreadable_count"] for column in report)
+    with pytest.raises(ValueError, match="already ingested"):
+        ingest_raw_exports(spark, str(tmp_path), str(tmp_path))
 
 
 def test_inventory_measures_the_files(spark, awkward_dir, raw_dir):
@@ -80,7 +82,7 @@ def test_camel_case_export_without_delivery_numbers(spark, tmp_path):
 def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(
     spark, tmp_path, monkeypatch, remark, is_split
 ):
-    monkeypatch.setattr(csv_files, "SPLIT_FILES_ABOVE_BYTES", 100)
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 100)
     rows = [(str(n), remark) for n in range(200)]
     path = write_plain_csv(tmp_path / "large.csv", ["n", "remark"], rows)
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
