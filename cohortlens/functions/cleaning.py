@@ -3,44 +3,42 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.functions import ColumnOrName, as_column
-from cohortlens.functions.literals import strings
-from cohortlens.functions.numbers import is_finite
-
 # Cell texts that mean "no value": the exports' question mark and the usual spreadsheet spellings.
 MISSING_MARKS = (
     "?", "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_DIGITS = "0123456789"
-_NUMBER_CHARACTERS = f"{_DIGITS}.-+eE "
+_MARK_LIST = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
+
+# Spark's cast also takes "1d", "inf" and hexadecimal. Allowing only the characters of a decimal
+# number shuts those out, at a fraction of the cost of a regular expression. Most cells are a few
+# digits, which the integer cast reads faster still. Adding zero turns -0 into 0.
+_NUMBER = """
+    CASE WHEN {cell} != '' AND octet_length({cell}) <= 9 AND btrim({cell}, '0123456789') = ''
+         THEN try_cast({cell} AS int)
+         WHEN btrim({cell}, '0123456789.-+eE ') = ''
+              AND abs(try_cast({cell} AS double)) < double('infinity')
+         THEN try_cast({cell} AS double) + 0D
+    END
+"""
 
 
-def is_missing(text: ColumnOrName) -> Column:
+def is_missing(column: str) -> Column:
     """True for null and for a cell that is exactly one of the missing marks."""
-    return F.coalesce(F.array_contains(strings(MISSING_MARKS), as_column(text)), F.lit(True))
+    return F.expr(f"`{column}` IS NULL OR `{column}` IN ({_MARK_LIST})")
 
 
-def text_or_null(text: ColumnOrName) -> Column:
+def text_or_null(column: str) -> Column:
     """The text unchanged, or null if it is a missing mark."""
-    text = as_column(text)
-    return F.when(~is_missing(text), text)
-
+    return F.expr(f"if(`{column}` IN ({_MARK_LIST}), NULL, `{column}`)")
 
-def to_number(text: ColumnOrName) -> Column:
-    """Read text as a finite decimal number; anything else becomes null.
 
-    Spark's cast also takes ``1d``, ``inf`` and hexadecimal. Allowing only the characters of a
-    decimal number shuts those out, at a fraction of the cost of a regular expression. Most cells
-    are a few digits, which the integer cast reads faster still. Adding zero turns -0 into 0.
-    """
-    text = as_column(text)
+def to_number(column: str) -> Column:
+    """Read text as a finite decimal number; anything else becomes null."""
+    return F.expr(_NUMBER.format(cell=f"`{column}`"))
 
-    def consists_of(characters: str) -> Column:
-        return F.btrim(text, F.lit(characters)) == ""
 
-    few_digits, value = F.octet_length(text).between(1, 9), text.try_cast("double")
-    return F.when(few_digits & consists_of(_DIGITS), text.try_cast("int")).when(
-        consists_of(_NUMBER_CHARACTERS) & is_finite(value), value + 0.0
-    )
+def to_numbers(column: str) -> Column:
+    """``to_number`` for every entry of an array."""
+    return F.expr(f"transform(`{column}`, cell -> {_NUMBER.format(cell='cell')})")

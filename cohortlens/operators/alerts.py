@@ -1,4 +1,4 @@
-"""Threshold alerts over metric samples.
+"""The states of alerts over time.
 
 Every rule is evaluated for every instance at each tick, a multiple of five seconds. A tick
 breaches if its newest fresh reading crosses the threshold, or if there is none and the rule
@@ -11,17 +11,13 @@ is therefore cut into slices that each get a copy of the readings within reach o
 and all slices are evaluated independently, however long an instance's history is.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.literals import literal
-from cohortlens.functions.numbers import finite_or_null, or_zero
 from cohortlens.functions.times import (
-    FIVE_MINUTES,
     HOUR,
     ceil_step,
     floor_div,
@@ -29,115 +25,25 @@ from cohortlens.functions.times import (
     plus_seconds,
     step_time,
 )
-from cohortlens.operators.frames import collect_at_most, running
-from cohortlens.operators.readings import SERIES, latest_ts, newest_reading, usable
-from cohortlens.operators.traffic import counted_requests, request_counters
-
-TICK_SECONDS = 5
+from cohortlens.operators.alert_rules import (
+    ALERT,
+    TICK_SECONDS,
+    Rule,
+    crosses,
+    every_rule,
+    rules_of_series,
+    watched,
+    with_rule,
+)
+from cohortlens.operators.readings import SERIES, latest_ts, newest_reading
 
 NORMAL = "Normal"
 PENDING = "Pending"
 ALERTING = "Alerting"
 NO_DATA = "NoData"
 
-# Rules are configuration and are sent to every task, so their number is checked.
-MAX_RULES = 10_000
-
-ALERT = ["rule_id", "instance"]
-_SLICE = ["rule_no", "instance", "slice"]
-
-
-class Rule(NamedTuple):
-    """An unpaused row of the rules table."""
-
-    rule_id: int
-    series: str
-    comparator: str
-    threshold: float
-    hold_seconds: int
-    lookback_seconds: int
-    no_data_state: str
-    severity: str
-
-    @property
-    def hold_ticks(self) -> int:
-        """The ticks from the start of a breach to its first Alerting tick."""
-        return math.ceil(self.hold_seconds / TICK_SECONDS)
-
-    @property
-    def reach_ticks(self) -> int:
-        """How many ticks after its own a reading can still bear on a change of state."""
-        return self.hold_ticks + math.ceil(self.lookback_seconds / TICK_SECONDS)
-
-
-def active_rules(rules: DataFrame) -> list[Rule]:
-    """The unpaused rules of a rules table."""
-    unpaused = rules.where(~F.col("is_paused")).select(*Rule._fields)
-    return [Rule(*row) for row in collect_at_most(unpaused, MAX_RULES, "unpaused alert rules")]
-
-
-_RULE_TYPE = (
-    "struct<rule_id: bigint, series: string, comparator: string, threshold: double,"
-    " lookback_seconds: int, no_data_state: string, severity: string,"
-    " hold_ticks: bigint, reach_ticks: bigint>"
-)
-
-
-def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the columns of the rule at ``rule_no``. Only that number needs to cross a shuffle."""
-    table = [
-        {**rule._asdict(), "hold_ticks": rule.hold_ticks, "reach_ticks": rule.reach_ticks}
-        for rule in rules
-    ]
-    rule = F.get(literal(table, f"array<{_RULE_TYPE}>"), "rule_no")
-    return rows.withColumn("rule", rule).select(*rows.columns, "rule.*")
-
-
-def _every_rule(rules: Sequence[Rule]) -> Column:
-    return F.explode(literal(list(range(len(rules))), "array<int>")).alias("rule_no")
-
-
-def _rules_of_series(rules: Sequence[Rule]) -> Column:
-    numbers: dict[str, list[int]] = {}
-    for number, rule in enumerate(rules):
-        numbers.setdefault(rule.series, []).append(number)
-    watching = F.try_element_at(literal(numbers, "map<string, array<int>>"), "series")
-    return F.explode(watching).alias("rule_no")
-
-
-def _watched(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return usable(samples).where(F.col("series").isin(sorted({rule.series for rule in rules})))
-
-
-def _crosses(value: Column) -> Column:
-    threshold = F.col("threshold")
-    return F.when(F.col("comparator") == "lt", value < threshold).otherwise(value > threshold)
-
-
-def current_verdicts(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every rule's ``verdict`` for every instance at the end of the history."""
-    now = latest_ts(samples)
-    longest_lookback = max((rule.lookback_seconds for rule in rules), default=0)
-    recent = _watched(samples, rules).where(F.col("ts") > plus_seconds(now, -longest_lookback))
-    alerts = samples.select("instance").distinct().select("instance", _every_rule(rules))
-    fresh = F.col("ts") > plus_seconds("evaluated_at", -F.col("lookback_seconds"))
-    return (
-        _with_rule(alerts, rules)
-        .withColumn("evaluated_at", now)
-        .join(recent.groupBy(*SERIES).agg(*newest_reading()), SERIES, "left")
-        .select(
-            *ALERT,
-            "series",
-            "threshold",
-            "severity",
-            "evaluated_at",
-            F.when(fresh, F.col("value")).alias("reading"),
-            F.when(fresh, F.col("ts")).alias("reading_ts"),
-            F.when(fresh, F.when(_crosses(F.col("value")), "breach").otherwise("ok"))
-            .otherwise("no_data")
-            .alias("verdict"),
-        )
-    )
+# The unit of work: one alert during one slice of time.
+SLICE = ["rule_no", "instance", "slice"]
 
 
 def tick_readings(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -146,7 +52,7 @@ def tick_readings(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     However many samples a series has, at most one per tick leaves a task.
     """
     tick = ceil_step("ts", TICK_SECONDS).alias("tick")
-    return _watched(samples, rules).groupBy(tick, *SERIES).agg(*newest_reading())
+    return watched(samples, rules).groupBy(tick, *SERIES).agg(*newest_reading())
 
 
 class Timeline(NamedTuple):
@@ -171,9 +77,9 @@ class Timeline(NamedTuple):
 def _sliced_marks(timeline: Timeline, slice_ticks: Column) -> DataFrame:
     """Each alert's readings and, as a mark without a value, its first tick, dealt into slices."""
     rules = timeline.rules
-    readings = timeline.readings.select("instance", "tick", "ts", "value", _rules_of_series(rules))
+    readings = timeline.readings.select("instance", "tick", "ts", "value", rules_of_series(rules))
     births = timeline.instances.select(
-        "instance", ceil_step("first_ts", TICK_SECONDS).alias("tick"), _every_rule(rules)
+        "instance", ceil_step("first_ts", TICK_SECONDS).alias("tick"), every_rule(rules)
     )
     tick = F.col("tick")
     stale_at = ceil_step(plus_seconds("ts", F.col("lookback_seconds")), TICK_SECONDS)
@@ -181,7 +87,7 @@ def _sliced_marks(timeline: Timeline, slice_ticks: Column) -> DataFrame:
         floor_div(tick, slice_ticks), floor_div(tick + F.col("reach_ticks"), slice_ticks)
     )
     marks = readings.unionByName(births, allowMissingColumns=True)
-    return _with_rule(marks, rules).select(
+    return with_rule(marks, rules).select(
         "rule_no",
         "instance",
         "tick",
@@ -191,63 +97,63 @@ def _sliced_marks(timeline: Timeline, slice_ticks: Column) -> DataFrame:
     )
 
 
-def _state_spans(timeline: Timeline) -> DataFrame:
-    """Spans of ticks, from ``start`` to before ``stop``, with one ``state`` and one ``reading``.
+def _reading_spans(timeline: Timeline) -> DataFrame:
+    """Spans of ticks, from ``start`` to before ``stop``, that have one ``reading`` or none.
 
-    ``is_change`` marks a span whose first tick leaves ``previous_state``. A slice that no
-    reading reaches has no spans, because nothing can change in it.
+    A slice's spans follow each other without holes, from its reach before it to its end.
     """
     # At least four times the reach, so that at most a quarter of the readings are copied.
     shortest = F.col("reach_ticks") * 4
     slice_ticks = F.greatest(F.lit(timeline.slice_seconds // TICK_SECONDS), shortest)
-    in_slice = Window.partitionBy(*_SLICE)
-    start, stop, reading = F.col("start"), F.col("stop"), F.col("reading")
+    by_tick = Window.partitionBy(*SLICE).orderBy("tick", F.asc_nulls_first("value"))
+    marks = _sliced_marks(timeline, slice_ticks).withColumns({
+        "next_tick": F.lead("tick").over(by_tick),
+        "follows_silence": (F.row_number().over(by_tick) == 1) & F.isnotnull("value"),
+    })
 
-    by_tick = in_slice.orderBy("tick", F.asc_nulls_first("value"))
-    slice_start = F.col("slice") * slice_ticks
+    def span(start: Column, stop: Column, reading: Column) -> Column:
+        return F.struct(start.alias("start"), stop.alias("stop"), reading.alias("reading"))
+
+    slice_start, nothing = F.col("slice") * slice_ticks, F.lit(None).cast("double")
     limit = F.least(slice_start + slice_ticks, floor_step(timeline.end, TICK_SECONDS) + 1)
-    follows_silence = (F.row_number().over(by_tick) == 1) & F.isnotnull("value")
-    marks = _sliced_marks(timeline, slice_ticks).withColumns(
-        {"next_tick": F.lead("tick").over(by_tick), "follows_silence": follows_silence}
-    )
-    spans = (
-        _with_rule(marks, timeline.rules)
+    until_next = F.least("next_tick", "limit")
+    out_of_reach = F.when(F.col("follows_silence"), slice_start - F.col("reach_ticks"))
+    silence_before = span(out_of_reach, F.least("tick", "limit"), nothing)
+    while_fresh = span(F.col("tick"), F.least("stale_at", until_next), F.col("value"))
+    silence_after = span(F.col("stale_at"), until_next, nothing)
+    return (
+        with_rule(marks, timeline.rules)
         .withColumns({"slice_start": slice_start, "limit": limit})
-        .select("*", F.inline(_spans_of_mark()))
-        .where(start < stop)
-        .withColumn("breaches", F.coalesce(_crosses(reading), F.col("no_data_state") == ALERTING))
+        .select("*", F.inline(F.array(silence_before, while_fresh, silence_after)))
+        .where("start < stop")
     )
 
-    by_start = in_slice.orderBy("start")
+
+def state_spans(timeline: Timeline) -> DataFrame:
+    """Spans of ticks, from ``start`` to before ``stop``, with one ``state`` and one ``reading``.
+
+    ``is_change`` marks a span whose first tick leaves ``previous_state``. A slice that no
+    reading reaches has no spans, because nothing can change in it.
+    """
+    start, stop = F.col("start"), F.col("stop")
+    breaches = F.coalesce(crosses(F.col("reading")), F.col("no_data_state") == ALERTING)
+    by_start = Window.partitionBy(*SLICE).orderBy("start")
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     calm_until = F.max(F.when(~F.col("breaches"), stop)).over(earlier)
     breach_since = F.coalesce(calm_until, F.min(start).over(earlier), start)
     changes = (start >= F.col("slice_start")) & ~F.col("state").eqNullSafe(F.col("previous_state"))
     return (
-        spans.withColumn("fires_at", breach_since + F.col("hold_ticks"))
+        _reading_spans(timeline)
+        .withColumn("breaches", breaches)
+        .withColumn("fires_at", breach_since + F.col("hold_ticks"))
         .withColumn("state_before", F.lag(_state_at(stop - 1)).over(by_start))
-        .select(*_SLICE, "slice_start", "reading", "fires_at", F.inline(_split_at_firing()))
+        .select(*SLICE, "slice_start", "reading", "fires_at", F.inline(_split_at_firing()))
         .withColumn("is_change", changes)
         .withColumn("start", F.greatest(start, "slice_start"))
         .where(start < stop)
     )
 
 
-def _spans_of_mark() -> Column:
-    """The silence before a slice's first reading, a reading's own ticks, and the silence after."""
-
-    def span(start: Column, stop: Column, reading: Column) -> Column:
-        return F.struct(start.alias("start"), stop.alias("stop"), reading.alias("reading"))
-
-    nothing, until_next = F.lit(None).cast("double"), F.least("next_tick", "limit")
-    out_of_reach = F.when(F.col("follows_silence"), F.col("slice_start") - F.col("reach_ticks"))
-    return F.array(
-        span(out_of_reach, F.least("tick", "limit"), nothing),
-        span(F.col("tick"), F.least("stale_at", until_next), F.col("value")),
-        span(F.col("stale_at"), until_next, nothing),
-    )
-
-
 def _state_at(tick: Column) -> Column:
     held = F.when(tick >= F.col("fires_at"), ALERTING).otherwise(PENDING)
     return F.when(F.col("breaches"), held).when(F.isnull("reading"), NO_DATA).otherwise(NORMAL)
@@ -276,95 +182,6 @@ def _split_at_firing() -> Column:
 def state_changes(timeline: Timeline) -> DataFrame:
     """Each alert's first tick, and every tick at which its state changes."""
     tick = step_time("start", TICK_SECONDS).alias("tick")
-    return _with_rule(_state_spans(timeline).where("is_change"), timeline.rules).select(
+    return with_rule(state_spans(timeline).where("is_change"), timeline.rules).select(
         *ALERT, tick, "state", "previous_state", "reading", "severity"
     )
-
-
-def episodes(timeline: Timeline) -> DataFrame:
-    """One row for each unbroken run of Alerting ticks.
-
-    Each slice first reduces its part of a run to one row, so the window that joins the parts
-    sees a row per slice and episode, not the readings.
-    """
-    start, alerting = F.col("start"), F.col("state") == ALERTING
-    resolves = F.col("is_change") & (F.col("previous_state") == ALERTING)
-    reading = F.when(alerting, F.col("reading"))
-    spans = _state_spans(timeline).where(alerting | resolves)
-    # A run and the span that ends it have the same firing tick within a slice.
-    parts = spans.groupBy(*_SLICE, "fires_at").agg(
-        F.min(start).alias("first_tick"),
-        F.min(F.when(alerting & F.col("is_change"), start)).alias("fired"),
-        F.min(F.when(resolves, start)).alias("resolved"),
-        F.max(F.when(resolves, F.col("state") == NORMAL)).alias("recovered"),
-        F.sum(F.when(reading.isNotNull(), F.col("stop") - start)).alias("read_ticks"),
-        F.min(reading).alias("lowest"),
-        F.max(reading).alias("highest"),
-    )
-    runs = (
-        parts.withColumn("fired", running(F.max("fired"), ["rule_no", "instance"], "first_tick"))
-        .groupBy("rule_no", "instance", "fired")
-        .agg(
-            F.min("resolved").alias("resolved"),
-            F.max("recovered").alias("recovered"),
-            or_zero(F.sum("read_ticks")).alias("read_ticks"),
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("highest"),
-        )
-    )
-    fired, recovered = F.col("fired"), F.col("recovered")
-    ticks = F.coalesce("resolved", floor_step(timeline.end, TICK_SECONDS) + 1) - fired
-    worst = F.when(F.col("comparator") == "lt", F.col("lowest")).otherwise(F.col("highest"))
-    return _with_rule(runs, timeline.rules).select(
-        *ALERT,
-        step_time(fired, TICK_SECONDS).alias("fired_at"),
-        "severity",
-        step_time(fired - F.col("hold_ticks"), TICK_SECONDS).alias("breach_since"),
-        step_time("resolved", TICK_SECONDS).alias("resolved_at"),
-        F.when(recovered, NORMAL).when(~recovered, NO_DATA).alias("next_state"),
-        ticks.alias("alerting_ticks"),
-        (ticks - F.col("read_ticks")).alias("no_data_ticks"),
-        worst.alias("worst_reading"),
-    )
-
-
-def episode_traffic(incidents: DataFrame, log: DataFrame, end: Column) -> DataFrame:
-    """Requests, errors and latency on each episode's instance while it lasted.
-
-    Episodes start and end on ticks, so requests are first counted per tick. The range join then
-    runs as an equi-join on instance and five-minute window, with at most 60 ticks in each.
-    Requests after the ``end`` of the metric history go to its last tick, which only episodes
-    that are still open cover.
-    """
-    latency = finite_or_null("latency_seconds")
-    ticks = (
-        counted_requests(log, "instance", "ts", "status", "latency_seconds")
-        .withColumn("tick", floor_step(F.least("ts", end), TICK_SECONDS))
-        .groupBy(F.col("instance").alias("served_by"), "tick")
-        .agg(
-            *request_counters(),
-            F.count(latency).alias("timed"),
-            F.sum(latency).alias("latency_sum"),
-            F.max(latency).alias("slowest"),
-        )
-    )
-    per_window = FIVE_MINUTES // TICK_SECONDS
-    first = floor_step("fired_at", TICK_SECONDS)
-    last = first + F.col("alerting_ticks") - 1
-    windows = F.sequence(floor_div(first, per_window), floor_div(last, per_window))
-    covers = (
-        (F.col("served_by") == F.col("instance"))
-        & (floor_div(F.col("tick"), per_window) == F.col("window"))
-        & F.col("tick").between(first, last)
-    )
-    return (
-        incidents.withColumn("window", F.explode(windows))
-        .join(ticks, covers, "left")
-        .groupBy(*ALERT, "fired_at", "resolved_at")
-        .agg(
-            or_zero(F.sum("requests")).alias("requests"),
-            or_zero(F.sum("errors")).alias("errors"),
-            F.try_divide(F.sum("latency_sum"), F.sum("timed")).alias("mean_latency_seconds"),
-            F.max("slowest").alias("max_latency_seconds"),
-        )
-    )

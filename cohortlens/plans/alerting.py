@@ -2,15 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators.alerts import (
-    Rule,
-    Timeline,
-    active_rules,
-    current_verdicts,
-    episode_traffic,
-    episodes,
-    state_changes,
-)
+from cohortlens.operators.alert_rules import Rule, active_rules, current_verdicts
+from cohortlens.operators.alerts import Timeline, state_changes
+from cohortlens.operators.incidents import episode_traffic, episodes
 from cohortlens.sources.tables import read_table, read_tables
 from cohortlens.sources.workspace import new_folder, publish
 

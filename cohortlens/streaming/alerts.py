@@ -15,14 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import or_zero
 from cohortlens.functions.times import ceil_step, floor_step, step_time
-from cohortlens.operators.alerts import (
-    ALERT,
-    TICK_SECONDS,
-    Rule,
-    Timeline,
-    state_changes,
-    tick_readings,
-)
+from cohortlens.operators.alert_rules import ALERT, TICK_SECONDS, Rule
+from cohortlens.operators.alerts import Timeline, state_changes, tick_readings
 from cohortlens.session import side_by_side
 from cohortlens.sources.stored import AppendTable, UpsertTable
 from cohortlens.streaming.live import LiveJob, start_query

@@ -6,7 +6,7 @@ Rows arrive as Parquet files under ``INBOX_DIR/TABLE``. Fixed tables come from t
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.model.bundle import find_deployed
-from cohortlens.operators.alerts import active_rules
+from cohortlens.operators.alert_rules import active_rules
 from cohortlens.operators.enrolments import enrolment_background
 from cohortlens.sources.tables import read_stream, read_table, read_tables
 from cohortlens.streaming.alerts import keep_alert_states
