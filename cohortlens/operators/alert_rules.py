@@ -1,4 +1,4 @@
-"""Threshold rules, and how they judge the newest readings."""
+"""Threshold rules, and their test of the newest readings."""
 
 import math
 from collections.abc import Sequence

@@ -130,12 +130,15 @@ def test_documents_are_replaced_whole(spark, tmp_path):
     assert files.read_json(spark, path) == {"levels": []}
 
 
-def test_work_goes_to_the_configured_shared_folder(spark, tmp_path):
-    with scoped_settings(spark, {"spark.checkpoint.dir": tmp_path.as_uri()}):
-        assert workspace.materialize(spark.range(3)).count() == 3
-        assert workspace.shared_folder(spark) == workspace.shared_folder(spark)
-    assert list(tmp_path.glob("*/rdd-*/part-*"))
-    assert spark.conf.get("spark.checkpoint.dir") in workspace.new_folder(spark, "scores")
+def test_work_goes_to_the_configured_shared_folder_and_no_other(spark, tmp_path):
+    configured = spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    kept = workspace.materialize(spark.range(3))
+    shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    assert str(shared.parent) == configured
+    assert list(shared.glob("rdd-*/part-*")) and not list(tmp_path.glob("*/rdd-*"))
+    assert str(shared) in workspace.new_folder(spark, "scores")
+    assert kept.count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
