@@ -1,5 +1,7 @@
 """Live request counts, latency histograms and current metric values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from cohortlens.operators.traffic import (
     is_counted,
     request_counters,
 )
+from cohortlens.streaming.copies import thin_copies
 from cohortlens.streaming.live import LiveJob, keep_upserted
 
 # How far log files may be delivered out of the order of ``received_at``. Spark drops a row that
@@ -19,14 +22,19 @@ from cohortlens.streaming.live import LiveJob, keep_upserted
 ARRIVAL_DISORDER = "1 hour"
 
 
-def _counted_once(log: DataFrame, arrival_disorder: str) -> DataFrame:
-    """The counted requests without copies.
+def _counted_once(log: DataFrame, columns: Sequence[str], arrival_disorder: str) -> DataFrame:
+    """Some columns of the counted requests, without copies.
 
     Copies share ``received_at``, and the log is delivered in that order. A watermark on it lets
     old ids leave the state, while a request of any age by ``ts`` still counts in its window.
     """
-    counted = log.where(is_counted()).withWatermark("received_at", arrival_disorder)
-    return counted.dropDuplicates(["request_id", "received_at"]).drop("received_at")
+    identity = ["request_id", "received_at"]
+    return (
+        thin_copies(log.where(is_counted()).select(*identity, *columns))
+        .withWatermark("received_at", arrival_disorder)
+        .dropDuplicates(identity)
+        .select(*columns)
+    )
 
 
 def keep_request_counts(
@@ -37,7 +45,7 @@ def keep_request_counts(
 ) -> LiveJob:
     """Keep request, error and class counts for five-minute windows that start every minute."""
     windows = (
-        _counted_once(log, arrival_disorder)
+        _counted_once(log, ["ts", "status", "prediction"], arrival_disorder)
         .groupBy(F.window("ts", "5 minutes", "1 minute"))
         .agg(*request_counters(), *class_counters())
     )
@@ -52,8 +60,9 @@ def keep_latency_histograms(
     arrival_disorder: str = ARRIVAL_DISORDER,
 ) -> LiveJob:
     """Keep each instance's latency histogram for every five-minute window."""
+    timed = log.where(is_finite("latency_seconds"))
     histograms = (
-        _counted_once(log.where(is_finite("latency_seconds")), arrival_disorder)
+        _counted_once(timed, ["instance", "ts", "latency_seconds"], arrival_disorder)
         .groupBy("instance", window_start("ts", FIVE_MINUTES).alias("window_start"))
         .agg(*histogram_counters())
     )

@@ -7,6 +7,7 @@ from cohortlens.model.bundle import Bundle
 from cohortlens.operators.requests import answer_requests
 from cohortlens.operators.traffic import class_counters, is_counted, request_counters
 from cohortlens.sources.stored import AppendTable
+from cohortlens.streaming.copies import thin_copies
 from cohortlens.streaming.live import LiveJob, commit_batch, start_query
 
 _TOTALS = ["requests", "errors", "good_count", "at_risk_count"]
@@ -17,7 +18,7 @@ def serve_requests(
 ) -> LiveJob:
     """Append one answer for each request id to a log, and keep the service's running totals.
 
-    A copy of a request may come at any time, so the state keeps every id. Copies are dropped
+    A copy of a request may come at any time, so the state keeps every id. It is consulted
     after scoring, because an answer is far smaller to shuffle than a body.
     """
     spark = requests.sparkSession
@@ -31,7 +32,7 @@ def serve_requests(
             counts = counts.unionByName(totals.read([batch_id - 1]))
         totals.commit(batch_id, counts.agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
-    answers = answer_requests(requests, bundle).dropDuplicates(["request_id"])
+    answers = answer_requests(thin_copies(requests), bundle).dropDuplicates(["request_id"])
     return LiveJob(start_query(answers, folder, record, once), log.read)
 
 
