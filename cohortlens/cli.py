@@ -113,8 +113,9 @@ JOBS = (
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
-    """All but the session."""
-    return list(inspect.signature(job).parameters.values())[1:]
+    """All but the session and the keyword-only ones, which are for callers in Python."""
+    _, *parameters = inspect.signature(job).parameters.values()
+    return [each for each in parameters if each.kind is not each.KEYWORD_ONLY]
 
 
 def _add_argument(command: argparse.ArgumentParser, name: str, default: Any) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import CLICK_MEASURES, ENROLMENT, MEASURES
-from cohortlens.functions.times import HOUR, floor_step, step_time
+from cohortlens.functions.times import HOUR, floor_step, window_start
 from cohortlens.operators.enrolments import CourseData
 from cohortlens.operators.frames import collect_at_most, running
 from cohortlens.operators.merging import (
@@ -68,8 +68,8 @@ def refresh_enrolment_features(
 ) -> DataFrame:
     """Upsert the stored enrolments that new deliveries affect, and return the whole table.
 
-    An empty store is first filled from all but the newest delivery. ``refreshed`` tells whether
-    the newest delivery touched a row.
+    An empty store is first filled from all but the newest delivery, which fixes its enrolments;
+    a new intake needs a new store. ``refreshed`` tells whether the newest delivery touched a row.
     """
     data = CourseData.read(spark, data_dir)
     store_dir = store_dir or new_folder(spark, "enrolment-store")
@@ -93,14 +93,17 @@ def upsert_metric_rollups(
 ) -> DataFrame:
     """Keep five-minute rollups of all series, correcting old windows as late samples arrive.
 
-    A delivery is what was received in one UTC hour, so the input should hold whole hours only.
+    A delivery is what was received in one UTC hour. It is known by its last arrival, so an hour
+    that has grown since an earlier run is applied again.
     """
     store_dir = store_dir or new_folder(spark, "rollup-store")
     samples = read_table(spark, data_dir, "metric_samples")
     table = UpsertTable(spark, f"{store_dir}/rollups", [*SERIES, "window_start"])
     history = AppendTable(spark, f"{store_dir}/readings")
     received = F.col("received_at")
-    for hour in _deliveries(samples, floor_step(received, HOUR)):
-        start, end = step_time(F.lit(hour), HOUR), step_time(F.lit(hour + 1), HOUR)
-        update_rollups(table, history, hour, samples.where((received >= start) & (received < end)))
+    hours = samples.groupBy(floor_step(received, HOUR)).agg(F.max(received).alias("last"))
+    for last_arrival in _deliveries(hours, F.unix_micros("last")):
+        end = F.timestamp_micros(F.lit(last_arrival))
+        delivery = samples.where(received.between(window_start(end, HOUR), end))
+        update_rollups(table, history, last_arrival, delivery)
     return table.read()

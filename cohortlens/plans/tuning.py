@@ -36,6 +36,8 @@ def tune_model(
     output_dir: str,
     settings: Settings = TUNING_SETTINGS,
     experiment: str = "at-risk-tuning",
+    *,
+    grid: Mapping[str, Sequence] = SEARCH_GRID,
 ) -> DataFrame:
     """Train every trial of the grid on one split of a feature table, and name the best by F1.
 
@@ -45,7 +47,7 @@ def tune_model(
     """
     runs_path = f"{output_dir}/runs"
     frame = split_three_ways(read_training_frame(spark, data_path), settings)
-    trials = {each: number for number, each in enumerate(grid_settings(settings, SEARCH_GRID), 1)}
+    trials = {each: number for number, each in enumerate(grid_settings(settings, grid), 1)}
     with scaled_shards(frame, settings.seed) as (scaler, shards):
         run_ids = {trial: training_id(shards, trial) for trial in trials}
         of_search = (F.col("experiment") == experiment) & F.col("run_id").isin(*run_ids.values())

@@ -7,7 +7,7 @@ from cohortlens.operators.merging import merge_clicks
 from cohortlens.plans import deliveries, deliveries_sql
 from cohortlens.sources.stored import AppendTable
 from cohortlens.sources.tables import read_table
-from tests.support import assert_same_rows, sql_rows, stopping_at_write
+from tests.support import assert_same_rows, sql_rows, stopping_at_write, table_rows, write_tables
 
 
 def test_clicks_merge_in_any_order_and_count_once(spark, awkward_dir, tmp_path):
@@ -39,6 +39,14 @@ def test_a_stopped_job_resumes_and_a_finished_one_writes_nothing(
         assert_same_rows(job(spark, awkward_dir, str(tmp_path)), sql_rows(awkward_dir, statement))
 
 
+def test_an_hour_that_was_still_filling_is_completed_by_the_next_run(spark, awkward_dir, tmp_path):
+    samples = sorted(table_rows(awkward_dir, "metric_samples"), key=lambda row: row["received_at"])
+    so_far = write_tables(tmp_path / "so_far", metric_samples=samples[: len(samples) // 4])
+    deliveries.upsert_metric_rollups(spark, so_far, str(tmp_path / "store"))
+    rollups = deliveries.upsert_metric_rollups(spark, awkward_dir, str(tmp_path / "store"))
+    assert_same_rows(rollups, sql_rows(awkward_dir, deliveries_sql.METRIC_ROLLUPS))
+
+
 def test_each_active_day_is_stored_once(spark, awkward_dir, tmp_path):
     report = deliveries.merge_active_days(spark, awkward_dir, str(tmp_path)).collect()
     days = AppendTable(spark, str(tmp_path / "active_days")).read().collect()
