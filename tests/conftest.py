@@ -19,7 +19,8 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     session = build_session({
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Tests run many tiny plans once each, which the optimizing compiler only slows down.

@@ -2,6 +2,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cohortlens.plans.ingestion import ingest_raw_exports, raw_file_inventory
@@ -176,3 +177,14 @@ def test_a_failed_or_unmarked_write_is_no_delivery(spark, tmp_path):
     assert [row.v for row in table.read().collect()] == ["kept"]
     assert table.commit(2, pairs(spark, [(2, "whole")]))
     assert sorted(row.v for row in table.read().collect()) == ["kept", "whole"]
+
+
+def test_a_task_that_fails_while_writing_stores_its_rows_once(spark, tmp_path):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    table = AppendTable(spark, str(tmp_path))
+    table.commit(1, spark.range(100, numPartitions=2).mapInArrow(lost_at_first, "id long"))
+    assert sorted(row.id for row in table.read().collect()) == list(range(100))

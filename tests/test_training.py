@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT
@@ -109,6 +110,21 @@ def test_sharing_passes_or_losing_the_cache_changes_no_training(shards, uninterr
     assert finished[EAGER].history == uninterrupted.history
 
 
+def test_tasks_that_fail_after_their_work_and_run_again_change_no_training(
+    shards, uninterrupted, tmp_path, monkeypatch
+):
+    run_shard = trainer._run_shard
+
+    def lost_at_first(*args):
+        sums = run_shard(*args)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return sums
+
+    monkeypatch.setattr(trainer, "_run_shard", lost_at_first)
+    assert train(shards, EAGER, str(tmp_path), pause_after=2).history == uninterrupted.history[:1]
+
+
 def test_many_shards_are_summed_in_a_tree(shards, uninterrupted, monkeypatch):
     flat = validate(shards, uninterrupted.best_network)
     monkeypatch.setattr(sharding, "FAN_IN", 2)
