@@ -24,6 +24,21 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    if not system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"Could not write {path}")
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Stop with a message that names an absent input."""
     if not exists(spark, path):
