@@ -1,10 +1,11 @@
 """Scoring toxicity on texts whose disguised words have been restored.
 
 A few words make a text toxic, however long the rest is. The classifier is therefore a noisy-or:
-each *cue* in the restored text, a word or the stem of one, makes it toxic with a probability of
-its own. Cues and probabilities are learnt from labelled documents, in whatever language.
+each distinct word of the restored text that is or begins with a *cue* makes the text toxic with
+that cue's probability. Cues and probabilities are learnt from labelled documents, in any language.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from cohortlens.llm.documents import identified_texts, unique_documents
 from cohortlens.llm.steps import settle
 
 _STEM_LENGTHS = (4, 5, 6, 7)
+# A cue is taken to be this many times rarer in clean text than an ordinary word is.
+_RARITY_IN_CLEAN = 50
 _ROUNDS = 200
 
 
@@ -28,15 +31,16 @@ _ROUNDS = 200
 class ToxicityTraining:
     """The classifier is fitted on at most ``max_examples`` labelled documents, chosen by hash.
 
-    A cue must occur in ``min_toxic_documents`` toxic examples and in fewer clean than toxic ones,
-    and the ``max_cues`` most telling are fitted. ``discount`` is taken off the number of examples
-    that a cue explains, which removes the cues that only ride along with others.
+    A word or stem is a candidate if its occurrences speak for a cue rather than an ordinary word
+    by a log-likelihood ratio of ``min_evidence``, and the best ``max_cues`` candidates are fitted.
+    ``discount`` is taken off the number of examples that a cue explains, which removes the
+    candidates that only ride along with others.
     """
 
     max_examples: int = 100_000
     max_cues: int = 5_000
-    min_toxic_documents: int = 2
-    discount: float = 0.05
+    min_evidence: float = 9.0
+    discount: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,8 @@ class ToxicityModel:
                 logs = np.bincount(rows, harmless[found], len(texts))
                 yield pa.array(1 - (1 - self.leak) * np.exp(logs))
 
-        return score_texts(F.coalesce(text, F.lit("")))
+        # The mark keeps Spark from scoring a text again for every use of its score.
+        return score_texts.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def fit_toxicity_model(
@@ -93,51 +98,61 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """Each text's row number paired with each of its distinct words, and the cues of those words."""
+    """Pairs of a text's row and the number of a distinct word in it, and the words' forms.
+
+    The first form is the whole word. The others are its stems, null where it is too short.
+    """
     # Bytes beyond ASCII are parts of letters once the other signs among them are gone.
     letters = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
     texts = pc.replace_substring_regex(texts, r"[^\pL\pM\x00-\x7F]", " ").cast(pa.binary())
     spaced = pa.array([text.translate(letters) for text in as_objects(texts)], pa.binary())
     offsets, words = split_words(spaced.view(pa.string()))
     rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    whole = pc.binary_join_element_wise(words.dictionary, "", " ")
-    stems = [pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS]
-    return *_distinct_pairs(rows, words.indices.to_numpy()), [whole, *stems]
+    pairs = sorted_set(rows << 32 | words.indices.to_numpy())
 
+    def stems(length: int) -> pa.Array:
+        long_enough = pc.greater_equal(pc.utf8_length(words.dictionary), length)
+        return pc.if_else(long_enough, pc.utf8_slice_codeunits(words.dictionary, 0, length), None)
 
-def _distinct_pairs(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = sorted_set((rows << 32 | items)[items >= 0])
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    whole = pc.binary_join_element_wise(words.dictionary, "", " ")
+    return pairs >> 32, pairs & 0xFFFFFFFF, [whole, *map(stems, _STEM_LENGTHS)]
 
 
 def _find_cues(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending, distinct pairs of a text's row number and the number of a cue in it."""
+    """Ascending pairs of a text's row and a cue's number, one for each word that has the cue."""
     rows, words, forms = _word_forms(texts)
     numbers = np.array([pc.index_in(form, cues).fill_null(-1).to_numpy() for form in forms])
     has_cue = (numbers >= 0).any(axis=0)[words]
-    return _distinct_pairs(rows[has_cue], numbers[:, words[has_cue]])
+    found = numbers[:, words[has_cue]]
+    pairs = np.sort((rows[has_cue] << 32 | found)[found >= 0])
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches):
+        rows, words, forms = _word_forms(block["text"])
+        is_toxic = block["toxic"].to_numpy()[rows] == 1
+        counts = {
+            name: np.tile(np.bincount(words[chosen], minlength=len(forms[0])), len(forms))
+            for name, chosen in (("toxic", is_toxic), ("clean", ~is_toxic))
+        }
+        table = pa.table({"cue": pa.concat_arrays(forms), **counts}).drop_null()
+        sums = table.group_by("cue", use_threads=False).aggregate([(n, "sum") for n in counts])
+        yield from sums.to_batches()
 
 
 def _candidate_cues(examples: DataFrame, training: ToxicityTraining) -> list[str]:
-    def count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            rows, words, forms = _word_forms(block["text"])
-            forms = pa.concat_arrays(forms).dictionary_encode()
-            numbers = forms.indices.to_numpy().reshape(1 + len(_STEM_LENGTHS), -1)
-            rows, found = _distinct_pairs(rows, numbers[:, words])
-            is_toxic = block["toxic"].to_numpy()[rows] == 1
-            toxic, clean = (
-                np.bincount(found[chosen], minlength=len(forms.dictionary))
-                for chosen in (is_toxic, ~is_toxic)
-            )
-            yield pa.record_batch({"cue": forms.dictionary, "toxic": toxic, "clean": clean})
-
-    partial = examples.mapInArrow(count_forms, "cue string, toxic long, clean long")
-    counts = partial.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    telling = counts.where((toxic >= training.min_toxic_documents) & (toxic > clean))
-    best = telling.orderBy(clean - toxic, "cue").limit(training.max_cues)
-    return [row.cue for row in best.select("cue").collect()]
+    sizes = dict(examples.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
+    clean_share = (sizes.get(0, 0) + 1) / (sum(sizes.values()) + 2)
+    per_toxic = math.log((1 - clean_share / _RARITY_IN_CLEAN) / (1 - clean_share))
+    evidence = F.sum("toxic_sum") * per_toxic - F.sum("clean_sum") * math.log(_RARITY_IN_CLEAN)
+    counts = examples.mapInArrow(_count_forms, "cue string, toxic_sum long, clean_sum long")
+    candidates = (
+        counts.groupBy("cue")
+        .agg(evidence.alias("evidence"))
+        .where(F.col("evidence") >= training.min_evidence)
+    )
+    return [row.cue for row in candidates.orderBy(F.desc("evidence"), "cue").take(training.max_cues)]
 
 
 def _cue_patterns(examples: DataFrame, cues: list[str]) -> pa.Table:
