@@ -24,6 +24,13 @@ def lists_of(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def id_bytes(ids: pa.ListArray) -> pa.BinaryArray:
+    """Each list of token ids as little-endian 32-bit integers."""
+    offsets = pa.array(4 * offsets_of(pc.list_value_length(ids).to_numpy()), pa.int32())
+    content = pa.py_buffer(ids.flatten().to_numpy().astype("<i4", copy=False))
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, offsets.buffers()[1], content])
+
+
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of rows that are equal in all columns."""
     opens = np.zeros(len(columns[0]), bool)

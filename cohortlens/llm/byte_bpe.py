@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding by a file of token ranks.
 
 A task cuts its share of the corpus into pieces by the vocabulary's pattern and replays the merges
-once over the distinct pieces of each large block. Nothing is shuffled. Both functions are column
+once over the distinct pieces of each large block. Nothing is shuffled. The functions are column
 expressions, so every row gets its own result whatever its id and other columns are.
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.llm.arrays import as_objects, cuts, lists_of, offsets_of
+from cohortlens.llm.arrays import as_objects, cuts, id_bytes, lists_of, offsets_of
 from cohortlens.llm.merge_replay import MergeTable, replay_merges
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, spaces.
@@ -44,43 +44,67 @@ class RankedVocabulary:
 
 def encode(text: Column, vocabulary: RankedVocabulary) -> Column:
     """The token ids of a whole text, without special tokens. Null and empty texts have none."""
-    table, tokens = MergeTable(vocabulary.tokens), pa.array(vocabulary.tokens, pa.binary())
-    pattern = regex.compile(vocabulary.pattern)
+    return _per_block(_Codec(vocabulary).encode, text, "array<int>")
 
-    def encode_block(texts: pa.Array) -> pa.ListArray:
-        split = [pa.array(pattern.findall(text), pa.string()) for text in as_objects(texts)]
-        pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
-        # A piece that is a token is that token, whether or not merges would lead to it.
-        whole = pc.index_in(pieces.dictionary, tokens)
-        merged = replay_merges(pieces.dictionary, table)
-        ids = pc.if_else(whole.is_valid(), lists_of(np.arange(len(whole) + 1), whole), merged)
-        per_piece = ids.take(pieces.indices)
-        starts = per_piece.offsets.to_numpy()[offsets_of(list(map(len, split)))]
-        return lists_of(starts, per_piece.values)
 
-    @F.arrow_udf("array<int>")
+def decode(ids: Column, vocabulary: RankedVocabulary) -> Column:
+    """The bytes that token ids stand for; null if the array or an id is null or an id is unknown."""
+    codec = _Codec(vocabulary)
+
+    @F.arrow_udf("binary")
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        return codec.decode(lists)
+
+    return decode_ids(ids)
+
+
+def round_trip(text: Column, vocabulary: RankedVocabulary) -> Column:
+    """A text's ``ids`` as little-endian 32-bit integers, and the bytes ``decoded`` from them.
+
+    This equals ``encode`` followed by ``decode``, without sending the ids to the JVM and back.
+    """
+    codec = _Codec(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([id_bytes(ids), codec.decode(ids)], ["ids", "decoded"])
+
+    return _per_block(there_and_back, text, "struct<ids: binary, decoded: binary>")
+
+
+def _per_block(function: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
+    @F.arrow_udf(result_type)
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from (encode_block(texts[part]) for part in cuts(texts, _REPLAY_BYTES))
+        return (function(texts[part]) for texts in batches for part in cuts(texts, _REPLAY_BYTES))
 
-    # The mark keeps Spark from encoding a text again for every expression that uses its ids.
+    # The mark keeps Spark from encoding a text again for every expression that uses the result.
     return encode_texts.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
-def decode(ids: Column, vocabulary: RankedVocabulary) -> Column:
-    """The bytes that token ids stand for; null if the array or an id is null or an id is unknown."""
-    tokens = pa.array(vocabulary.tokens, pa.binary())
+class _Codec:
+    def __init__(self, vocabulary: RankedVocabulary):
+        self._pattern, self._merges = regex.compile(vocabulary.pattern), MergeTable(vocabulary.tokens)
+        self._tokens = pa.array(vocabulary.tokens, pa.binary())
 
-    def decode_block(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-        offsets = pa.array(offsets_of(pc.list_value_length(lists).fill_null(0)), pa.int32())
-        pieces = tokens.take(pc.if_else(known, flat, None))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        split = [pa.array(self._pattern.findall(text), pa.string()) for text in as_objects(texts)]
+        offsets = offsets_of(list(map(len, split)))
+        pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
+        del split
+        # A piece that is a token is that token, whether or not merges would lead to it.
+        whole = pc.index_in(pieces.dictionary, self._tokens)
+        merged = replay_merges(pieces.dictionary, self._merges)
+        ids = pc.if_else(whole.is_valid(), lists_of(np.arange(len(whole) + 1), whole), merged)
+        per_piece = ids.take(pieces.indices)
+        return lists_of(per_piece.offsets.to_numpy()[offsets], per_piece.values)
 
-    @F.arrow_udf("binary")
-    def decode_ids(lists: pa.Array) -> pa.Array:
+    def decode(self, lists: pa.ListArray) -> pa.Array:
         starts = range(0, len(lists), _ROWS_PER_DECODING)
-        return pa.concat_arrays([decode_block(lists.slice(i, _ROWS_PER_DECODING)) for i in starts])
+        return pa.concat_arrays([self._decode(lists.slice(at, _ROWS_PER_DECODING)) for at in starts])
 
-    return decode_ids(ids)
+    def _decode(self, lists: pa.ListArray) -> pa.Array:
+        flat = lists.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
+        offsets = pa.array(offsets_of(pc.list_value_length(lists).fill_null(0)), pa.int32())
+        pieces = self._tokens.take(pc.if_else(known, flat, None))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")

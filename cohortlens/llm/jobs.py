@@ -5,7 +5,7 @@ and ``pages.parquet`` (page_id, url, html). Each job reports on every row of its
 real output is large, the report has a digest of it, by which two runs or tools can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import byte_bpe
@@ -39,6 +39,10 @@ def word_tokenizer(tokenizer_dir: str | None = None) -> TextTokenizer:
     return TextTokenizer.from_file(vocabulary_file(WORD_VOCABULARY, tokenizer_dir), by_word=True)
 
 
+def _id_count(packed_ids: str) -> Column:
+    return (F.octet_length(packed_ids) / 4).cast("long").alias("n_tokens")
+
+
 def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Score every document. A third of the labels is ``held_out`` from training, to measure it by."""
     docs = read_corpus_table(spark, data_dir)
@@ -122,12 +126,12 @@ def round_trip_byte_bpe(
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
     vocabulary = byte_bpe.RankedVocabulary.from_file(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
-    docs, ids = read_corpus_table(spark, data_dir), F.col("ids")
-    return docs.select("doc_id", byte_bpe.encode(whole_text(), vocabulary).alias("ids")).select(
+    coded = byte_bpe.round_trip(whole_text(), vocabulary).alias("coded")
+    return read_corpus_table(spark, data_dir).select("doc_id", coded).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(id_bytes(ids), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        _id_count("coded.ids"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
