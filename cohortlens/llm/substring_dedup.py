@@ -15,7 +15,7 @@ which keeps a passage that is everywhere from filling one bucket.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ from cohortlens.llm.documents import (
     WORD,
     edit_texts,
     identified_texts,
-    let,
     outside,
     unique_documents,
     whole_text,
@@ -44,10 +43,9 @@ _BYTES_PER_BUCKET = 6 << 20
 
 # ``known`` marks a record that its own block has already shown to be a hit, or a repeat.
 # A probe's hash is short because a false hit only costs an extension.
-_PLACE = [("doc_id", "<i8"), ("position", "<i4"), ("known", "?")]
-_PROBE = np.dtype([*_PLACE, ("hash", "<u4"), ("is_block", "?")])
-_EXTENSION = np.dtype([*_PLACE, ("high", "<u8"), ("low", "<u8")])
-_POSITIONS_SCHEMA = "doc_id long, positions array<int>"
+_PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4")])
+_PROBE = np.dtype([*_PLACE.descr, ("known", "?"), ("hash", "<u4"), ("is_block", "?")])
+_EXTENSION = np.dtype([*_PLACE.descr, ("known", "?"), ("high", "<u8"), ("low", "<u8")])
 
 
 def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -93,16 +91,28 @@ def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_extensions(block, block_words, min_words, buckets) for block in blocks(batches))
 
-    hits = settle(_positions(texts.mapInArrow(probe, PACKED_SCHEMA), _anchor_hits))
-    repeats = _positions(texts.join(hits, "doc_id").mapInArrow(extend, PACKED_SCHEMA), _repeats)
-    spans = let(F.sort_array("positions"), lambda starts: _maximal_spans(starts, min_words))
+    hits = settle(_positions(texts.mapInArrow(probe, PACKED_SCHEMA), _PROBE, _mark_hits, buckets))
+    extensions = texts.join(hits, "doc_id").mapInArrow(extend, PACKED_SCHEMA)
+    repeats = _positions(extensions, _EXTENSION, _mark_later_copies, buckets)
+    spans = _maximal_spans(F.col("positions"), min_words)
     return settle(repeats.select("doc_id", spans.alias("spans")))
 
 
-def _positions(packed: DataFrame, pick) -> DataFrame:
-    """Per document, the ``positions`` that ``pick`` finds in the buckets of records."""
-    picked = packed.groupBy("bucket").applyInArrow(pick, _POSITIONS_SCHEMA)
-    return picked.groupBy("doc_id").agg(F.flatten(F.collect_list("positions")).alias("positions"))
+def _positions(
+    packed: DataFrame, layout: np.dtype, mark: Callable[[np.ndarray], None], buckets: int
+) -> DataFrame:
+    """Per document, the ascending ``positions`` that are known once ``mark`` has seen each bucket."""
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        records = unpack(bucket, layout)
+        mark(records)
+        places = np.zeros(np.count_nonzero(records["known"]), _PLACE)
+        for name in _PLACE.names:
+            places[name] = records[name][records["known"]]
+        return pa.table(pack(places, _document_keys(places) % buckets))
+
+    answers = packed.groupBy("bucket").applyInArrow(answer, PACKED_SCHEMA)
+    return answers.groupBy("bucket").applyInArrow(_by_document, "doc_id long, positions array<int>")
 
 
 def _probes(block: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
@@ -124,14 +134,12 @@ def _probes(block: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     return _route(probes, asks, hashes, buckets)
 
 
-def _anchor_hits(bucket: pa.Table) -> pa.Table:
-    """The probes that equal another, where at least one of the equals is a block."""
-    probes = unpack(bucket, _PROBE)
+def _mark_hits(probes: np.ndarray) -> None:
+    """Set ``known`` where a probe equals another, and at least one of the equals is a block."""
     order = np.argsort(probes["hash"])
     firsts, counts = runs(probes["hash"][order])
     anchored = (counts > 1) & np.logical_or.reduceat(probes["is_block"][order], firsts)
     probes["known"][order[np.repeat(anchored, counts)]] = True
-    return _known_positions(probes)
 
 
 def _extensions(block: pa.RecordBatch, hit_width: int, width: int, buckets: int) -> pa.RecordBatch:
@@ -149,12 +157,6 @@ def _extensions(block: pa.RecordBatch, hit_width: int, width: int, buckets: int)
     return _route(windows, ~windows["known"], windows["low"], buckets)
 
 
-def _repeats(bucket: pa.Table) -> pa.Table:
-    windows = unpack(bucket, _EXTENSION)
-    _mark_later_copies(windows)
-    return _known_positions(windows)
-
-
 def _mark_later_copies(windows: np.ndarray) -> None:
     """Set ``known`` where a document with a smaller id has the same window."""
     order = np.lexsort((windows["low"], windows["high"]))
@@ -180,16 +182,20 @@ def _route(
     records: np.ndarray, asks: np.ndarray, hashes: np.ndarray, buckets: int
 ) -> pa.RecordBatch:
     """Records that ask meet their equals. The others only pass through, spread by document."""
-    keys = np.where(asks, hashes, mix(records["doc_id"].astype(np.uint64)))
-    return pack(records, keys % buckets)
+    return pack(records, np.where(asks, hashes, _document_keys(records)) % buckets)
+
+
+def _document_keys(records: np.ndarray) -> np.ndarray:
+    return mix(records["doc_id"].astype(np.uint64))
 
 
-def _known_positions(records: np.ndarray) -> pa.Table:
-    ids, positions = records["doc_id"][records["known"]], records["position"][records["known"]]
-    order = np.argsort(ids)
-    firsts, _ = runs(ids[order])
-    lists = lists_of(np.append(firsts, len(ids)), positions[order])
-    return pa.table({"doc_id": ids[order][firsts], "positions": lists})
+def _by_document(bucket: pa.Table) -> pa.Table:
+    places = unpack(bucket, _PLACE)
+    ids = pa.array(places["doc_id"]).dictionary_encode()
+    ordered = np.sort(ids.indices.to_numpy().astype(np.int64) << 32 | places["position"])
+    firsts, _ = runs(ordered >> 32)
+    lists = lists_of(np.append(firsts, len(ordered)), ordered.astype(np.int32))
+    return pa.table({"doc_id": ids.dictionary, "positions": lists})
 
 
 def _maximal_spans(starts: Column, width: int) -> Column:
