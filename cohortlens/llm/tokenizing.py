@@ -17,14 +17,16 @@ ENCODING_BLOCK_BYTES = 8 << 20
 
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
+_PUNCTUATED_LETTER = "([A-Za-zß-öø-ÿ])([.,;:!?])"
 
 
 @dataclass(frozen=True)
 class TextTokenizer:
     """A tokenizer's JSON ``definition``. No special token is added, and nothing is cut or padded.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. A task then
-    encodes each distinct word once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that drops white space and looks neither across it nor from a
+    letter to the punctuation after it. A task then encodes each distinct word once, which gives the
+    same ids several times faster.
     """
 
     definition: str
@@ -77,7 +79,8 @@ class _WordEncoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        offsets, words = split_words(texts.cast(pa.string()))
+        spaced = pc.replace_substring_regex(texts.cast(pa.string()), _PUNCTUATED_LETTER, r"\1 \2")
+        offsets, words = split_words(spaced)
         known = len(self._words)
         merged = pa.concat_arrays([self._words, words.dictionary]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, *self._encode(as_objects(merged.dictionary[known:]))])

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import re
 import zlib
 from dataclasses import replace
@@ -36,6 +37,8 @@ def contents(folder: Path) -> dict[str, bytes]:
 def test_encoding_by_word_equals_encoding_whole_texts():
     by_word, whole = word_tokenizer().encoder(), replace(word_tokenizer(), by_word=False).encoder()
     texts = [doc["text"] or "" for doc in odd_documents()]
+    scraps = [*"aZßé.,;!?'st1 \n<|>ΣJ", "\u0301", "\u030c", "\u0338", "\u00a0", "<|endoftext|>"]
+    texts += ["".join(random.Random(seed).choices(scraps, k=40)) for seed in range(2000)]
     for some in (texts[:12], texts[5:], [""], texts[::-1]):
         assert by_word(pa.array(some)) == whole(pa.array(some))
 
