@@ -1,65 +1,99 @@
-"""CSV with a header, quoted as in RFC 4180, in one file or a folder of files."""
+"""CSV with a header, quoted as in RFC 4180, in one file or a folder of files.
 
+LF and CRLF both end a record, also when one file mixes them. Files are split among tasks at line
+ends, and a record that a quoted line break would tear stops the job. A table that has such cells
+must be declared: name its file or folder in the comma-separated setting ``MULTILINE_SETTING``. Each
+of its files is then read by one task. A table written here declares itself, by a marker file.
+"""
+
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortlens.functions.literals import strings
 from cohortlens.session import scoped_settings
 from cohortlens.sources import files
 
-# In a table up to this size each file is read by one task; a larger table is worth splitting.
-SPLIT_ABOVE_BYTES = 16 * 1024 * 1024
+MULTILINE_SETTING = "spark.cohortlens.multilineCsv"
 
+_MULTILINE_MARKER = "_MULTILINE"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Spark reads a quoted empty string as null unless another text is declared to mean null.
-_UNUSED_NULL_TEXT = "\0"
+# A text that no file has. Spark reads a quoted empty string as null unless another text means null.
+_UNUSED_TEXT = f"unused_{uuid.uuid4().hex}"
 
 
 def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
     """Write rows over any earlier table. Header names may differ in case or spacing alone."""
+    text_columns = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
+    texts = F.concat_ws("", *text_columns)
+    written = Observation()
+    spans_lines = texts.contains("\n") | texts.contains("\r")
+    rows = rows.observe(written, F.count_if(spans_lines).alias("broken"))
     with scoped_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"} if header else {}):
         named = rows.toDF(*header) if header else rows
-        named.write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
+        named.write.mode("overwrite").options(**_DIALECT).csv(path, header=True, lineSep="\n")
+    if written.get["broken"] or set("\r\n") & set("".join(named.columns)):
+        files.write_bytes(rows.sparkSession, f"{path}/{_MULTILINE_MARKER}", b"")
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text under its header name. All files must have the same header."""
-    names = _reader(spark).csv(path, header=True).columns
-    return _text_reader(spark, path, names).csv(path, header=True, enforceSchema=False)
+    table = _Table(spark, path)
+    return table.records(table.reader().csv(path, header=True).columns, check_headers=True)
 
 
 def read_cells(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """A table whose names need not suit Spark: its header, and each row as an array ``cells``."""
-    untyped = _reader(spark).csv(path)
+    table = _Table(spark, path)
+    untyped = table.reader().csv(path)
     header = untyped.first()
     if header is None:
         raise ValueError(f"{path} has no header")
-    lines = _text_reader(spark, path, untyped.columns).csv(path).selectExpr("array(*) AS cells")
-    cells = F.col("cells")
-    # The first cell settles this for nearly every line, without the array being built.
-    is_header = cells[0].eqNullSafe(header[0]) & cells.eqNullSafe(strings(header))
-    return [name or "" for name in header], lines.where(~is_header)
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, nullValue=_UNUSED_NULL_TEXT, multiLine=True)
-
-
-def _text_reader(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrameReader:
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return _reader(spark).schema(schema).option("multiLine", not _should_split(spark, path))
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the table is large and can be cut at any line end without tearing a row.
-
-    A cell that holds a line break leaves a line with an odd number of quotes. Looking for one
-    is a parallel scan, and much cheaper than parsing a large file in a single task.
-    """
-    if files.total_bytes(spark, path) <= SPLIT_ABOVE_BYTES:
-        return False
-    quoted = spark.read.text(path).where(F.col("value").contains('"'))
-    return quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() == 0
+    records = table.records(untyped.columns, check_headers=False)
+    return table.names([name or "" for name in header]), records.selectExpr("array(*) AS cells")
+
+
+class _Table:
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        name = path.rstrip("/").rpartition("/")[2]
+        declared = name in spark.conf.get(MULTILINE_SETTING, "").split(",")
+        marked = files.exists(spark, f"{path}/{_MULTILINE_MARKER}")
+        self._multiline = declared or marked
+        # Multi-line records are cut at LF, which leaves the CR of another program's CRLF behind.
+        self._has_returns = declared and not marked
+
+    def reader(self) -> DataFrameReader:
+        reader = self._spark.read.options(**_DIALECT, nullValue=_UNUSED_TEXT)
+        return reader.options(multiLine=True, lineSep="\n") if self._multiline else reader
+
+    def names(self, header: list[str]) -> list[str]:
+        return [name.removesuffix("\r") for name in header] if self._has_returns else header
+
+    def records(self, header: list[str], check_headers: bool) -> DataFrame:
+        """All records after the first of each file, with the columns of a header as read."""
+        schema = StructType([StructField(name, StringType()) for name in header])
+        reader = self.reader().options(header=True, enforceSchema=not check_headers)
+        if not self._multiline:
+            return self._whole_lines(reader, schema)
+        rows = reader.schema(schema).csv(self._path).toDF(*self.names(header))
+        return _without_returns(rows) if self._has_returns else rows
+
+    def _whole_lines(self, reader: DataFrameReader, schema: StructType) -> DataFrame:
+        """A line with too few or too many cells and an unpaired quote is part of a torn record."""
+        reader = reader.options(columnNameOfCorruptRecord=_UNUSED_TEXT, columnPruning=False)
+        lines = reader.schema(schema.add(_UNUSED_TEXT, StringType())).csv(self._path)
+        is_torn = F.regexp_count(_UNUSED_TEXT, F.lit('"')) % 2 == 1
+        advice = f"A cell in {self._path} spans lines; name the table in {MULTILINE_SETTING}. Near:"
+        # Naming a cell also satisfies Spark, which refuses to read the irregular lines alone.
+        refusal = F.raise_error(F.concat_ws(" ", F.lit(advice), lines[0]))
+        return lines.where(F.when(is_torn, refusal).otherwise(True)).drop(_UNUSED_TEXT)
+
+
+def _without_returns(rows: DataFrame) -> DataFrame:
+    *others, last = (rows[at] for at in range(len(rows.columns)))
+    is_blank_line = rows[0].eqNullSafe("\r") & (F.concat_ws("", *others, last) == "\r")
+    trimmed = F.when(last != "\r", F.regexp_replace(last, r"\r\z", ""))
+    return rows.where(~is_blank_line).select(*others, trimmed).toDF(*rows.columns)
