@@ -7,15 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens import limits
 from cohortlens.functions.literals import literal
 from cohortlens.functions.times import plus_seconds
-from cohortlens.operators.frames import collect_at_most
 from cohortlens.operators.readings import SERIES, latest_ts, newest_reading, usable
 
 # Rules are evaluated at every multiple of this many seconds.
 TICK_SECONDS = 5
-# Rules are configuration and are sent to every task, so their number is checked.
-MAX_RULES = 10_000
 
 # An alert is a rule applied to one instance.
 ALERT = ["rule_id", "instance"]
@@ -53,7 +51,7 @@ class Rule(NamedTuple):
 def active_rules(rules: DataFrame) -> list[Rule]:
     """The unpaused rules of a rules table."""
     unpaused = rules.where(~F.col("is_paused")).select(*Rule._fields)
-    return [Rule(*row) for row in collect_at_most(unpaused, MAX_RULES, "unpaused alert rules")]
+    return [Rule(*row) for row in limits.RULES.collect(unpaused)]
 
 
 def with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -12,17 +12,16 @@ from typing import ClassVar, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import limits
 from cohortlens.domain import CATEGORIES, MEASURES
 from cohortlens.functions.literals import doubles, strings
 from cohortlens.functions.numbers import or_zero
 from cohortlens.functions.vectors import as_features, feature_names
-from cohortlens.operators.frames import collect_at_most, melt
+from cohortlens.operators.frames import melt
 from cohortlens.operators.quantiles import estimated_quantiles, exact_quantiles
 from cohortlens.session import side_by_side
 from cohortlens.sources import files
 
-# Every level becomes a column of the feature table. More than this means free text in a category.
-MAX_LEVELS = 20_000
 # How far from the middle an estimated median may lie, as a share of the values.
 MEDIAN_ESTIMATE_ERROR = 0.001
 
@@ -106,7 +105,7 @@ class Vocabulary(_Saved):
         """Every level that occurs in the rows."""
         occurring = count_levels(rows, categories).dropna().select("category", "level")
         levels = {category: [] for category in categories}
-        for category, level in sorted(collect_at_most(occurring, MAX_LEVELS, "category levels")):
+        for category, level in sorted(limits.LEVELS.collect(occurring)):
             levels[category].append(level)
         return cls(levels)
 

@@ -23,6 +23,16 @@ MISSING_OUTCOME = "?"
 _OUTCOMES_IN_MESSAGE = 100
 
 
+class UnknownOutcomesError(ValueError):
+    """Some final results map to no label. ``outcomes`` has all ``total`` of them, sorted."""
+
+    def __init__(self, outcomes: DataFrame, total: int):
+        names = [row.final_result for row in outcomes.take(_OUTCOMES_IN_MESSAGE)]
+        rest = "; this error's `outcomes` lists the rest" if total > len(names) else ""
+        super().__init__(f"{total:,} outcomes map to no label: {names}{rest}")
+        self.outcomes, self.total = outcomes, total
+
+
 class CourseData(NamedTuple):
     """The six exports that features are made from, with numbers read and gaps as null."""
 
@@ -83,11 +93,9 @@ def count_unknown_outcomes(student_info: DataFrame) -> DataFrame:
 
 def require_known_outcomes(student_info: DataFrame) -> None:
     """Stop with the sorted unknown outcomes, if there are any."""
-    outcomes = count_unknown_outcomes(student_info).select("final_result").orderBy("final_result")
-    names = [row.final_result for row in outcomes.take(_OUTCOMES_IN_MESSAGE + 1)]
-    if names:
-        more = " and more" if len(names) > _OUTCOMES_IN_MESSAGE else ""
-        raise ValueError(f"These outcomes map to no label: {names[:_OUTCOMES_IN_MESSAGE]}{more}")
+    outcomes = count_unknown_outcomes(student_info).orderBy("final_result")
+    if total := outcomes.count():
+        raise UnknownOutcomesError(outcomes, total)
 
 
 def enrolment_background(

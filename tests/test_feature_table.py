@@ -4,11 +4,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens import limits
 from cohortlens.domain import MEASURES
 from cohortlens.functions.vectors import as_features
-from cohortlens.operators import encoding
 from cohortlens.operators.encoding import Encoder, Medians, Scaler, Vocabulary
-from cohortlens.operators.enrolments import labelled
+from cohortlens.operators.enrolments import UnknownOutcomesError, labelled
 from cohortlens.plans.exploration import unknown_outcomes
 from cohortlens.plans.feature_table import (
     build_feature_table,
@@ -17,6 +17,7 @@ from cohortlens.plans.feature_table import (
     transform_new_presentation,
 )
 from cohortlens.plans.measures import activity_features, enrolment_features
+from cohortlens.session import scoped_settings
 from tests.support import assert_same_rows, frame, rows_of, write_tables
 
 ART, BIO = ("ART", "2023A"), ("BIO", "2024A")
@@ -127,6 +128,14 @@ def test_strict_mode_stops_before_any_write(spark, awkward_dir, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_the_strict_error_hands_over_every_outcome(spark, tmp_path):
+    outcomes = [f"outcome {number:03d}" for number in range(150)]
+    students = [student(ART, number, outcome) for number, outcome in enumerate(outcomes[::-1])]
+    with pytest.raises(UnknownOutcomesError, match="150 outcomes") as error:
+        unknown_outcomes(spark, write_tables(tmp_path, student_info=students), strict=True)
+    assert [row.final_result for row in error.value.outcomes.collect()] == outcomes
+
+
 def test_strict_check_passes_known_outcomes(spark, tmp_path):
     data_dir = write_tables(tmp_path, student_info=SMALL_SCHOOL["student_info"][:4])
     assert unknown_outcomes(spark, data_dir, strict=True).count() == 0
@@ -180,10 +189,14 @@ def test_levels_sort_by_code_point_and_unseen_ones_give_zeros(spark):
     assert list(map(tuple, encoded)) == [([0, 0, 1, 0, 0, 0], 0), ([0] * 6, 1)]
 
 
-def test_free_text_in_a_category_stops_the_fit(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 3)
-    with pytest.raises(ValueError, match="at most 3 category levels"):
-        Vocabulary.fit(spark.range(4).selectExpr("string(id) AS c"), ["c"])
+def test_free_text_in_a_category_stops_the_fit_unless_the_limit_is_raised(spark):
+    rows = spark.range(4).selectExpr("string(id) AS c")
+    refusal = "at most 3 category levels; raise spark.cohortlens.maxLevels"
+    too_low = {limits.LEVELS.setting: "3"}
+    with scoped_settings(spark, too_low), pytest.raises(ValueError, match=refusal):
+        Vocabulary.fit(rows, ["c"])
+    with scoped_settings(spark, {limits.LEVELS.setting: "4"}):
+        assert len(Vocabulary.fit(rows, ["c"]).feature_names) == 4
 
 
 def test_scaler_uses_the_population_deviation_and_one_for_constants(spark):
