@@ -36,6 +36,7 @@ from cohortlens.operators.alert_rules import (
     with_rule,
 )
 from cohortlens.operators.readings import SERIES, latest_ts, newest_reading
+from cohortlens.sources.workspace import materialize
 
 NORMAL = "Normal"
 PENDING = "Pending"
@@ -70,8 +71,9 @@ class Timeline(NamedTuple):
     @classmethod
     def of(cls, samples: DataFrame, rules: Sequence[Rule]) -> Self:
         """The whole history of a samples table."""
-        instances = samples.groupBy("instance").agg(F.min("ts").alias("first_ts"))
-        return cls(rules, tick_readings(samples, rules), instances, latest_ts(samples))
+        spans = F.min("ts").alias("first_ts"), F.max("ts").alias("ts")
+        instances = materialize(samples.groupBy("instance").agg(*spans))
+        return cls(rules, tick_readings(samples, rules), instances.drop("ts"), latest_ts(instances))
 
 
 def _sliced_marks(timeline: Timeline, slice_ticks: Column) -> DataFrame:
