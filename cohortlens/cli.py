@@ -10,7 +10,9 @@ from cohortlens.plans import (
     alerting,
     chain,
     deliveries,
+    deployment,
     evaluation,
+    experiments,
     exploration,
     feature_table,
     ingestion,
@@ -68,7 +70,9 @@ JOBS = (
     training.predict_new_presentation,
     tuning.tune_model,
     tuning.tune_classifier,
-    tuning.best_runs,
+    experiments.best_runs,
+    experiments.compare_run_settings,
+    deployment.train_and_deploy,
     chain.raw_files_to_predictions,
     evaluation.check_model_bundles,
     evaluation.score_enrolments,

@@ -1,6 +1,6 @@
 """Model bundles: a network with the scaler, feature order and labels that belong to it.
 
-A bundle is kept either as a row of a bundles table or as a folder with a JSON file per piece.
+A bundle is kept as a row of a bundles table, or as a folder of JSON documents with its pieces.
 """
 
 import hashlib
@@ -13,7 +13,9 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import limits
 from cohortlens.domain import CLASS_LABELS
+from cohortlens.functions.literals import literal_rows
 from cohortlens.model.network import Network
 from cohortlens.operators.encoding import Scaler
 from cohortlens.sources import files
@@ -22,12 +24,15 @@ from cohortlens.sources.tables import read_raw
 
 PIECES = ["layers", "scaler", "feature_columns", "class_labels"]
 
-# A network is sent to every task, so its size and the number sent at once are bounded.
-MAX_PARAMETERS = 2_000_000
+# A network is sent to every task, so the number sent at once is bounded.
 BUNDLES_PER_PASS = 8
 
 
-class IncompleteBundleError(ValueError):
+class UnusableBundleError(ValueError):
+    """Saved pieces do not make a bundle."""
+
+
+class IncompleteBundleError(UnusableBundleError):
     """A bundle cannot be used because pieces are missing."""
 
     def __init__(self, where: str, missing: list[str]):
@@ -71,15 +76,20 @@ class Bundle:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the pieces to a folder, in place of any earlier bundle there."""
-        save_pieces(spark, folder, self.to_pieces())
+        pieces = self.to_pieces()
+        digest = hashlib.sha256(json.dumps(pieces, sort_keys=True).encode()).hexdigest()
+        for name in PIECES:
+            document = {"model_version": self.version, "digest": digest, name: pieces[name]}
+            files.write_json(spark, f"{folder}/{name}.json", document, indent=None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """Load a saved bundle. Fails if pieces are missing or come from different saves."""
-        paths = [f"{folder}/{name}.json" for name in PIECES]
+        """Load a saved or exported bundle. Fails if pieces are missing or of different saves."""
+        exported = files.glob(spark, f"{folder}/part-*.json")
+        paths = exported or [f"{folder}/{name}.json" for name in PIECES]
         documents = [files.read_json(spark, path) for path in paths if files.exists(spark, path)]
-        if len({document["digest"] for document in documents}) > 1:
-            raise ValueError(f"The pieces at {folder} belong to different bundles")
+        if len({document.get("digest") for document in documents}) > 1:
+            raise UnusableBundleError(f"The pieces at {folder} belong to different bundles")
         pieces = {name: value for document in documents for name, value in document.items()}
         return cls.from_pieces(pieces, f"at {folder}")
 
@@ -90,14 +100,6 @@ def _holds_null(value: Any) -> bool:
     return any(map(_holds_null, value)) if isinstance(value, list) else value is None
 
 
-def save_pieces(spark: SparkSession, folder: str, pieces: Mapping[str, Any]) -> None:
-    """Write a row of a bundles table, complete or not, as a folder."""
-    digest = hashlib.sha256(json.dumps(pieces, sort_keys=True).encode()).hexdigest()
-    for name in PIECES:
-        document = {"model_version": pieces["model_version"], "digest": digest, name: pieces[name]}
-        files.write_json(spark, f"{folder}/{name}.json", document, indent=None)
-
-
 def _whole(array: Column | str, element_is_whole=F.isnotnull) -> Column:
     return F.coalesce(F.forall(array, lambda element: element_is_whole(element)), F.lit(False))
 
@@ -132,28 +134,31 @@ def inspect_bundles(bundles: DataFrame) -> DataFrame:
 
 def _fetchable(inspected: DataFrame) -> DataFrame:
     """Make a bundle that is too large to send to tasks fail before it is fetched."""
-    too_large = F.raise_error(f"A bundle may have at most {MAX_PARAMETERS:,} parameters")
-    layers = F.when(F.col("parameter_count") > MAX_PARAMETERS, too_large).otherwise(F.col("layers"))
-    return inspected.withColumn("layers", layers)
+    spark = inspected.sparkSession
+    too_large = F.col("parameter_count") > limits.PARAMETERS.value(spark)
+    refusal = F.raise_error(limits.PARAMETERS.refusal(spark))
+    return inspected.withColumn("layers", F.when(too_large, refusal).otherwise(F.col("layers")))
 
 
 def export_bundles(bundles: DataFrame, folder: str) -> DataFrame:
-    """Save each bundle of a table to a folder of its own; return the table as read from there."""
-    spark, folders = bundles.sparkSession, []
-    for row in _fetchable(inspect_bundles(bundles)).toLocalIterator():
-        folders.append(f"{folder}/version-{row.model_version}")
-        save_pieces(spark, folders[-1], row.asDict(recursive=True))
-    documents = files.read_json_rows(spark, folders, raw_schema("model_bundles"))
-    return documents.groupBy("model_version").agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in PIECES)
-    )
+    """Have tasks save each bundle to ``folder/version=N``; return the table as read from there."""
+    writer = bundles.withColumn("version", F.col("model_version")).write.partitionBy("version")
+    writer.json(folder, mode="overwrite", ignoreNullFields=False)
+    reader = bundles.sparkSession.read.schema(bundles.schema)
+    return reader.json(folder, mode="FAILFAST").select(*bundles.columns)
 
 
-def deployed_bundle(bundles: DataFrame) -> Bundle | None:
-    """The complete bundle with the highest version, if there is one."""
+def newest_complete(bundles: DataFrame) -> dict[str, Any] | None:
+    """The row of the complete bundle with the highest version, if there is one."""
     ready = inspect_bundles(bundles).where("is_ready")
     newest = _fetchable(ready.orderBy(F.desc("model_version")).limit(1)).first()
-    return Bundle.from_pieces(newest.asDict(recursive=True)) if newest else None
+    return newest.asDict(recursive=True) if newest else None
+
+
+def deployed_bundle(bundles: DataFrame) -> Bundle | None:
+    """The complete bundle with the highest version, if there is one."""
+    pieces = newest_complete(bundles)
+    return Bundle.from_pieces(pieces) if pieces else None
 
 
 def ready_bundles(bundles: DataFrame) -> Iterator[list[Bundle]]:
@@ -163,9 +168,22 @@ def ready_bundles(bundles: DataFrame) -> Iterator[list[Bundle]]:
         yield [Bundle.from_pieces(row.asDict(recursive=True)) for row in rows]
 
 
-def find_deployed(spark: SparkSession, location: str) -> Bundle | None:
-    """The bundle to serve from a bundles table (``*.parquet``) or a saved bundle's folder."""
+def read_bundles(spark: SparkSession, location: str) -> DataFrame:
+    """A bundles table (``*.parquet``), or a saved bundle's folder as a table of one row."""
     if location.endswith(".parquet"):
         files.require(spark, location, "bundles table")
-        return deployed_bundle(read_raw(spark, location, "model_bundles"))
+        return read_raw(spark, location, "model_bundles")
+    pieces = Bundle.load(spark, location).to_pieces()
+    return literal_rows(spark, [pieces], raw_schema("model_bundles"))
+
+
+def find_deployed(spark: SparkSession, location: str) -> Bundle | None:
+    """The bundle to serve from a bundles table or a saved bundle's folder."""
+    if location.endswith(".parquet"):
+        return deployed_bundle(read_bundles(spark, location))
     return Bundle.load(spark, location)
+
+
+def bundles_at(data_dir: str, location: str | None) -> str:
+    """Where a job finds its models: at the location it was given, or in its data folder's table."""
+    return location or f"{data_dir}/model_bundles.parquet"

@@ -36,33 +36,57 @@ def align_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*others, as_features(picked, names))
 
 
-def probabilities(rows: DataFrame, bundles: Sequence[Bundle], saturate: bool = False) -> Column:
-    """An array with each bundle's probability of Good for the rows' ``features``.
+class Scorer:
+    """Within a task, turns vectors of named features into each bundle's probability of Good.
 
     Every bundle picks its inputs by name, with 0 for absent ones, and scales them itself. An
     entry is null if the features are, if a picked value is infinite, or if the arithmetic gives
-    no number. With ``saturate``, huge inputs give a probability of 0 or 1 instead.
+    no number. With ``saturate``, a row that overflows is shrunk as a whole and scored again.
     """
-    names = feature_names(rows)
-    limit = _SATURATING_INPUT if saturate else np.inf
-    models = [
-        (_places(names, each.feature_columns), each.scaler.mean, each.scaler.scale, each.network)
-        for each in bundles
-    ]
 
-    def apply_bundles(features: pa.Array) -> pa.Array:
+    def __init__(self, names: Sequence[str], bundles: Sequence["Bundle"], saturate: bool = False):
+        self._width, self._saturate = len(names), saturate
+        self._models = [
+            (_places(names, b.feature_columns), b.scaler.mean, b.scaler.scale, b.network)
+            for b in bundles
+        ]
+
+    def __call__(self, features: pa.Array) -> pa.Array:
         present = features.is_valid().to_numpy(zero_copy_only=False)
-        matrix = np.pad(as_matrix(features, len(names)), ((0, 0), (0, 1)))
-        results = np.full((len(features), len(models)), np.nan)
+        matrix = np.pad(as_matrix(features, self._width), ((0, 0), (0, 1)))
+        results = np.full((len(features), len(self._models)), np.nan)
         with np.errstate(all="ignore"):
-            for number, (places, mean, scale, network) in enumerate(models):
+            for number, (places, mean, scale, network) in enumerate(self._models):
                 picked = matrix[:, places]
-                found = sigmoid(network.logits(((picked - mean) / scale).clip(-limit, limit)))
-                usable = saturate | np.isfinite(picked).all(axis=1)
-                results[present, number] = np.where(usable, found, np.nan)
-        offsets = np.arange(len(features) + 1, dtype=np.int32) * len(models)
+                logits = network.logits((picked - mean) / scale)
+                if self._saturate:
+                    overflowed = ~np.isfinite(logits)
+                    logits[overflowed] = network.logits(_shrunk(picked[overflowed], mean, scale))
+                else:
+                    logits[~np.isfinite(picked).all(axis=1)] = np.nan
+                results[present, number] = sigmoid(logits)
+        offsets = np.arange(len(features) + 1, dtype=np.int32) * len(self._models)
         return pa.ListArray.from_arrays(offsets, pa.array(results.ravel(), from_pandas=True))
 
+
+def _shrunk(values: np.ndarray, mean: Sequence[float], scale: Sequence[float]) -> np.ndarray:
+    """Scaled inputs, each row divided by one factor, which keeps the proportions within it."""
+
+    def largest(rows: np.ndarray) -> np.ndarray:
+        return np.abs(rows).max(axis=1, keepdims=True)
+
+    values = np.nan_to_num(values)
+    direction = (values / largest(values) - mean / largest(values)) / scale
+    return direction / largest(direction) * _SATURATING_INPUT
+
+
+def probabilities(rows: DataFrame, bundles: Sequence[Bundle], saturate: bool = False) -> Column:
+    """An array with what a ``Scorer`` of the bundles gives for the rows' ``features``."""
+    scorer = Scorer(feature_names(rows), bundles, saturate)
+
+    def apply_bundles(features: pa.Array) -> pa.Array:
+        return scorer(features)
+
     # Without this mark, the optimizer runs the function again for every filter on its result.
     return F.arrow_udf(apply_bundles, ArrayType(DoubleType())).asNondeterministic()("features")
 

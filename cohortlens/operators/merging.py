@@ -1,9 +1,13 @@
 """Bringing stored tables up to date with one delivery, without reading earlier ones again.
 
 Each function ends in one all-or-nothing commit, and does nothing for a delivery that the table
-already has. It can therefore be repeated after a stop.
+already has. It can therefore be repeated after a stop. Of a stored table it opens only the courses
+or days that the delivery touches.
 """
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +23,18 @@ from cohortlens.operators.submissions import (
     submission_terms,
     with_assessments,
 )
-from cohortlens.sources.stored import AppendTable, UpsertTable
+from cohortlens.sources.stored import AppendTable, Delivery, UpsertTable
 from cohortlens.sources.workspace import materialize
 
 
 def merge_clicks(table: UpsertTable, batch_no: int, clicks: DataFrame) -> None:
     """Merge a delivery of clicks into a table of click measures by enrolment."""
-    merged = table.deliveries()
-    if batch_no in merged:
+    if table.holds(batch_no):
         return
     rows = click_measures(click_terms(clicks), keep_summary=True)
-    if merged:
-        delivered = rows.select(*ENROLMENT, F.col("click_summary").alias("delivered"))
-        blocks = delivered.join(table.read(), ENROLMENT, "left").select(
+    if table.exists():
+        delivered = materialize(rows.select(*ENROLMENT, F.col("click_summary").alias("delivered")))
+        blocks = delivered.join(table.read(table.parts_of(delivered)), ENROLMENT, "left").select(
             *ENROLMENT,
             (or_zero("batch_count") + 1).alias("batch_count"),
             F.greatest("last_batch_no", F.lit(batch_no)).alias("last_batch_no"),
@@ -46,13 +49,14 @@ def merge_clicks(table: UpsertTable, batch_no: int, clicks: DataFrame) -> None:
 
 def add_active_days(days: AppendTable, log: AppendTable, batch_no: int, clicks: DataFrame) -> None:
     """Add a delivery's new active days to ``days``, and a row about the delivery to ``log``."""
-    if batch_no in log.deliveries():
+    if log.holds(batch_no):
         return
     day = [*ENROLMENT, "date"]
     visits = materialize(clicks.groupBy(*day).count())
     active = visits.dropna(subset=day).select(*day)
-    unseen = active.join(days.read(), day, "left_anti") if days.deliveries() else active
-    days.commit(batch_no, unseen)
+    courses = days.parts_of(active)
+    unseen = active.join(days.read(courses), day, "left_anti") if days.exists() else active
+    days.commit(batch_no, unseen.withColumn("batch_no", F.lit(batch_no)))
 
     skipped = F.array_contains(F.array(*map(F.isnull, day)), True)
     summary = visits.agg(
@@ -61,7 +65,7 @@ def add_active_days(days: AppendTable, log: AppendTable, batch_no: int, clicks:
         or_zero(F.sum(F.when(skipped, F.col("count")))).alias("skipped_rows"),
         F.count_if(~skipped).alias("batch_days"),
     )
-    added = days.read([batch_no]).agg(F.count("*")).scalar()
+    added = days.read(courses).where(F.col("batch_no") == batch_no).agg(F.count("*")).scalar()
     log.commit(batch_no, summary.withColumn("new_days", added))
 
 
@@ -76,46 +80,73 @@ def _terms(data: CourseData) -> tuple[DataFrame, DataFrame]:
     return submission_terms(details), click_terms(data.student_vle)
 
 
-def store_enrolments(table: UpsertTable, batch_no: int, data: CourseData) -> None:
-    """Start a table of enrolments from everything that came up to a delivery."""
-    background = enrolment_background(data.student_info, data.courses, data.student_registration)
-    rows = _with_measures(background, *_terms(data))
-    table.commit(batch_no, rows.withColumn("refreshed_by", F.lit(None).cast("int")))
+def _touched(data: CourseData) -> DataFrame:
+    submissions, clicks = _terms(data)
+    return submissions.select(*ENROLMENT).union(clicks.select(*ENROLMENT)).distinct()
+
+
+def _background(data: CourseData) -> DataFrame:
+    return enrolment_background(data.student_info, data.courses, data.student_registration)
+
+
+def store_enrolments(table: UpsertTable, batch_nos: Sequence[int], data: CourseData) -> None:
+    """Start a table of enrolments from data whose facts are those of some deliveries."""
+    rows = _with_measures(_background(data), *_terms(data))
+    table.commit("start", rows.withColumn("refreshed_by", F.lit(None).cast("int")), batch_nos)
+
+
+def catch_up_enrolments(table: UpsertTable, newest: int, data: CourseData) -> None:
+    """Store, from all their facts, the enrolments that are new or whose background has changed.
+
+    The table must already hold every delivery in ``data``, of which ``newest`` is the last.
+    """
+    background = _background(data)
+    outdated = materialize(background.subtract(table.read().select(*background.columns)))
+    if not outdated.count():
+        return
+    facts = (terms.join(outdated, ENROLMENT, "left_semi") for terms in _terms(data))
+    touched = _touched(data.facts_where(F.col("batch_no") == newest))
+    refreshed = touched.withColumn("refreshed_by", F.lit(newest))
+    rows = _with_measures(outdated, *facts).join(refreshed, ENROLMENT, "left")
+    table.commit(f"catch-up-{uuid.uuid4().hex}", rows)
 
 
 def refresh_enrolments(table: UpsertTable, batch_no: int, delivery: CourseData) -> None:
     """Rewrite the stored enrolments for which a delivery has submissions or clicks.
 
-    ``refreshed_by`` names the last delivery that did so. Unknown keys are never inserted.
+    ``refreshed_by`` names the highest delivery that did so. Unknown keys are never inserted.
     """
-    if batch_no in table.deliveries():
+    if table.holds(batch_no):
         return
     submissions, clicks = _terms(delivery)
-    touched = submissions.select(*ENROLMENT).union(clicks.select(*ENROLMENT)).distinct()
-    earlier = materialize(table.read().join(touched, ENROLMENT, "left_semi"))
+    touched = materialize(_touched(delivery))
+    earlier = materialize(table.read(table.parts_of(touched)).join(touched, ENROLMENT, "left_semi"))
     rows = _with_measures(
-        earlier.select(*ENROLMENT, *DEMOGRAPHICS, *BACKGROUND_MEASURES, "target_label"),
+        earlier.select(
+            *ENROLMENT, *DEMOGRAPHICS, *BACKGROUND_MEASURES, "target_label", "refreshed_by"
+        ),
         submissions.unionByName(kept_submission_summaries(earlier)),
         clicks.unionByName(kept_click_summaries(earlier)),
     )
-    table.commit(batch_no, rows.withColumn("refreshed_by", F.lit(batch_no)))
+    highest = F.greatest("refreshed_by", F.lit(batch_no))
+    table.commit(batch_no, rows.withColumn("refreshed_by", highest))
 
 
 def update_rollups(
-    table: UpsertTable, history: AppendTable, delivery: int, samples: DataFrame
+    table: UpsertTable, history: AppendTable, delivery: Delivery, samples: DataFrame
 ) -> None:
     """Insert or correct the five-minute rollups that a delivery of samples touches.
 
     A late sample may repeat or raise a reading that is already counted, so rollups cannot just
     be added up. The readings are kept in ``history``, and touched windows are made from them.
     """
-    if delivery in table.deliveries():
+    if table.holds(delivery):
         return
     window = [*SERIES, "window_start"]
     placed = readings(samples).withColumn("window_start", window_start("ts", FIVE_MINUTES))
-    history.commit(delivery, placed)
-    delivered = history.read([delivery])
+    delivered = history.latest() if history.commit(delivery, placed) else placed
     # Parquet statistics let this bound skip the files of deliveries that ended earlier.
-    recent = history.read().where(F.col("ts") >= delivered.agg(F.min("window_start")).scalar())
+    since = F.col("ts") >= delivered.agg(F.min("window_start")).scalar()
+    recent = history.read(history.parts_of(delivered)).where(since)
     touched = recent.join(delivered.select(*window).distinct(), window, "left_semi")
     table.commit(delivery, rollups(touched))

@@ -4,38 +4,39 @@ Each applies, in order, the deliveries that its store does not have yet. Running
 the same store therefore resumes after a stop and picks up new deliveries.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens import limits
 from cohortlens.domain import CLICK_MEASURES, ENROLMENT, MEASURES
-from cohortlens.functions.times import HOUR, floor_step, window_start
+from cohortlens.functions.times import HOUR, floor_step, step_time
 from cohortlens.operators.enrolments import CourseData
-from cohortlens.operators.frames import collect_at_most, running
+from cohortlens.operators.frames import running
 from cohortlens.operators.merging import (
     add_active_days,
+    catch_up_enrolments,
     merge_clicks,
     refresh_enrolments,
     store_enrolments,
     update_rollups,
 )
 from cohortlens.operators.readings import SERIES
-from cohortlens.sources.stored import AppendTable, UpsertTable
+from cohortlens.sources.stored import AppendTable, UpsertTable, by_course, by_day
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.workspace import new_folder
 
-_MAX_DELIVERIES = 1_000_000
 # Stands in for the deliveries of an empty input, so that its store exists and can be read.
 _EMPTY_DELIVERY = -(2**31)
 
 
-def _deliveries(rows: DataFrame, number: Column | str = "batch_no") -> list[int]:
-    found = collect_at_most(rows.select(number).distinct(), _MAX_DELIVERIES, "deliveries")
+def _deliveries(rows: DataFrame) -> list[int]:
+    found = limits.DELIVERIES.collect(rows.select("batch_no").distinct())
     return sorted(delivery for (delivery,) in found) or [_EMPTY_DELIVERY]
 
 
 def click_store(spark: SparkSession, store_dir: str) -> UpsertTable:
     """The stored click measures that ``merge_activity_batches`` maintains."""
-    return UpsertTable(spark, f"{store_dir}/click_measures", ENROLMENT)
+    return UpsertTable(spark, f"{store_dir}/click_measures", ENROLMENT, by_course())
 
 
 def merge_activity_batches(
@@ -55,7 +56,7 @@ def merge_active_days(
     """Add each new delivery's active days to their stored set, and report how the set grew."""
     store_dir = store_dir or new_folder(spark, "day-store")
     clicks = read_table(spark, data_dir, "student_vle")
-    days = AppendTable(spark, f"{store_dir}/active_days")
+    days = AppendTable(spark, f"{store_dir}/active_days", by_course())
     log = AppendTable(spark, f"{store_dir}/active_day_deliveries")
     for batch_no in _deliveries(clicks):
         add_active_days(days, log, batch_no, clicks.where(F.col("batch_no") == batch_no))
@@ -68,24 +69,26 @@ def refresh_enrolment_features(
 ) -> DataFrame:
     """Upsert the stored enrolments that new deliveries affect, and return the whole table.
 
-    An empty store is first filled from all but the newest delivery, which fixes its enrolments;
-    a new intake needs a new store. ``refreshed`` tells whether the newest delivery touched a row.
+    An empty store is first filled from all but the newest delivery. In a used one, enrolments that
+    are new or were corrected since are computed from all their facts. ``refreshed`` tells whether
+    the newest delivery touched a row.
     """
     data = CourseData.read(spark, data_dir)
     store_dir = store_dir or new_folder(spark, "enrolment-store")
-    table = UpsertTable(spark, f"{store_dir}/enrolments", ENROLMENT)
+    table = UpsertTable(spark, f"{store_dir}/enrolments", ENROLMENT, by_course())
     batch = F.col("batch_no")
     facts = data.student_vle.select(batch).union(data.student_assessment.select(batch))
-    numbers = _deliveries(facts)
-    newest = numbers[-1]
-    if not table.deliveries():
-        store_enrolments(table, newest - 1, data.facts_where(batch < newest))
-    filled_through = table.deliveries()[0]
-    for batch_no in numbers:
-        if batch_no > filled_through:
-            refresh_enrolments(table, batch_no, data.facts_where(batch == batch_no))
+    *earlier, newest = _deliveries(facts)
+    is_used = table.exists()
+    if not is_used:
+        store_enrolments(table, earlier, data.facts_where(batch < newest))
+    for batch_no in (*earlier, newest):
+        refresh_enrolments(table, batch_no, data.facts_where(batch == batch_no))
+    if is_used:
+        catch_up_enrolments(table, newest, data)
     refreshed = F.col("refreshed_by").eqNullSafe(newest).alias("refreshed")
-    return table.read().select(*ENROLMENT, *MEASURES, "target_label", refreshed)
+    enrolled = table.read().join(data.student_info, ENROLMENT, "left_semi")
+    return enrolled.select(*ENROLMENT, *MEASURES, "target_label", refreshed)
 
 
 def upsert_metric_rollups(
@@ -93,17 +96,19 @@ def upsert_metric_rollups(
 ) -> DataFrame:
     """Keep five-minute rollups of all series, correcting old windows as late samples arrive.
 
-    A delivery is what was received in one UTC hour. It is known by its last arrival, so an hour
-    that has grown since an earlier run is applied again.
+    A delivery is what was received in one UTC hour. It is known by the count and a checksum of its
+    rows, so an hour that has gained any row since an earlier run is applied again.
     """
     store_dir = store_dir or new_folder(spark, "rollup-store")
     samples = read_table(spark, data_dir, "metric_samples")
-    table = UpsertTable(spark, f"{store_dir}/rollups", [*SERIES, "window_start"])
-    history = AppendTable(spark, f"{store_dir}/readings")
+    day = by_day("window_start")
+    table = UpsertTable(spark, f"{store_dir}/rollups", [*SERIES, "window_start"], day)
+    history = AppendTable(spark, f"{store_dir}/readings", day)
     received = F.col("received_at")
-    hours = samples.groupBy(floor_step(received, HOUR)).agg(F.max(received).alias("last"))
-    for last_arrival in _deliveries(hours, F.unix_micros("last")):
-        end = F.timestamp_micros(F.lit(last_arrival))
-        delivery = samples.where(received.between(window_start(end, HOUR), end))
-        update_rollups(table, history, last_arrival, delivery)
+    checksum = F.sum(F.xxhash64(*samples.columns).cast("decimal(20)"))
+    hours = samples.groupBy(floor_step(received, HOUR)).agg(F.count("*"), checksum)
+    for hour, count, total in sorted(limits.DELIVERIES.collect(hours)) or [(0, 0, 0)]:
+        start, end = (step_time(F.lit(number), HOUR) for number in (hour, hour + 1))
+        delivery = samples.where((received >= start) & (received < end))
+        update_rollups(table, history, f"{hour}_{count}_{total}", delivery)
     return table.read()

@@ -1,14 +1,24 @@
-"""Jobs that check the saved models, score enrolments with them and measure how well they do."""
+"""Jobs that check the saved models, score enrolments with them and measure how well they do.
 
-import uuid
+``bundle_location`` is a bundles table or a saved bundle's folder, by default the data folder's
+own table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import AT_RISK, COURSE, ENROLMENT
 from cohortlens.functions.literals import literal_rows
-from cohortlens.model.bundle import deployed_bundle, export_bundles, inspect_bundles, ready_bundles
-from cohortlens.model.runs import RUN_SCHEMA, evaluate, record_runs
+from cohortlens.model.bundle import (
+    Bundle,
+    bundles_at,
+    export_bundles,
+    find_deployed,
+    inspect_bundles,
+    read_bundles,
+    ready_bundles,
+)
+from cohortlens.model.runs import RUN_SCHEMA, evaluate, new_run, record_runs
 from cohortlens.model.scoring import score
 from cohortlens.operators.enrolments import labelled, with_labels
 from cohortlens.operators.evaluation import (
@@ -28,14 +38,19 @@ from cohortlens.plans.feature_table import feature_rows
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.workspace import materialize, new_folder, publish
 
+WATCHLIST_SIZE = 15
+
 
 def check_model_bundles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bundle_location: str | None = None,
 ) -> DataFrame:
     """Save each bundle to a folder of its own, load it again and report whether it can serve."""
     output_dir = output_dir or new_folder(spark, "bundles")
-    reloaded = export_bundles(read_table(spark, data_dir, "model_bundles"), output_dir)
-    bundles = inspect_bundles(reloaded)
+    stored = read_bundles(spark, bundles_at(data_dir, bundle_location))
+    bundles = inspect_bundles(export_bundles(stored, f"{output_dir}/bundles"))
     deployed_version = bundles.where("is_ready").agg(F.max("model_version")).scalar()
     return bundles.select(
         "model_version",
@@ -48,21 +63,34 @@ def check_model_bundles(
     )
 
 
-def _scored_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with the deployed model's answers; empty if no model is deployed."""
-    bundle = deployed_bundle(read_table(spark, data_dir, "model_bundles"))
-    rows = feature_rows(spark, data_dir)
+def _scored(rows: DataFrame, bundle: Bundle | None) -> DataFrame:
     return score(rows if bundle else rows.limit(0), bundle)
 
 
+def _scored_enrolments(spark: SparkSession, data_dir: str, location: str | None) -> DataFrame:
+    """The feature table with the deployed model's answers; empty if no model is deployed."""
+    bundle = find_deployed(spark, bundles_at(data_dir, location))
+    return _scored(feature_rows(spark, data_dir), bundle)
+
+
+def write_predictions(rows: DataFrame, bundle: Bundle | None, output_dir: str) -> DataFrame:
+    """Score feature rows and store the ``predictions``; there are none without a bundle."""
+    predictions = _scored(rows, bundle).select(
+        *ENROLMENT, "target_label", "model_version", "probability_good", "prediction"
+    )
+    return publish(predictions, f"{output_dir}/predictions")
+
+
 def score_enrolments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bundle_location: str | None = None,
 ) -> DataFrame:
     """Score the whole feature table with the deployed model, and write the predictions."""
-    predictions = _scored_enrolments(spark, data_dir).select(
-        *ENROLMENT, "target_label", "model_version", "probability_good", "prediction"
-    )
-    return publish(predictions, f"{output_dir or new_folder(spark, 'scores')}/predictions")
+    bundle = find_deployed(spark, bundles_at(data_dir, bundle_location))
+    output_dir = output_dir or new_folder(spark, "scores")
+    return write_predictions(feature_rows(spark, data_dir), bundle, output_dir)
 
 
 def rank_model_bundles(
@@ -70,33 +98,35 @@ def rank_model_bundles(
     data_dir: str,
     output_dir: str | None = None,
     experiment: str = "bundle-ranking",
+    bundle_location: str | None = None,
 ) -> DataFrame:
     """Evaluate every complete bundle on the current data, record the runs and name the best."""
     runs_path = f"{output_dir or new_folder(spark, 'ranking')}/runs"
     rows = feature_rows(spark, data_dir)
     runs = [
-        {
-            "run_id": uuid.uuid4().hex,
-            "run_name": f"version-{result['model_version']}",
-            "parameters": {"data_path": data_dir},
-            **result,
-        }
-        for bundles in ready_bundles(read_table(spark, data_dir, "model_bundles"))
+        new_run(f"version-{result['model_version']}") | result | {"params": {"data_path": data_dir}}
+        for bundles in ready_bundles(read_bundles(spark, bundles_at(data_dir, bundle_location)))
         for result in evaluate(rows, bundles)
     ]
     record_runs(spark, runs_path, experiment, runs)
-    results = literal_rows(spark, runs, RUN_SCHEMA).select("model_version", *CELLS, *METRICS)
+    results = literal_rows(spark, runs, RUN_SCHEMA).select("model_version", *CELLS, "metrics.*")
     return flag_best(results, tie_break="model_version")
 
 
-def confusion_matrix_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix_by_course(
+    spark: SparkSession, data_dir: str, bundle_location: str | None = None
+) -> DataFrame:
     """Compare the deployed model's predictions with the real outcomes in each course."""
-    return confusion_matrix(confusion_counts(_scored_enrolments(spark, data_dir), COURSE), COURSE)
+    scored = _scored_enrolments(spark, data_dir, bundle_location)
+    return confusion_matrix(confusion_counts(scored, COURSE), COURSE)
 
 
-def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_category(
+    spark: SparkSession, data_dir: str, bundle_location: str | None = None
+) -> DataFrame:
     """Measure the deployed model for each level of each category, to find groups it fails."""
-    levels = by_category_level(_scored_enrolments(spark, data_dir), ["target_label", "prediction"])
+    scored = _scored_enrolments(spark, data_dir, bundle_location)
+    levels = by_category_level(scored, ["target_label", "prediction"])
     return with_metrics(confusion_counts(levels, ["category", "level"])).select(
         "category",
         "level",
@@ -107,15 +137,22 @@ def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, bundle_location: str | None = None
+) -> DataFrame:
     """Measure the deployed model at 99 thresholds, to choose how many students to flag."""
-    counts = sweep_thresholds(_scored_enrolments(spark, data_dir))
+    counts = sweep_thresholds(_scored_enrolments(spark, data_dir, bundle_location))
     return flag_best(with_metrics(counts), tie_break="threshold_percent")
 
 
-def at_risk_watchlist(spark: SparkSession, data_dir: str, per_course: int = 15) -> DataFrame:
+def at_risk_watchlist(
+    spark: SparkSession,
+    data_dir: str,
+    per_course: int = WATCHLIST_SIZE,
+    bundle_location: str | None = None,
+) -> DataFrame:
     """List the students of each course whom the deployed model finds most at risk."""
-    scored = _scored_enrolments(spark, data_dir)
+    scored = _scored_enrolments(spark, data_dir, bundle_location)
     scores = materialize(scored.select(*ENROLMENT, "probability_good", "prediction"))
     return most_at_risk(scores, per_course)
 

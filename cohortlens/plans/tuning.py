@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.model.bundle import Bundle
-from cohortlens.model.runs import evaluate, read_runs, record_runs, training_record
+from cohortlens.model.runs import evaluate, new_run, read_runs, record_runs, training_record
 from cohortlens.model.training import Settings, train_side_by_side, training_id
-from cohortlens.operators.evaluation import CELLS, METRICS, cell_total, flag_best
+from cohortlens.operators.evaluation import CELLS, cell_total, flag_best
 from cohortlens.plans.feature_table import build_feature_table
 from cohortlens.plans.training import scaled_shards, split_three_ways
 from cohortlens.sources.feature_files import KEYED_TABLE, read_training_frame
@@ -45,11 +45,15 @@ def tune_model(
     run is recorded as soon as it ends. A repeated call leaves out the trials that are recorded
     for these examples and resumes the others. The best trial's bundle is copied to ``bundle``.
     """
-    runs_path = f"{output_dir}/runs"
+    runs_path, search = f"{output_dir}/runs", new_run(experiment)
     frame = split_three_ways(read_training_frame(spark, data_path), settings)
     trials = {each: number for number, each in enumerate(grid_settings(settings, grid), 1)}
-    with scaled_shards(frame, settings.seed) as (scaler, shards):
-        run_ids = {trial: training_id(shards, trial) for trial in trials}
+    with scaled_shards(frame, settings) as (scaler, shards):
+        # The trials start together, so their ids carry the order that breaks a tie among them.
+        run_ids = {
+            trial: number << 48 | int(training_id(shards, trial)[:12], 16)
+            for trial, number in trials.items()
+        }
         of_search = (F.col("experiment") == experiment) & F.col("run_id").isin(*run_ids.values())
         recorded = {row.run_id for row in read_runs(spark, runs_path).where(of_search).collect()}
         unfinished = [trial for trial in trials if run_ids[trial] not in recorded]
@@ -59,7 +63,7 @@ def tune_model(
             for progress, bundle, run in zip(ended, bundles, runs, strict=True):
                 trial = progress.settings
                 bundle.save(spark, f"{output_dir}/trials/{run_ids[trial]}")
-                run |= training_record(progress, data_path)
+                run |= search | training_record(progress, data_path)
                 run.update(run_id=run_ids[trial], run_name=_run_name(trial), trial=trials[trial])
             record_runs(spark, runs_path, experiment, runs)
 
@@ -70,18 +74,17 @@ def tune_model(
 
 
 def _trial_report(runs: DataFrame) -> DataFrame:
-    parameters = F.col("parameters")
     trials = runs.select(
         "run_id",
         "trial",
         "run_name",
-        parameters["learning_rate"].cast("double").alias("learning_rate"),
-        parameters["hidden_units"].cast("int").alias("hidden_units"),
-        parameters["dropout"].cast("double").alias("dropout"),
+        "params.learning_rate",
+        "params.hidden_units",
+        "params.dropout",
         cell_total().alias("test_rows"),
         F.size("history").alias("epochs_run"),
         *CELLS,
-        *METRICS,
+        "metrics.*",
     )
     return flag_best(trials, tie_break="trial")
 
@@ -96,12 +99,3 @@ def tune_classifier(
     output_dir = output_dir or new_folder(spark, "tuning")
     build_feature_table(spark, raw_dir, f"{output_dir}/feature_table")
     return tune_model(spark, f"{output_dir}/feature_table/{KEYED_TABLE}", output_dir, settings)
-
-
-def best_runs(spark: SparkSession, runs_path: str) -> DataFrame:
-    """Show the run with the highest F1 in each experiment; the earliest wins ties."""
-    runs = read_runs(spark, runs_path).withColumn(
-        "started", F.struct("trial", "recorded_at", "model_version")
-    )
-    best = flag_best(runs, tie_break="started", keys=["experiment"]).where("is_best")
-    return best.select("experiment", "run_name", "run_id", *METRICS, "parameters")

@@ -51,10 +51,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+def signature(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a data file under the paths is added, removed or rewritten."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    checksum = "bit_xor(xxhash64(path, length, modificationTime))"
+    return listed.selectExpr(f"concat_ws('-', count(*), {checksum})").first()[0]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -97,6 +98,6 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
     write_bytes(spark, path, json.dumps(document, indent=indent, ensure_ascii=False).encode())
 
 
-def read_json_rows(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
-    """JSON documents as a table with a declared schema, one row for each file."""
+def read_json_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A JSON document as one row with a declared schema."""
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")

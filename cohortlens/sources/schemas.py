@@ -1,4 +1,4 @@
-"""The declared schemas of the seven course exports and the five tables of the scoring service."""
+"""The declared schemas of the seven course exports and of the tables of training and serving."""
 
 from enum import Enum, auto
 
@@ -76,12 +76,26 @@ EXPORTS = {
     },
 }
 
+_BUNDLE = (
+    "feature_columns array<string>, scaler struct<mean: array<double>, scale: array<double>>,"
+    " layers array<struct<weights: array<array<double>>, bias: array<double>>>,"
+    " class_labels array<string>"
+)
+
 SERVICE_TABLES = {
-    "model_bundles": (
-        "model_version bigint, feature_columns array<string>,"
-        " scaler struct<mean: array<double>, scale: array<double>>,"
-        " layers array<struct<weights: array<array<double>>, bias: array<double>>>,"
-        " class_labels array<string>"
+    "model_bundles": f"model_version bigint, {_BUNDLE}",
+    "early_warning_bundles": (
+        f"model_version bigint, {_BUNDLE}, cutoff_day int,"
+        " medians array<struct<measure: string, fill_value: double>>,"
+        " levels array<struct<category: string, level: string>>"
+    ),
+    "training_runs": (
+        "run_id bigint, experiment string, run_name string, trial int, started_at timestamp,"
+        " params struct<data_path: string, epochs: int, batch_size: int, learning_rate: double,"
+        " hidden_units: int, dropout: double, test_size: double, seed: bigint>,"
+        " metrics struct<accuracy: double, precision: double, recall: double, f1_score: double>,"
+        " history array<struct<epoch: int, loss: double, accuracy: double, val_loss: double,"
+        " val_accuracy: double>>"
     ),
     "prediction_requests": "request_id bigint, ts timestamp, body string",
     "request_log": (

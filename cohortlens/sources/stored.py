@@ -1,126 +1,161 @@
 """Parquet tables that take one delivery at a time, each completely and only once.
 
-Every delivery is written to a new folder, which counts once Spark has put its ``_SUCCESS``
-marker there. A job that stops halfway therefore leaves the table as it was. Nothing is changed
-in place or removed. A table has one writer at a time.
+A table is divided into parts, such as courses or days, and a delivery reads and writes only the
+parts that it touches. It adds a layer to each. When a part has ``fan_in`` layers of one generation
+they are merged into one of the next, so a row is rewritten a logarithmic number of times.
+
+A commit counts once its index, which lists the layers of each part, is in place. A job that stops
+halfway therefore leaves the table as it was. Nothing is changed in place or removed. A table has
+one writer at a time.
 """
 
 import uuid
-from collections.abc import Container, Sequence
-from typing import NamedTuple
+from bisect import bisect_left
+from collections.abc import Container, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlens import limits
+from cohortlens.domain import COURSE
+from cohortlens.functions.times import DAY, floor_step
+from cohortlens.session import scoped_settings
 from cohortlens.sources import files
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
-
-
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    delivery: int
-    folder: str
-
-
-class _DeliveryFolders:
-    """The folders of a stored table, named ``NUMBER_KIND_DELIVERY_ATTEMPT``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        # As the only writer, an instance that has written need not list or inspect files again.
-        self._schema: StructType | None = None
-        self._written: list[_Commit] | None = None
-
-    def deliveries(self) -> list[int]:
-        """The deliveries that the table holds, in the order they were applied."""
-        return [commit.delivery for commit in self._commits()]
-
-    def _commits(self) -> list[_Commit]:
-        if self._written:
-            return self._written
-        commits = []
-        for marker in files.glob(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, delivery, _ = folder.rpartition("/")[2].split("_")
-            commits.append(_Commit(int(number), kind, int(delivery), folder))
-        return sorted(commits)
-
-    def _write(self, rows: DataFrame, earlier: list[_Commit], kind: str, delivery: int) -> None:
-        number, self._written = len(earlier), None
-        folder = f"{self.path}/{number:08d}_{kind}_{delivery}_{uuid.uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._schema = rows.schema
-        self._written = [*earlier, _Commit(number, kind, delivery, folder)]
-
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"No delivery has been stored at {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(commit.folder for commit in commits))
+Delivery = int | str
+
+# Spark would start a job with a task per folder to list more than 32 of them.
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+
+
+def by_course() -> Column:
+    """Makes each course a part."""
+    return F.xxhash64(*COURSE)
+
+
+def by_day(time: str) -> Column:
+    """Makes each UTC day of a timestamp column a part, numbered from the epoch."""
+    return floor_step(time, DAY)
+
+
+class AppendTable:
+    """A table to which each delivery adds rows. ``part`` gives each row's part as an integer."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, part: Column | None = None, fan_in: int = 16
+    ):
+        self.spark, self.path, self.fan_in = spark, path, fan_in
+        self._part = F.lit(0) if part is None else F.coalesce(part, F.lit(0))
+
+    def exists(self) -> bool:
+        """Whether any delivery was committed."""
+        return files.exists(self.spark, self._index_path(0))
+
+    def holds(self, delivery: Delivery) -> bool:
+        """Whether a delivery was committed."""
+        is_older = files.exists(self.spark, f"{self.path}/applied/{delivery}")
+        return is_older or delivery in self._index()["deliveries"]
 
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts to which some rows would belong."""
+        return {part for (part,) in limits.PARTS.collect(rows.select(self._part).distinct())}
 
-class AppendTable(_DeliveryFolders):
-    """A table to which each delivery adds rows."""
+    def read(self, parts: Container[int] | None = None) -> DataFrame:
+        """The rows of the whole table, or of some parts without opening the others."""
+        index = self._index()
+        wanted = [part for part in index["layers"] if parts is None or int(part) in parts]
+        places = [(part, folder) for part in wanted for _, folder in index["layers"][part]]
+        rows = self._scan(index, places)
+        return (self._current(rows) if len(places) > len(wanted) else rows).drop("_commit")
 
-    def commit(self, delivery: int, rows: DataFrame) -> bool:
-        """Add a delivery's rows unless the table has that delivery. Says whether it wrote."""
-        commits = self._commits()
-        if any(commit.delivery == delivery for commit in commits):
+    def latest(self) -> DataFrame:
+        """The rows that the newest commit brought."""
+        index = self._index()
+        return self._scan(index, index["latest"]).drop("_commit")
+
+    def commit(self, delivery: Delivery, rows: DataFrame, covers: Iterable[Delivery] = ()) -> bool:
+        """Store a delivery, which ``covers`` others, unless it is held. Says whether it wrote."""
+        if self.holds(delivery):
             return False
-        self._write(rows, commits, _CHANGES, delivery)
+        index = self._index()
+        stamped = rows.withColumn("_commit", F.lit(index["number"] + 1))
+        index["schema"], index["latest"] = stamped.schema.jsonValue(), self._write(stamped)
+        for part, folder in index["latest"]:
+            index["layers"].setdefault(part, []).append((0, folder))
+        self._merge_layers(index)
+        self._publish(index, [delivery, *covers])
         return True
 
-    def read(self, deliveries: Container[int] | None = None) -> DataFrame:
-        """The rows of all complete deliveries, or of some of them."""
-        return self._scan([
-            each for each in self._commits() if deliveries is None or each.delivery in deliveries
-        ])
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame) -> list[tuple[str, str]]:
+        folder = f"rows-{uuid.uuid4().hex[:16]}"
+        parted = rows.withColumn("_part", self._part).hint("rebalance", "_part")
+        parted.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+        written = files.glob(self.spark, f"{self.path}/{folder}/_part=*")
+        return [(path.rpartition("=")[2], folder) for path in written]
+
+    def _merge_layers(self, index: dict) -> None:
+        count = self.fan_in
+        while full := {
+            part: layers
+            for part, layers in index["layers"].items()
+            if len(layers) >= count and layers[-count][0] == layers[-1][0]
+        }:
+            places = [(part, folder) for part in full for _, folder in full[part][-count:]]
+            for part, folder in self._write(self._current(self._scan(index, places))):
+                full[part][-count:] = [(full[part][-1][0] + 1, folder)]
+
+    def _scan(self, index: dict, places: Iterable[tuple[str, str]]) -> DataFrame:
+        if "schema" not in index:
+            raise FileNotFoundError(f"No delivery has been stored at {self.path}")
+        paths = [f"{self.path}/{folder}/_part={part}" for part, folder in places]
+        with scoped_settings(self.spark, _DIRECT_LISTING):
+            return self.spark.read.schema(StructType.fromJson(index["schema"])).parquet(*paths)
+
+    def _publish(self, index: dict, deliveries: list[Delivery]) -> None:
+        """An index names only its own deliveries. Earlier ones get a marker file each."""
+        for earlier in index["deliveries"]:
+            files.write_bytes(self.spark, f"{self.path}/applied/{earlier}", b"")
+        index |= {"number": index["number"] + 1, "deliveries": deliveries}
+        files.write_json(self.spark, self._index_path(index["number"]), index, indent=None)
+
+    def _index(self) -> dict:
+        """The newest index, found by bisection, so that the commits are never listed."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._index_path(number))
+
+        beyond = next(bound for power in range(64) if is_absent(bound := 4**power - 1))
+        if commits := bisect_left(range(beyond), True, key=is_absent):
+            return files.read_json(self.spark, self._index_path(commits - 1))
+        return {"number": -1, "deliveries": [], "layers": {}, "latest": []}
 
+    def _index_path(self, number: int) -> str:
+        return f"{self.path}/index/{number}.json"
 
-class UpsertTable(_DeliveryFolders):
+
+class UpsertTable(AppendTable):
     """A table in which each delivery inserts or replaces rows by key.
 
-    A delivery writes only the rows that it touches, and reading picks the newest row of each
-    key. After ``max_layers`` folders the next delivery writes the whole table, so a reader never
-    meets more than that many versions of a key.
+    Reading picks the newest row of each key, which must determine the part. Filters and semi-joins
+    on the key reach the scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_layers: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        part: Column | None = None,
+        fan_in: int = 16,
+    ):
+        super().__init__(spark, path, part, fan_in)
         self.key = list(key)
-        self.max_layers = max_layers
-
-    def commit(self, delivery: int, rows: DataFrame) -> bool:
-        """Upsert a delivery's rows unless the table has that delivery. Says whether it wrote."""
-        commits = self._commits()
-        if any(commit.delivery == delivery for commit in commits):
-            return False
-        number, layers = len(commits), self._layers(commits)
-        stamped = rows.withColumn("_commit", F.lit(number))
-        if len(layers) < self.max_layers:
-            self._write(stamped, commits, _CHANGES, delivery)
-        else:
-            whole = self._newest(stamped.unionByName(self._scan(layers)))
-            self._write(whole, commits, _SNAPSHOT, delivery)
-        return True
-
-    def read(self) -> DataFrame:
-        """The current row of every key. Filters and semi-joins on the key reach the scan."""
-        layers = self._layers(self._commits())
-        rows = self._scan(layers)
-        return (self._newest(rows) if len(layers) > 1 else rows).drop("_commit")
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
         ranked = rows.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where("_age = 1").drop("_age")
-
-    @staticmethod
-    def _layers(commits: list[_Commit]) -> list[_Commit]:
-        base = max((commit.number for commit in commits if commit.kind == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= base]

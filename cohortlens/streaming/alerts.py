@@ -7,18 +7,19 @@ log gains the new changes and withdraws the ones that no longer hold. Whatever t
 arrival, the log therefore equals a replay of all samples received so far.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Container, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import or_zero
-from cohortlens.functions.times import ceil_step, floor_step, step_time
+from cohortlens.functions.times import DAY, ceil_step, floor_step, step_time
 from cohortlens.operators.alert_rules import ALERT, TICK_SECONDS, Rule
 from cohortlens.operators.alerts import Timeline, state_changes, tick_readings
 from cohortlens.session import side_by_side
-from cohortlens.sources.stored import AppendTable, UpsertTable
+from cohortlens.sources.stored import AppendTable, UpsertTable, by_day
 from cohortlens.streaming.live import LiveJob, start_query
 
 _CHANGE_KEY = [*ALERT, "tick"]
@@ -31,26 +32,23 @@ class AlertLog:
     def __init__(self, spark: SparkSession, rules: Sequence[Rule], folder: str):
         self._rules = rules
         self._reach = max((rule.reach_ticks for rule in rules), default=0) + 1
-        self._readings = AppendTable(spark, f"{folder}/readings")
-        self._instances = AppendTable(spark, f"{folder}/instances")
-        self._changes = UpsertTable(spark, f"{folder}/table", _CHANGE_KEY)
-        # The clock after each micro-batch seen since the start, as a tick.
-        self._clocks: dict[int, int] = {}
+        self._readings = AppendTable(spark, f"{folder}/readings", by_day("ts"))
+        self._instances = UpsertTable(spark, f"{folder}/instances", ["instance"])
+        self._changes = UpsertTable(spark, f"{folder}/table", _CHANGE_KEY, by_day("tick"))
 
-    def read(self) -> DataFrame:
-        """The changes of state that hold."""
-        return self._changes.read().where("NOT withdrawn").drop("withdrawn")
+    def read(self, days: Container[int] | None = None) -> DataFrame:
+        """The changes of state that hold, on all days or on some."""
+        return self._changes.read(days).where("NOT withdrawn").drop("withdrawn")
 
     def apply(self, samples: DataFrame, batch_id: int) -> None:
         """Take in micro-batch number ``batch_id``. Repeating one after a stop is harmless."""
         side_by_side(
             samples.sparkSession,
             partial(self._readings.commit, batch_id, tick_readings(samples, self._rules)),
-            partial(self._instances.commit, batch_id, self._all_instances(samples, batch_id)),
+            partial(self._instances.commit, batch_id, self._all_instances(samples)),
         )
-        instances = self._instances.read([batch_id])
+        instances = self._instances.latest()
         oldest, clock = instances.agg(or_zero(F.min("open_from")), or_zero(F.max("clock"))).first()
-        self._clocks[batch_id] = clock
 
         def still_open(rows: DataFrame, time: str, earlier_ticks: int = 0) -> DataFrame:
             def since(tick: Column) -> Column:
@@ -60,19 +58,15 @@ class AlertLog:
             unsettled = rows.where(since(F.lit(oldest))).join(instances, "instance")
             return unsettled.where(since(F.col("open_from"))).select(*rows.columns)
 
-        recent = still_open(self._readings_since(oldest - self._reach), "ts", self._reach)
+        days = range((oldest - self._reach) * TICK_SECONDS // DAY, sys.maxsize)
+        recent = still_open(self._readings.read(days), "ts", self._reach)
         # Several micro-batches may each have brought a reading for the same tick.
         readings, end = tick_readings(recent, self._rules), step_time(F.lit(clock), TICK_SECONDS)
         changes = still_open(state_changes(Timeline(self._rules, readings, instances, end)), "tick")
-        logged = still_open(self.read(), "tick") if batch_id > 0 else changes.limit(0)
+        logged = still_open(self.read(days), "tick") if self._changes.exists() else changes.limit(0)
         self._changes.commit(batch_id, _corrections(logged, changes))
 
-    def _readings_since(self, tick: int) -> DataFrame:
-        """The stored readings, without the micro-batches that ended before a tick."""
-        settled = max((batch for batch, clock in self._clocks.items() if clock < tick), default=-1)
-        return self._readings.read(range(settled + 1, max(self._clocks) + 1))
-
-    def _all_instances(self, samples: DataFrame, batch_id: int) -> DataFrame:
+    def _all_instances(self, samples: DataFrame) -> DataFrame:
         """Every instance so far: its start, its own clock and the first tick to be evaluated."""
         seen = samples.select(
             "instance",
@@ -80,8 +74,8 @@ class AlertLog:
             floor_step("ts", TICK_SECONDS).alias("clock"),
             ceil_step("ts", TICK_SECONDS).alias("open_from"),
         )
-        if batch_id > 0:
-            known = self._instances.read([batch_id - 1])
+        if self._instances.exists():
+            known = self._instances.latest()
             next_tick = known.agg(F.max("clock") + 1).scalar()
             seen = seen.unionByName(known.withColumn("open_from", next_tick))
         return seen.groupBy("instance").agg(

@@ -4,6 +4,8 @@ The state is one row per enrolment. Every micro-batch is aggregated before it is
 busy account costs no more than any other.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from cohortlens.operators.submissions import (
     with_assessments,
     with_mean_scores,
 )
+from cohortlens.sources.stored import by_course
+from cohortlens.sources.workspace import materialize
 from cohortlens.streaming.live import LiveJob, keep_upserted
 
 
@@ -34,7 +38,7 @@ def keep_activity_features(clicks: DataFrame, folder: str, once: bool = False) -
     """Keep the nine click measures of every enrolment current."""
     totals = click_terms(clicks).groupBy(*ENROLMENT).agg(*click_totals(), _active_days())
     measures = with_daily_average(totals).select(*ENROLMENT, *CLICK_MEASURES)
-    return keep_upserted(measures, ENROLMENT, folder, once)
+    return keep_upserted(measures, ENROLMENT, folder, once, by_course())
 
 
 def keep_assessment_features(
@@ -42,7 +46,7 @@ def keep_assessment_features(
 ) -> LiveJob:
     """Keep the seven submission measures of every enrolment current."""
     measures = summarize_submissions(submissions, assessments)
-    return keep_upserted(measures, ENROLMENT, folder, once)
+    return keep_upserted(measures, ENROLMENT, folder, once, by_course())
 
 
 def _request_encoder(names: list[str]) -> Encoder:
@@ -61,28 +65,34 @@ def keep_risk_scores(
     submissions: DataFrame,
     assessments: DataFrame,
     background: DataFrame,
-    bundle: Bundle | None,
+    deployed: Callable[[], Bundle | None],
     folder: str,
     once: bool = False,
 ) -> LiveJob:
     """Score an enrolment again whenever clicks or submissions arrive for it.
 
-    ``background`` is ``enrolment_background`` of the fixed tables. Keys that it lacks are not
-    scored, and without a bundle nobody is.
+    ``background`` is ``enrolment_background`` of the fixed tables, and is computed once for each
+    start. Keys that it lacks are not scored. Each micro-batch uses the bundle that ``deployed``
+    gives at that moment; without one it scores nobody, but its facts still count later.
     """
     terms = click_terms(clicks).unionByName(
         submission_terms(with_assessments(submissions, assessments)), allowMissingColumns=True
     )
     totals = terms.groupBy(*ENROLMENT).agg(*click_totals(), _active_days(), *submission_totals())
-    enrolled = background if bundle else background.limit(0)
-    enrolments = with_mean_scores(with_daily_average(totals)).join(enrolled, ENROLMENT)
-    encoder = _request_encoder(bundle.feature_columns if bundle else [])
-    scores = score(encoder.encode(enrolments), bundle, saturate=False).select(
-        *ENROLMENT,
-        "model_version",
-        "probability_good",
-        "prediction",
-        F.col("assessment_submitted_count").cast("long"),
-        F.col("vle_interaction_count").cast("long"),
-    )
-    return keep_upserted(scores, ENROLMENT, folder, once)
+    enrolled = materialize(background)
+
+    def rescore(changed: DataFrame) -> DataFrame:
+        # Spark saves the state only if all rows are computed, which a join with nobody would skip.
+        measures, bundle = with_mean_scores(with_daily_average(materialize(changed))), deployed()
+        enrolments = measures.join(enrolled if bundle else enrolled.limit(0), ENROLMENT)
+        encoder = _request_encoder(bundle.feature_columns if bundle else [])
+        return score(encoder.encode(enrolments), bundle, saturate=False).select(
+            *ENROLMENT,
+            "model_version",
+            "probability_good",
+            "prediction",
+            F.col("assessment_submitted_count").cast("long"),
+            F.col("vle_interaction_count").cast("long"),
+        )
+
+    return keep_upserted(totals, ENROLMENT, folder, once, by_course(), rescore)

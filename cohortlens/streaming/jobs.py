@@ -5,7 +5,7 @@ Rows arrive as Parquet files under ``INBOX_DIR/TABLE``. Fixed tables come from t
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.model.bundle import find_deployed
+from cohortlens.model.deployment import DeployedBundle
 from cohortlens.operators.alert_rules import active_rules
 from cohortlens.operators.enrolments import enrolment_background
 from cohortlens.sources.tables import read_stream, read_table, read_tables
@@ -17,7 +17,6 @@ from cohortlens.streaming.enrolments import (
 )
 from cohortlens.streaming.live import LiveJob
 from cohortlens.streaming.monitoring import (
-    ARRIVAL_DISORDER,
     keep_latency_histograms,
     keep_latest_values,
     keep_request_counts,
@@ -32,33 +31,29 @@ def _arriving(spark: SparkSession, inbox_dir: str, table: str) -> DataFrame:
 def serve_request_stream(
     spark: SparkSession, inbox_dir: str, bundle_location: str, output_dir: str, once: bool = False
 ) -> LiveJob:
-    """Answer scoring requests as they arrive, and log each answer exactly once."""
+    """Answer scoring requests as they arrive, and log each answer exactly once.
+
+    The stream may start before there is a model. Valid requests are errors until a complete bundle
+    appears at ``bundle_location``, and a newer one takes over without a restart.
+    """
     requests = _arriving(spark, inbox_dir, "prediction_requests")
-    return serve_requests(requests, find_deployed(spark, bundle_location), output_dir, once)
+    return serve_requests(requests, DeployedBundle(spark, bundle_location), output_dir, once)
 
 
 def stream_request_counts(
-    spark: SparkSession,
-    inbox_dir: str,
-    output_dir: str,
-    once: bool = False,
-    arrival_disorder: str = ARRIVAL_DISORDER,
+    spark: SparkSession, inbox_dir: str, output_dir: str, once: bool = False
 ) -> LiveJob:
     """Keep the service's request, error and class counts over a sliding five minutes."""
     log = _arriving(spark, inbox_dir, "request_log")
-    return keep_request_counts(log, output_dir, once, arrival_disorder)
+    return keep_request_counts(log, output_dir, once)
 
 
 def stream_latency_histogram(
-    spark: SparkSession,
-    inbox_dir: str,
-    output_dir: str,
-    once: bool = False,
-    arrival_disorder: str = ARRIVAL_DISORDER,
+    spark: SparkSession, inbox_dir: str, output_dir: str, once: bool = False
 ) -> LiveJob:
     """Keep each instance's latency histogram for every five minutes."""
     log = _arriving(spark, inbox_dir, "request_log")
-    return keep_latency_histograms(log, output_dir, once, arrival_disorder)
+    return keep_latency_histograms(log, output_dir, once)
 
 
 def stream_latest_values(
@@ -108,7 +103,7 @@ def stream_risk_scores(
         _arriving(spark, inbox_dir, "student_assessment"),
         read_table(spark, data_dir, "assessments"),
         enrolment_background(**fixed),
-        find_deployed(spark, bundle_location),
+        DeployedBundle(spark, bundle_location),
         output_dir,
         once,
     )

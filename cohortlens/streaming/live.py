@@ -3,12 +3,15 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.session import scoped_settings
 from cohortlens.sources import files
-from cohortlens.sources.stored import AppendTable, UpsertTable
+from cohortlens.sources.stored import UpsertTable
+
+# How long a stream waits between micro-batches, such as "1 minute". Each of them is a commit.
+TRIGGER_SETTING = "spark.cohortlens.triggerInterval"
 
 # On a mounted disk a plain rename is atomic, and Spark's default starts several processes for one.
 _PLAIN_RENAMES = {
@@ -34,8 +37,8 @@ def start_query(
     With ``once`` the query ends once it has worked off the present input.
     """
     writer = rows.writeStream.outputMode("update").foreachBatch(apply)
-    if once:
-        writer = writer.trigger(availableNow=True)
+    interval = rows.sparkSession.conf.get(TRIGGER_SETTING, "10 seconds")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     # Nothing here waits for a watermark to emit, so batches without input would be empty commits.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if files.is_mounted(rows.sparkSession, folder):
@@ -44,18 +47,26 @@ def start_query(
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
-def commit_batch(table: AppendTable | UpsertTable, batch: DataFrame, batch_id: int) -> None:
-    """Commit a micro-batch under its id, so that a replay after a stop is not stored again."""
-    if not table.commit(batch_id, batch):
-        # Spark saves the state of a batch only when its rows have been computed.
-        batch.write.format("noop").mode("append").save()
-
+def keep_upserted(
+    rows: DataFrame,
+    key: Sequence[str],
+    folder: str,
+    once: bool,
+    part: Column | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> LiveJob:
+    """Keep a streaming aggregate in a stored table, writing only the keys that change.
 
-def keep_upserted(rows: DataFrame, key: Sequence[str], folder: str, once: bool) -> LiveJob:
-    """Keep a streaming aggregate in a stored table, writing only the keys that change."""
-    table = UpsertTable(rows.sparkSession, f"{folder}/table", key)
+    ``finish`` turns a micro-batch's changed rows into those to store. They are committed under the
+    batch's id, so that a replay after a stop is not stored again.
+    """
+    table = UpsertTable(rows.sparkSession, f"{folder}/table", key, part)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(table, batch, batch_id)
+        if table.holds(batch_id):
+            # Spark saves the state of a batch only when its rows have been computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.commit(batch_id, finish(batch))
 
     return LiveJob(start_query(rows, folder, apply, once), table.read)

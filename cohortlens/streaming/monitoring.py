@@ -14,59 +14,43 @@ from cohortlens.operators.traffic import (
     is_counted,
     request_counters,
 )
+from cohortlens.sources.stored import by_day
 from cohortlens.streaming.copies import thin_copies
 from cohortlens.streaming.live import LiveJob, keep_upserted
 
-# How far log files may be delivered out of the order of ``received_at``. Spark drops a row that
-# comes later than this behind the newest one.
-ARRIVAL_DISORDER = "1 hour"
 
-
-def _counted_once(log: DataFrame, columns: Sequence[str], arrival_disorder: str) -> DataFrame:
+def _counted_once(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of the counted requests, without copies.
 
-    Copies share ``received_at``, and the log is delivered in that order. A watermark on it lets
-    old ids leave the state, while a request of any age by ``ts`` still counts in its window.
+    A backfill, or an instance that ships its log late, can bring a request or a copy at any time.
+    There is therefore no watermark, and the state keeps every id and window.
     """
-    identity = ["request_id", "received_at"]
-    return (
-        thin_copies(log.where(is_counted()).select(*identity, *columns))
-        .withWatermark("received_at", arrival_disorder)
-        .dropDuplicates(identity)
-        .select(*columns)
-    )
+    counted = thin_copies(log.where(is_counted()).select("request_id", *columns))
+    return counted.dropDuplicates(["request_id"]).select(*columns)
 
 
-def keep_request_counts(
-    log: DataFrame,
-    folder: str,
-    once: bool = False,
-    arrival_disorder: str = ARRIVAL_DISORDER,
-) -> LiveJob:
+def keep_request_counts(log: DataFrame, folder: str, once: bool = False) -> LiveJob:
     """Keep request, error and class counts for five-minute windows that start every minute."""
     windows = (
-        _counted_once(log, ["ts", "status", "prediction"], arrival_disorder)
+        _counted_once(log, ["ts", "status", "prediction"])
         .groupBy(F.window("ts", "5 minutes", "1 minute"))
         .agg(*request_counters(), *class_counters())
     )
     counts = windows.selectExpr("window.start AS window_start", "window.end AS window_end", "*")
-    return keep_upserted(counts.drop("window"), ["window_start"], folder, once)
+    key = ["window_start"]
+    return keep_upserted(counts.drop("window"), key, folder, once, by_day("window_start"))
 
 
-def keep_latency_histograms(
-    log: DataFrame,
-    folder: str,
-    once: bool = False,
-    arrival_disorder: str = ARRIVAL_DISORDER,
-) -> LiveJob:
+def keep_latency_histograms(log: DataFrame, folder: str, once: bool = False) -> LiveJob:
     """Keep each instance's latency histogram for every five-minute window."""
     timed = log.where(is_finite("latency_seconds"))
     histograms = (
-        _counted_once(timed, ["instance", "ts", "latency_seconds"], arrival_disorder)
+        _counted_once(timed, ["instance", "ts", "latency_seconds"])
         .groupBy("instance", window_start("ts", FIVE_MINUTES).alias("window_start"))
         .agg(*histogram_counters())
     )
-    return keep_upserted(histograms, ["instance", "window_start"], folder, once)
+    key = ["instance", "window_start"]
+    return keep_upserted(histograms, key, folder, once, by_day("window_start"))
 
 
 def keep_latest_values(samples: DataFrame, folder: str, once: bool = False) -> LiveJob:

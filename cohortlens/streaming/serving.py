@@ -1,42 +1,52 @@
 """Answering scoring requests as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.model.bundle import Bundle
-from cohortlens.operators.requests import answer_requests
+from cohortlens.operators.requests import answer_requests, each_once
 from cohortlens.operators.traffic import class_counters, is_counted, request_counters
-from cohortlens.sources.stored import AppendTable
-from cohortlens.streaming.copies import thin_copies
-from cohortlens.streaming.live import LiveJob, commit_batch, start_query
+from cohortlens.sources.stored import AppendTable, by_day
+from cohortlens.streaming.live import LiveJob, start_query
 
 _TOTALS = ["requests", "errors", "good_count", "at_risk_count"]
 
 
 def serve_requests(
-    requests: DataFrame, bundle: Bundle | None, folder: str, once: bool = False
+    requests: DataFrame, deployed: Callable[[], Bundle | None], folder: str, once: bool = False
 ) -> LiveJob:
     """Append one answer for each request id to a log, and keep the service's running totals.
 
-    A copy of a request may come at any time, so the state keeps every id. It is consulted
-    after scoring, because an answer is far smaller to shuffle than a body.
+    Each micro-batch is answered by the bundle that ``deployed`` gives at that moment, and a later
+    bundle never changes an answer. The stream keeps no state: a copy may come at any time, but it
+    has the ``ts`` of its request, so only that stretch of the log is searched for its id.
     """
     spark = requests.sparkSession
-    log, totals = AppendTable(spark, f"{folder}/answers"), AppendTable(spark, f"{folder}/totals")
+    log = AppendTable(spark, f"{folder}/answers", by_day("ts"))
+    totals = AppendTable(spark, f"{folder}/totals")
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(log, batch, batch_id)
-        counted = log.read([batch_id]).where(is_counted())
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        answers = each_once(answer_requests(batch, deployed()))
+        if log.exists():
+            answers = answers.join(_logged_around(log, batch), "request_id", "left_anti")
+        log.commit(batch_id, answers)
+        counted = log.latest().where(is_counted())
         counts = counted.agg(*request_counters(), *class_counters()).select(*_TOTALS)
-        if batch_id > 0:
-            counts = counts.unionByName(totals.read([batch_id - 1]))
+        if totals.exists():
+            counts = counts.unionByName(totals.latest())
         totals.commit(batch_id, counts.agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
-    answers = answer_requests(thin_copies(requests), bundle).dropDuplicates(["request_id"])
-    return LiveJob(start_query(answers, folder, record, once), log.read)
+    return LiveJob(start_query(requests, folder, answer, once), log.read)
+
+
+def _logged_around(log: AppendTable, requests: DataFrame) -> DataFrame:
+    starts = dict(requests.groupBy(by_day("ts")).agg(F.min(F.unix_micros("ts"))).collect())
+    since = F.timestamp_micros(F.lit(min(starts.values(), default=0)))
+    return log.read(starts).where(F.col("ts") >= since).select("request_id")
 
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Show the requests, errors and predictions per label that a serving stream has counted."""
-    totals = AppendTable(spark, f"{folder}/totals")
-    return totals.read(totals.deliveries()[-1:])
+    return AppendTable(spark, f"{folder}/totals").latest()

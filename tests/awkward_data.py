@@ -59,6 +59,55 @@ def rule_row(rule_id, series, comparator, threshold, hold, lookback, no_data, pa
     return rule_id, title, series, comparator, threshold, hold, lookback, no_data, "warning", paused
 
 
+def run_row(run_id, experiment, second, learning_rate, f1_score, losses) -> dict:
+    return {
+        "run_id": run_id,
+        "experiment": experiment,
+        "run_name": "sweep",
+        "started_at": at(second),
+        "params": learning_rate and dict(learning_rate=learning_rate, hidden_units=8, dropout=0.0),
+        "metrics": None if f1_score is None else {"f1_score": f1_score, "recall": 0.5},
+        "history": losses and [{"epoch": epoch, "val_loss": loss} for epoch, loss in losses],
+    }
+
+
+def early_warning_row(version: int, cutoff_day: int | None) -> dict:
+    levels = [("code_module", "ART"), ("gender", "f"), ("region", "Moon"), ("region", "Unknown")]
+    return {
+        **bundle_row(version, [*MEASURES, *map("_".join, levels)]),
+        "cutoff_day": cutoff_day,
+        "medians": [dict(measure=m, fill_value=n * 1.5) for n, m in enumerate(MEASURES[::-1])],
+        "levels": [{"category": category, "level": level} for category, level in levels],
+    }
+
+
+def _training_history(draw: random.Random) -> dict[str, list]:
+    def losses() -> list | None:
+        epochs, values = [1, 2, 3, None], [0.3, 0.4, math.nan, None]
+        entries = [(draw.choice(epochs), draw.choice(values)) for _ in range(3)]
+        return draw.choice([entries] * 4 + [[], None])
+
+    runs = [
+        run_row(
+            run_id, draw.choice(["é", "e\u0301", "É", "é ", "big", "big"]), draw.randrange(3),
+            draw.choice([0.1, 0.1, 0.01, math.inf, None]),
+            draw.choice([0.0, 0.61, 0.7, 0.7, math.nan, math.inf, None]), losses(),
+        )
+        for run_id in draw.sample(range(1000), 120)
+    ]
+    return {
+        "training_runs": [*runs, *runs[:9], run_row(-1, "unscored", 0, 0.5, None, None)],
+        "early_warning_bundles": [
+            early_warning_row(1, 10),
+            early_warning_row(2, 45),
+            early_warning_row(3, None),
+            early_warning_row(4, 30) | {"medians": [{"measure": "studied_credits"}]},
+            early_warning_row(5, 30) | {"levels": [None]},
+            early_warning_row(6, 30) | {"layers": None},
+        ],
+    }
+
+
 def _school(draw: random.Random) -> dict[str, list]:
     def number(low: int, high: int) -> str | None:
         value, dice = draw.randint(low, high), draw.random()
@@ -175,4 +224,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         **_service(draw, school["student_info"]),
         "metric_samples": awkward_samples(draw),
         "alert_rules": AWKWARD_RULES,
+        **_training_history(draw),
     }

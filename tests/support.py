@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -74,8 +75,8 @@ def sql_rows(data_dir: str, statement: str) -> list[dict]:
 
 @contextmanager
 def stopping_at_write(number: int, after: bool = False):
-    """Crash just before, or just after, a certain write to any stored table."""
-    write, calls = stored._DeliveryFolders._write, count(1)
+    """Crash just before, or just after, a certain commit to any stored table takes effect."""
+    write, calls = stored.AppendTable._publish, count(1)
 
     def write_or_stop(*args):
         stops = next(calls) == number
@@ -84,10 +85,32 @@ def stopping_at_write(number: int, after: bool = False):
         if stops:
             raise InterruptedError
 
-    with patch.object(stored._DeliveryFolders, "_write", write_or_stop):
+    with patch.object(stored.AppendTable, "_publish", write_or_stop):
         yield
 
 
+@contextmanager
+def touched_parts():
+    """Collects the parts that any stored table opens or writes, by the table's folder name."""
+    touched, scan, write = defaultdict(set), stored.AppendTable._scan, stored.AppendTable._write
+
+    def note(table, places):
+        touched[Path(table.path).name].update(int(part) for part, _ in places)
+        return places
+
+    with (
+        patch.object(stored.AppendTable, "_scan", lambda t, index, at: scan(t, index, note(t, at))),
+        patch.object(stored.AppendTable, "_write", lambda t, rows: note(t, write(t, rows))),
+    ):
+        yield touched
+
+
+def lead_over_majority(rows: list[dict]) -> float:
+    labels = [row.get("target_label") or ["At_Risk", "Good"][row["target"]] for row in rows]
+    right = sum(label == row["prediction"] for label, row in zip(labels, rows))
+    return (right - max(Counter(labels).values())) / len(rows)
+
+
 def _sort_key(value):
     if isinstance(value, list):
         return 1, [_sort_key(item) for item in value]

@@ -3,11 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.functions.times import DAY
 from cohortlens.operators.merging import merge_clicks
 from cohortlens.plans import deliveries, deliveries_sql
-from cohortlens.sources.stored import AppendTable
+from cohortlens.sources.stored import AppendTable, by_course
 from cohortlens.sources.tables import read_table
-from tests.support import assert_same_rows, sql_rows, stopping_at_write, table_rows, write_tables
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    sql_rows,
+    stopping_at_write,
+    table_rows,
+    touched_parts,
+    write_tables,
+)
 
 
 def test_clicks_merge_in_any_order_and_count_once(spark, awkward_dir, tmp_path):
@@ -55,5 +65,58 @@ def test_each_active_day_is_stored_once(spark, awkward_dir, tmp_path):
 
 def test_a_refresh_writes_only_the_affected_enrolments(spark, awkward_dir, tmp_path):
     result = deliveries.refresh_enrolment_features(spark, awkward_dir, str(tmp_path))
-    written = spark.read.parquet(str(max((tmp_path / "enrolments").iterdir())))
+    written = AppendTable(spark, str(tmp_path / "enrolments")).latest()
     assert written.count() == result.where("refreshed").count() < result.count()
+
+
+def test_a_late_file_with_earlier_arrivals_is_applied(spark, tmp_path):
+    first = [(at(10), "cpu", "a", 1.0, at(10)), (at(3000), "cpu", "a", 2.0, at(3000))]
+    late = (at(900), "cpu", "b", 3.0, at(900))
+    for name, samples in {"first": first, "all": [*first, late]}.items():
+        data_dir = write_tables(tmp_path / name, metric_samples=samples)
+        rollups = deliveries.upsert_metric_rollups(spark, data_dir, str(tmp_path / "store"))
+    assert sorted(row.last_value for row in rollups.collect()) == [1, 2, 3]
+
+
+def test_a_used_store_takes_new_changed_and_removed_enrolments_and_a_late_delivery(
+    spark, awkward_dir, tmp_path
+):
+    tables = awkward_tables()
+    tables["student_info"] = [*tables["student_info"][25:], ("ART", "2023A", 7)]
+    tables["student_registration"] = tables["student_registration"][:-20]
+    for facts in ("student_vle", "student_assessment"):
+        tables[facts] = [row for row in tables[facts] if row[-1] != 1]
+    store = str(tmp_path / "store")
+    deliveries.refresh_enrolment_features(spark, write_tables(tmp_path / "before", **tables), store)
+    reused = deliveries.refresh_enrolment_features(spark, awkward_dir, store)
+    assert_same_rows(reused, sql_rows(awkward_dir, deliveries_sql.REFRESHED_ENROLMENTS))
+
+
+@pytest.mark.parametrize(
+    "job, step, table",
+    [
+        (deliveries.merge_activity_batches, "merge_clicks", "click_measures"),
+        (deliveries.merge_active_days, "add_active_days", "active_days"),
+        (deliveries.refresh_enrolment_features, "refresh_enrolments", "enrolments"),
+        (deliveries.upsert_metric_rollups, "update_rollups", "readings"),
+    ],
+    ids=["clicks", "days", "enrolments", "rollups"],
+)
+def test_a_delivery_for_one_course_or_day_opens_and_writes_no_other(
+    spark, tmp_path, monkeypatch, job, step, table
+):
+    tables, apply, last_delivery = awkward_tables(), getattr(deliveries, step), {}
+    tables["student_vle"].append((*tables["student_info"][20][:3], 1, "200", "3", 6))
+    tables["metric_samples"] = [(at(day * DAY), "cpu", "a", 1.0, at(day * DAY)) for day in range(3)]
+    data_dir = write_tables(tmp_path / "data", **tables)
+
+    def watched(*arguments):
+        with touched_parts() as touched:
+            apply(*arguments)
+        last_delivery.update(touched)
+
+    monkeypatch.setattr(deliveries, step, watched)
+    job(spark, data_dir, str(tmp_path / "store"))
+    course = read_table(spark, data_dir, "student_vle").where("batch_no = 6").select(by_course())
+    part = at(2 * DAY).timestamp() // DAY if table == "readings" else course.first()[0]
+    assert last_delivery[table] == {part}

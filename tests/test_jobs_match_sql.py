@@ -11,6 +11,8 @@ from cohortlens.plans import (
     deliveries_sql,
     evaluation,
     evaluation_sql,
+    experiments,
+    experiments_sql,
     exploration,
     exploration_sql,
     feature_table,
@@ -56,6 +58,8 @@ STATEMENTS = {
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.at_risk_watchlist: evaluation_sql.AT_RISK_WATCHLIST,
     evaluation.served_prediction_quality: evaluation_sql.SERVED_PREDICTION_QUALITY,
+    experiments.best_runs: experiments_sql.BEST_RUNS,
+    experiments.compare_run_settings: experiments_sql.SETTINGS_COMPARISON,
     monitoring.export_service_metrics: monitoring_sql.SERVICE_METRICS,
     monitoring.request_counts_per_minute: monitoring_sql.REQUEST_COUNTS_PER_MINUTE,
     monitoring.prediction_mix: monitoring_sql.PREDICTION_MIX,

@@ -64,6 +64,27 @@ def test_bodies_are_parsed_once_even_under_a_filter(spark, awkward_dir):
     assert plan_of(serving.request_feature_drift(spark, awkward_dir)).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        serving.score_requests,
+        serving.shadow_score_requests,
+        serving.validate_requests,
+        serving.align_request_features,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_bodies_pass_python_once_and_are_never_shuffled(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(serving, "publish", lambda rows, path: rows)
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        nodes = [job(spark, awkward_dir)._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    assert [node.nodeName() for node in nodes].count("ArrowEvalPython") == 1
+    shuffled = [node.schema().catalogString() for node in nodes if node.nodeName() == "Exchange"]
+    assert shuffled and not any("body" in schema for schema in shuffled)
+
+
 def test_the_watchlist_is_cut_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(evaluation.at_risk_watchlist(spark, awkward_dir))
     assert re.search(r"WindowGroupLimit .* 15, Partial", plan)

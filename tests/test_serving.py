@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens import limits
 from cohortlens.functions.vectors import as_features, feature_names
 from cohortlens.model import bundle as bundles
 from cohortlens.model.bundle import Bundle, IncompleteBundleError
@@ -12,6 +13,7 @@ from cohortlens.operators.evaluation import confusion_counts, sweep_thresholds,
 from cohortlens.operators.requests import answer_requests, parse_requests
 from cohortlens.plans import evaluation, serving
 from cohortlens.plans.feature_table import feature_rows
+from cohortlens.session import scoped_settings
 from tests import plain_scoring as plain
 from tests.awkward_data import awkward_tables, bundle_row
 from tests.support import assert_same_rows, frame, table_rows, write_tables
@@ -27,6 +29,11 @@ VERDICTS = {
     '{"features": {"a": -Infinity}}': ("not_an_object", None, None),
     '{"features": {"a\n": 1}}': ("not_an_object", None, None),
     "[" * 200_000: ("not_an_object", None, None),
+    '{"features": {"a": 1}, "x": ' + '[{"]\\"":' * 9000 + "0" + "}]" * 9000 + "}": ("valid", 1, []),
+    '{"features": {"a": ' + "[" * 12_000 + "]" * 12_000 + "}}": ("bad_value", 1, ["a"]),
+    '{"features": {}, "x": ' + "[" * 12_000 + "1," + "]" * 12_000 + "}": (
+        "not_an_object", None, None
+    ),
     '{"x": {"features": {}}}': ("no_features", None, None),
     '{"features": "{}"}': ("no_features", None, None),
     '{"features": {}, "features": 1}': ("no_features", None, None),
@@ -191,22 +198,23 @@ def test_overflow_is_an_error_for_requests_and_saturates_for_enrolments(spark):
     bodies = frame(spark, [('{"features": {"a": 1e308, "b": 1e308}}',)], "body string")
     answer = answer_requests(bodies, bundle).first()
     assert tuple(answer) == ("error", None, None, None, "not_a_number")
-    huge = spark.range(1).select(as_features(F.lit([1e308, 1e308]), ["a", "b"]))
-    assert score(huge, bundle).first().probability_good == 1.0
+    vectors = [([1e308, 1e308],), ([1e160, 1e200],), ([3e307, 1.7e308],), ([np.inf, 1.0],)]
+    huge = frame(spark, vectors, "x array<double>").select(as_features(F.col("x"), ["a", "b"]))
+    assert [row.probability_good for row in score(huge, bundle).collect()] == [1.0, 0.0, 0.0, 1.0]
 
 
 def test_bundles_reload_exactly_or_name_what_they_lack(spark, awkward_dir, stored, tmp_path):
     evaluation.check_model_bundles(spark, awkward_dir, str(tmp_path))
-    assert Bundle.load(spark, str(tmp_path / "version-2")).to_pieces() == stored[2]
+    assert Bundle.load(spark, str(tmp_path / "bundles/version=2")).to_pieces() == stored[2]
     for folder, missing in {
-        "version-3": ["scaler", "feature_columns"],
-        "version-9": ["layers"],
+        "bundles/version=3": ["scaler", "feature_columns"],
+        "bundles/version=9": ["layers"],
         "never-saved": ["layers", "scaler", "feature_columns", "class_labels"],
     }.items():
         with pytest.raises(IncompleteBundleError) as error:
             Bundle.load(spark, str(tmp_path / folder))
         assert error.value.missing == missing
-    answers = serving.score_requests(spark, awkward_dir, None, str(tmp_path / "version-4"))
+    answers = serving.score_requests(spark, awkward_dir, None, str(tmp_path / "bundles/version=4"))
     assert_same_rows(answers, serving.score_requests(spark, awkward_dir))
 
 
@@ -221,10 +229,11 @@ def test_pieces_of_different_saves_do_not_make_a_bundle(spark, stored, tmp_path)
         Bundle.load(spark, str(tmp_path / "mixed"))
 
 
-def test_an_oversized_bundle_is_never_fetched(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(bundles, "MAX_PARAMETERS", 100)
-    with pytest.raises(Exception, match="at most 100 parameters"):
-        serving.score_requests(spark, awkward_dir)
+def test_an_oversized_bundle_is_reported_but_never_fetched(spark, awkward_dir, stored):
+    with scoped_settings(spark, {limits.PARAMETERS.setting: "100"}):
+        assert evaluation.check_model_bundles(spark, awkward_dir).count() == len(stored)
+        with pytest.raises(Exception, match="at most 100 parameters.*cohortlens.maxParameters"):
+            serving.score_requests(spark, awkward_dir)
 
 
 def test_metrics_for_either_positive_class(spark):

@@ -1,4 +1,5 @@
 import csv
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,14 @@ from cohortlens.sources.feature_files import read_training_frame
 from cohortlens.sources.schemas import EXPORTS
 from cohortlens.sources.stored import AppendTable, UpsertTable
 from cohortlens.sources.tables import read_table
-from tests.support import assert_same_rows, frame, rows_of, table_rows
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_of,
+    stopping_at_write,
+    table_rows,
+    touched_parts,
+)
 
 
 def write_plain_csv(path: Path, header, rows) -> str:
@@ -23,14 +31,16 @@ def write_plain_csv(path: Path, header, rows) -> str:
 
 
 @pytest.fixture(scope="module")
-def raw_dir(awkward_dir, tmp_path_factory) -> Path:
+def raw_dir(spark, awkward_dir, tmp_path_factory):
     """The exports as another program would write them, with their columns in reverse order."""
     folder = tmp_path_factory.mktemp("raw")
     for table, columns in EXPORTS.items():
         header = list(columns)[::-1]
         rows = [[row[name] for name in header] for row in table_rows(awkward_dir, table)]
         write_plain_csv(folder / f"{table}.csv", header, rows)
-    return folder
+    declared = ",".join(f"{table}.csv" for table in EXPORTS)
+    with scoped_settings(spark, {csv_files.MULTILINE_SETTING: declared}):
+        yield folder
 
 
 def test_ingestion_stores_every_row_typed_and_accounts_for_every_null(
@@ -79,17 +89,44 @@ def test_camel_case_export_without_delivery_numbers(spark, tmp_path):
     assert tuple(row) == ("", "NA", 7, None, -3.0, None, 1)
 
 
-@pytest.mark.parametrize("remark, is_split", [('say "hi", twice', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(
-    spark, tmp_path, monkeypatch, remark, is_split
-):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 100)
-    rows = [(str(n), remark) for n in range(200)]
-    path = write_plain_csv(tmp_path / "large.csv", ["n", "remark"], rows)
+@pytest.mark.parametrize("multiline", ["", "mixed.csv"])
+@pytest.mark.parametrize("header_end", [b"\n", b"\r\n"])
+def test_lf_and_crlf_both_end_a_record(spark, tmp_path, header_end, multiline):
+    records = b'1,x\r\n2,y\n3,"z"\r\n\r\n4,\r\n5,""\n6,\0\na,b\r\n7\n8,w'
+    (tmp_path / "mixed.csv").write_bytes(b"a,b" + header_end + records)
+    expected = [*map(list, zip("123456a78", ["x", "y", "z", None, "", "\0", "b", None, "w"]))]
+    with scoped_settings(spark, {csv_files.MULTILINE_SETTING: multiline}):
+        named = csv_files.read_csv(spark, str(tmp_path / "mixed.csv"))
+        header, cells = csv_files.read_cells(spark, str(tmp_path / "mixed.csv"))
+    assert named.columns == header == ["a", "b"] and named.count() == 9
+    assert list(map(list, named.collect())) == [row.cells for row in cells.collect()] == expected
+
+
+def test_a_file_with_stray_quotes_is_split_among_tasks(spark, tmp_path):
+    lines = [f'{n},5" disk\r\n{n},"say ""hi"", twice"\n' for n in range(100)]
+    (tmp_path / "large.csv").write_text("n,remark\n" + "".join(lines), newline="")
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = csv_files.read_csv(spark, path).withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(row[:2] for row in read) == sorted(rows)
-    assert (len({row.task for row in read}) > 1) == is_split
+        rows = csv_files.read_csv(spark, str(tmp_path / "large.csv"))
+        read = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.remark for row in read) == {'5" disk': 100, 'say "hi", twice': 100}
+    assert len({row.task for row in read}) > 1
+
+
+@pytest.mark.parametrize("row", [("two\r\nlines", "x"), ("x", "two\nlines")])
+def test_a_quoted_line_break_stops_the_job_unless_the_table_is_declared(spark, tmp_path, row):
+    path = write_plain_csv(tmp_path / "notes.csv", ["a", "b"], [row])
+    opened_without_a_scan = csv_files.read_csv(spark, path)
+    with pytest.raises(Exception, match=csv_files.MULTILINE_SETTING):
+        opened_without_a_scan.count()
+    with scoped_settings(spark, {csv_files.MULTILINE_SETTING: "other.csv,notes.csv"}):
+        assert csv_files.read_csv(spark, path).collect() == [row]
+
+
+@pytest.mark.parametrize("text", ["plain", "a\nb", "ends in CR\r"])
+def test_a_written_table_declares_its_own_line_breaks(spark, tmp_path, text):
+    csv_files.write_csv(frame(spark, [(1, text)], "n int, remark string"), str(tmp_path))
+    assert csv_files.read_csv(spark, str(tmp_path)).collect() == [("1", text)]
+    assert (tmp_path / "_MULTILINE").exists() == (text != "plain")
 
 
 def test_header_names_survive_a_csv_table(spark, tmp_path):
@@ -153,16 +190,29 @@ def pairs(spark, rows):
 
 
 def test_upserts_replace_by_key_in_commit_order_and_across_compaction(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), ["k"], max_layers=2), {}
+    table, expected = UpsertTable(spark, str(tmp_path), ["k"], F.col("k") % 2, fan_in=2), {}
     for delivery, keys in [(7, [1, 2]), (3, [2, 3]), (-5, []), (9, [1]), (4, [3, 4])]:
         rows = {key: f"from {delivery}" for key in keys}
         assert table.commit(delivery, pairs(spark, list(rows.items())))
         expected |= rows
         reopened = UpsertTable(spark, str(tmp_path), ["k"]).read()
         assert sorted(map(tuple, reopened.collect())) == sorted(expected.items())
-        assert len({Path(name).parent for name in reopened.inputFiles()}) <= 2
+        layers = {Path(name).parent for name in reopened.inputFiles()}
+        assert max(Counter(layer.name for layer in layers).values()) <= 2
     assert not table.commit(3, pairs(spark, [(2, "again")]))
-    assert table.deliveries() == [7, 3, -5, 9, 4]
+    assert [delivery for delivery in range(-9, 12) if table.holds(delivery)] == [-5, 3, 4, 7, 9]
+
+
+def test_layers_are_merged_by_generation_and_only_in_the_parts_that_grow(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), F.col("k"), fan_in=3)
+    table.commit("history", pairs(spark, [(0, "old")]))
+    with touched_parts() as touched:
+        for delivery in range(10):
+            table.commit(delivery, pairs(spark, [(1, str(delivery))]))
+    assert list(touched.values()) == [{1}]
+    assert sorted(row.v for row in table.read({1}).collect()) == list("0123456789")
+    assert (len(table.read({1}).inputFiles()), table.read({5}).count()) == (2, 0)
+    assert table.latest().collect() == [(1, "9")]
 
 
 def test_a_failed_or_unmarked_write_is_no_delivery(spark, tmp_path):
@@ -170,10 +220,8 @@ def test_a_failed_or_unmarked_write_is_no_delivery(spark, tmp_path):
     table.commit(1, pairs(spark, [(1, "kept")]))
     with pytest.raises(Exception, match="no power"):
         table.commit(2, spark.range(1).selectExpr("2 AS k", "string(raise_error('no power')) AS v"))
-    unmarked = pairs(spark, [(2, "half")]).write
-    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        str(tmp_path / "00000001_changes_2_abc")
-    )
+    with stopping_at_write(1), pytest.raises(InterruptedError):
+        table.commit(2, pairs(spark, [(2, "half")]))
     assert [row.v for row in table.read().collect()] == ["kept"]
     assert table.commit(2, pairs(spark, [(2, "whole")]))
     assert sorted(row.v for row in table.read().collect()) == ["kept", "whole"]

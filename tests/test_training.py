@@ -2,6 +2,7 @@ import json
 import math
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -16,11 +17,18 @@ from cohortlens.model.bundle import Bundle
 from cohortlens.model.network import Network, tally
 from cohortlens.model.runs import read_runs
 from cohortlens.model.training import Settings, train, train_side_by_side, validate
-from cohortlens.plans import chain, training, tuning
+from cohortlens.plans import chain, experiments, training, tuning
 from cohortlens.plans.feature_table import feature_rows
 from cohortlens.sources.feature_files import TrainingFrame
 from tests.awkward_data import FEATURES, awkward_tables, bundle_row
-from tests.support import assert_same_rows, frame, rows_of, sample_dir, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    lead_over_majority,
+    rows_of,
+    sample_dir,
+    write_tables,
+)
 
 QUICK = Settings(epochs=2, hidden_units=8)
 
@@ -68,10 +76,20 @@ def shards(spark):
     listed = frame(spark, rows, "id long, x array<double>, target int")
     examples = listed.select("id", "target", as_features(F.col("x"), ["a", "b"]))
     split = training.split_three_ways(TrainingFrame(examples, ["id"]), Settings())
-    with training.scaled_shards(split, 42) as (_, dealt):
+    with training.scaled_shards(split, Settings()) as (_, dealt):
         yield dealt
 
 
+@pytest.mark.parametrize("rows, tasks", [(1000, 4), (10_000, 40)])
+def test_tasks_grow_in_proportion_to_the_rows(spark, rows, tasks):
+    features = as_features(F.array(F.col("id").cast("double")), ["x"])
+    examples = spark.range(rows).select("id", F.expr("int(id % 2) AS target"), features)
+    settings = Settings(rows_per_shard=200)
+    split = training.split_three_ways(TrainingFrame(examples, ["id"]), settings)
+    with training.scaled_shards(split, settings) as (_, dealt):
+        assert dealt.sum(lambda shard, blocks: np.ones(1)) == [tasks]
+
+
 EAGER = Settings(epochs=40, hidden_units=16, learning_rate=0.05, batch_size=16, patience=2)
 
 
@@ -152,9 +170,9 @@ def test_training_on_a_csv_table_leaves_bundle_metrics_and_runs(spark, keyless_c
     assert (len(matrix), sum(cell["enrolments"] for cell in matrix)) == (4, 41)
     assert Bundle.load(spark, str(output / "bundle")).feature_columns == ["a", "b"]
     first, second = read_runs(spark, str(output / "runs")).orderBy("run_name").collect()
-    assert (first.parameters["seed"], second.parameters["seed"]) == ("42", "7")
+    assert (first.params.seed, second.params.seed, second.settings["patience"]) == (42, 7, "5")
     assert (second.experiment, len(second.history)) == ("trial", 2)
-    assert second.f1_score == metrics["f1_score"]
+    assert second.metrics.f1_score == metrics["f1_score"]
 
 
 def test_tuning_resumes_without_recording_a_trial_twice(spark, keyless_csv, tmp_path, monkeypatch):
@@ -175,7 +193,7 @@ def test_tuning_resumes_without_recording_a_trial_twice(spark, keyless_csv, tmp_
     best = max(trials, key=lambda trial: trial.f1_score)
     assert [trial for trial in trials if trial.is_best] == [best]
     assert Bundle.load(spark, f"{output}/bundle").version == best.trial
-    (winner,) = tuning.best_runs(spark, f"{output}/runs").collect()
+    (winner,) = experiments.best_runs(spark, f"{output}/runs").collect()
     assert winner.run_name == best.run_name
 
 
@@ -204,10 +222,27 @@ def test_continued_training_equals_plain_full_batch_adam(spark, awkward_dir, tmp
     assert saved.network.values == pytest.approx(last.values)
 
 
-def lead_over_majority(rows: list[dict]) -> float:
-    labels = [row.get("target_label") or ["At_Risk", "Good"][row["target"]] for row in rows]
-    right = sum(label == row["prediction"] for label, row in zip(labels, rows))
-    return (right - max(Counter(labels).values())) / len(rows)
+def test_the_chain_repeats_what_changed_files_or_settings_bear_on(spark, tmp_path, monkeypatch):
+    ran, tables = [], awkward_tables()
+
+    def run_in_name_only(session, folder, stages, inputs):
+        run_stages(session, folder, {name: partial(ran.append, name) for name in stages}, inputs)
+        raise InterruptedError
+
+    def stages_run(settings: Settings) -> list[str]:
+        ran.clear()
+        with pytest.raises(InterruptedError):
+            chain.raw_files_to_predictions(spark, raw_dir, str(tmp_path / "work"), settings)
+        return ran
+
+    run_stages, raw_dir = chain.run_stages, write_tables(tmp_path / "raw", **tables)
+    monkeypatch.setattr(chain, "run_stages", run_in_name_only)
+    assert len(stages_run(QUICK)) == 5 and stages_run(QUICK) == []
+    assert stages_run(EAGER) == ["training", "requests", "answers"]
+    write_tables(tmp_path / "raw", student_vle=tables["student_vle"][1:])
+    assert len(stages_run(EAGER)) == 5
+    with pytest.raises(FileNotFoundError):
+        chain.raw_files_to_predictions(spark, f"{raw_dir}-absent", str(tmp_path / "work"), EAGER)
 
 
 def test_the_chain_resumes_serves_what_it_trained_and_beats_the_majority(
@@ -238,7 +273,9 @@ def test_early_warning_beats_the_majority_and_scores_the_same_once_saved(spark,
     assert {row["split"] for row in rows} == {"train", "test"}
     assert lead_over_majority([row for row in rows if row["split"] == "test"]) >= 0.05
     scored = training.score_early_warning(spark, data_dir, str(tmp_path / "bundle"))
-    assert_same_rows(scored.join(trained, ENROLMENT, "left_semi"), trained.select(*scored.columns))
+    columns = [*ENROLMENT, "probability_good", "prediction"]
+    labelled = scored.join(trained, ENROLMENT, "left_semi")
+    assert_same_rows(labelled.select(*columns), trained.select(*columns))
 
 
 def test_the_learning_curve_has_every_epoch_once_and_ends_with_the_best(spark, awkward_dir):
