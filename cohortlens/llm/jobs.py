@@ -20,7 +20,7 @@ from cohortlens.llm.substring_dedup import find_repeated_passages
 from cohortlens.llm.token_files import TokenLayout, read_token_files, write_token_files
 from cohortlens.llm.tokenizing import TextTokenizer, count_tokens
 from cohortlens.llm.toxicity import fit_toxicity_model
-from cohortlens.llm.vocabularies import id_bytes, vocabulary_file
+from cohortlens.llm.vocabularies import vocabulary_file
 from cohortlens.llm.warc import read_archives, write_archives
 from cohortlens.sources.workspace import new_folder
 
@@ -63,12 +63,8 @@ def export_token_files(
     folder = output_dir or new_folder(spark, "tokens")
     docs = read_corpus_table(spark, data_dir)
     write_token_files(docs, folder, word_tokenizer(tokenizer_dir), TokenLayout(END_ID))
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(id_bytes(F.col("ids"))).alias("ids_crc32"),
-    )
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", _id_count("ids"), F.crc32("ids").alias("ids_crc32"))
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import shards
-from cohortlens.llm.arrays import blocks, lists_of, offsets_of
+from cohortlens.llm.arrays import blocks, id_bytes, lists_of, offsets_of
 from cohortlens.llm.documents import whole_text
 from cohortlens.llm.shards import ShardFile, open_shard
 from cohortlens.llm.steps import settle
@@ -78,15 +78,19 @@ def write_token_files(
     return shards.commit_manifest(entries, folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per written document: ``doc_id``, its ``start`` in the stream and its ``ids``, end id included."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Per written document: ``doc_id``, its ``start`` in the stream and its ``ids``, end id included.
+
+    The ids are an array or, ``as_bytes``, little-endian 32-bit integers.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_shard(entry["path"]) as source:
-                yield from TokenShard(source).documents(entry["first_token"])
+                for docs in TokenShard(source).documents(entry["first_token"]):
+                    yield docs.set_column(2, "ids", id_bytes(docs["ids"])) if as_bytes else docs
 
-    schema = "doc_id long, start long, ids array<int>"
+    schema = f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
     return shards.shards_to_read(spark, folder).mapInArrow(read, schema)
 
 

@@ -1,15 +1,8 @@
-"""Finding the vocabulary files of public tokenizers, and the binary form of token ids."""
+"""Finding the vocabulary files of public tokenizers."""
 
 import os
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from cohortlens.llm.arrays import offsets_of
-
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in a local folder, by default the one that ``TOKENIZER_DIR`` names.
@@ -20,16 +13,3 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     if not folder:
         raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR")
     return Path(folder, name)
-
-
-def id_bytes(ids: Column) -> Column:
-    """An array of token ids as little-endian unsigned 32-bit integers. Null gives no bytes."""
-
-    @F.arrow_udf("binary")
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        offsets = 4 * offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        content = lists.flatten().to_numpy().astype("<i4", copy=False)
-        buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(content)]
-        return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
-
-    return to_bytes(ids)
