@@ -25,7 +25,7 @@ from cohortlens.operators.profiling import (
 )
 from cohortlens.operators.submissions import assessment_results, with_assessments
 from cohortlens.sources.schemas import EXPORTS, Kind, columns_of
-from cohortlens.sources.tables import locate, open_table, read_raw, read_table, read_tables
+from cohortlens.sources.tables import as_delivered, locate, open_table, read_table, read_tables
 from cohortlens.sources.workspace import materialize
 
 _LARGEST_GROUPS = 15
@@ -43,10 +43,12 @@ def profile_raw_dataset(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     paths = locate(spark, raw_dir, EXPORTS)
     tables = {table: open_table(spark, path, table) for table, path in paths.items()}
+    # Every section looks at the enrolments, so they are parsed once.
+    tables["student_info"] = materialize(tables["student_info"])
     # Only nulls and marks are gaps here. A number column's other junk is not missing but wrong.
     marked = columns_of("student_info", Kind.TEXT, Kind.NUMBER)
     students = (
-        read_raw(spark, paths["student_info"], "student_info")
+        as_delivered(tables["student_info"], paths["student_info"], "student_info")
         .withColumns({name: text_or_null(name) for name in marked})
         .withColumn("target_label", outcome_label("final_result"))
     )

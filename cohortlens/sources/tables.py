@@ -53,7 +53,11 @@ def open_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A table in its delivered schema, with missing marks and numeric text untouched."""
-    rows = open_table(spark, path, table)
+    return as_delivered(open_table(spark, path, table), path, table)
+
+
+def as_delivered(rows: DataFrame, path: str, table: str) -> DataFrame:
+    """Bring what ``open_table`` gave for a path into the delivered schema."""
     return _conform(rows, path, table) if path.endswith((".csv", TYPED_SUFFIX)) else rows
 
 
