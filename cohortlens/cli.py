@@ -139,11 +139,11 @@ def _add_argument(command: argparse.ArgumentParser, name: str, default: Any) ->
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for every job."""
-    parser = argparse.ArgumentParser(prog="cohortlens", description="Learning analytics on Spark.")
+def build_parser(jobs: Sequence[Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with a subcommand for every job, by default for those in ``JOBS``."""
+    parser = argparse.ArgumentParser(prog="cohortlens", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs or JOBS:
         text = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -162,9 +162,9 @@ def _value(parameter: inspect.Parameter, options: dict[str, Any]) -> Any:
     return options[parameter.name]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] | None = None) -> None:
     """Run one job, then show the first rows of its result or save all of them."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, spark = options["job"], build_session(dict(conf.split("=", 1) for conf in options["conf"]))
     result = job(spark, *(_value(parameter, options) for parameter in _parameters(job)))
     if isinstance(result, LiveJob):

@@ -17,9 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortlens.sources import stored
-from cohortlens.sources.schemas import EXPORTS, SERVICE_TABLES, raw_schema
+from cohortlens.sources.schemas import raw_schema
 
-TABLES = [*EXPORTS, *SERVICE_TABLES]
 MIDNIGHT = datetime(2025, 1, 1, tzinfo=UTC)
 
 
@@ -66,10 +65,9 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                database.read_parquet(str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.read_parquet(str(path)).create_view(path.stem)
         return arrow_rows(pa.table(database.sql(statement)))
 
 
