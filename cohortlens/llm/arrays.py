@@ -92,7 +92,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A polynomial hash of the ``width`` items from each position on, padded with zeros at the end."""
+    """A polynomial hash of the ``width`` items from each position on, with zeros after the end."""
     padded = np.concatenate([hashes, np.zeros(width - 1, np.uint64)])
     rolled = hashes.copy()
     for step in range(1, width):

@@ -29,7 +29,7 @@ _ROWS_PER_DECODING = 500
 
 @dataclass(frozen=True)
 class RankedVocabulary:
-    """The bytes of each token by rank, None for an unused rank, and the pattern that splits texts."""
+    """Each token's bytes by rank, None for an unused rank, and the pattern that splits texts."""
 
     tokens: tuple[bytes | None, ...]
     pattern: str = SPLIT_PATTERN
@@ -48,7 +48,7 @@ def encode(text: Column, vocabulary: RankedVocabulary) -> Column:
 
 
 def decode(ids: Column, vocabulary: RankedVocabulary) -> Column:
-    """The bytes that token ids stand for; null if the array or an id is null or an id is unknown."""
+    """The bytes that token ids stand for; null if the array or an id is null or unknown."""
     codec = _Codec(vocabulary)
 
     @F.arrow_udf("binary")
@@ -83,7 +83,8 @@ def _per_block(function: Callable[[pa.Array], pa.Array], text: Column, result_ty
 
 class _Codec:
     def __init__(self, vocabulary: RankedVocabulary):
-        self._pattern, self._merges = regex.compile(vocabulary.pattern), MergeTable(vocabulary.tokens)
+        self._pattern = regex.compile(vocabulary.pattern)
+        self._merges = MergeTable(vocabulary.tokens)
         self._tokens = pa.array(vocabulary.tokens, pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -100,7 +101,7 @@ class _Codec:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         starts = range(0, len(lists), _ROWS_PER_DECODING)
-        return pa.concat_arrays([self._decode(lists.slice(at, _ROWS_PER_DECODING)) for at in starts])
+        return pa.concat_arrays([self._decode(lists.slice(i, _ROWS_PER_DECODING)) for i in starts])
 
     def _decode(self, lists: pa.ListArray) -> pa.Array:
         flat = lists.flatten()

@@ -35,7 +35,7 @@ class CharacterModel:
     log_probabilities: np.ndarray
 
     def extend(self, history: int, symbols: tuple[int, ...]) -> tuple[int, float]:
-        """The history after some symbols, and their log probability. Boundaries in a row are one."""
+        """The history after some symbols, and their log probability. Repeated ends count once."""
         total = 0.0
         for symbol in symbols:
             if gram := history * SYMBOLS + symbol:
@@ -74,7 +74,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _interpolate(counts: np.ndarray) -> np.ndarray:
-    """Witten-Bell smoothing: the more kinds of symbol follow a history, the more a shorter one says."""
+    """Witten-Bell: the more kinds of symbol follow a history, the more a shorter history counts."""
     shorter = _interpolate(counts.sum(axis=0)) if counts.ndim > 1 else 1 / SYMBOLS
     kinds = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1)
     return (counts + kinds * shorter) / (counts.sum(axis=-1, keepdims=True) + kinds)

@@ -59,7 +59,8 @@ class Restorer:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         visible = pc.replace_substring_regex(pc.utf8_lower(texts), rf"[\p{{Cf}}{_MARK}]", "")
-        marked = pc.replace_substring_regex(visible, f"{_SPELT_OUT}|{_ODD_WORD}", rf"{_MARK}\0{_MARK}")
+        suspicious = f"{_SPELT_OUT}|{_ODD_WORD}"
+        marked = pc.replace_substring_regex(visible, suspicious, rf"{_MARK}\0{_MARK}")
         restored = []
         for text in as_objects(marked):
             parts = text.split(_MARK)
@@ -89,7 +90,7 @@ def viterbi(stretch: str, model: CharacterModel) -> str:
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, tuple[int, ...], float]]]:
-    """For each run of one character, its readings: text, model symbols and channel log probability."""
+    """The readings of each run of one character: text, model symbols, channel log probability."""
     for character, run in groupby(stretch):
         count = len(list(run))
         if character.isalpha():

@@ -44,7 +44,7 @@ def _id_count(packed_ids: str) -> Column:
 
 
 def score_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Score every document. A third of the labels is ``held_out`` from training, to measure it by."""
+    """Score every document. A third of the labels is ``held_out`` from training, to test it."""
     docs = read_corpus_table(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
@@ -121,7 +121,8 @@ def round_trip_byte_bpe(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
-    vocabulary = byte_bpe.RankedVocabulary.from_file(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
+    path = vocabulary_file(BYTE_VOCABULARY, tokenizer_dir)
+    vocabulary = byte_bpe.RankedVocabulary.from_file(path)
     coded = byte_bpe.round_trip(whole_text(), vocabulary).alias("coded")
     return read_corpus_table(spark, data_dir).select("doc_id", coded).select(
         "doc_id",

@@ -23,7 +23,7 @@ class BoilerplateRule:
 def find_boilerplate(
     docs: DataFrame, host: Column, rule: BoilerplateRule = BoilerplateRule()
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_lines``, ``removed_lines`` (positions from 0) and clean ``text``.
+    """Per document: ``doc_id``, ``n_lines``, ``removed_lines`` (counted from 0) and clean ``text``.
 
     Lines end at a line feed and are compared without case and white space. A page counts once for
     a line however often it repeats it, and loses every occurrence. Blank lines stay, and so does a

@@ -40,7 +40,7 @@ def frequent_lines(lines: DataFrame, page: str, max_count: int, max_share: float
 
 
 def locate_lines(lines: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per document that has listed lines: ``removed_lines``, their positions, and ``removed_chars``."""
+    """Per document with listed lines: their positions ``removed_lines``, and ``removed_chars``."""
     return (
         look_up(lines, listed, ["host", "line"])
         .groupBy("doc_id")

@@ -46,7 +46,7 @@ class MergeTable:
 
 
 def replay_merges(words: pa.BinaryArray, table: MergeTable) -> pa.ListArray:
-    """The tokens of each word, as if its lowest-ranked, leftmost pair were merged again and again."""
+    """Each word's tokens, as if its lowest-ranked, leftmost pair were merged again and again."""
     return _Replay(words, table).run()
 
 

@@ -84,7 +84,7 @@ def signatures(sets: list[np.ndarray], permutations: int, seed: int) -> np.ndarr
 
 
 def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per text: ``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, and band ``buckets``."""
+    """Per text: ``doc_id``, ``n_shingles``, the set's 128-bit ``digest`` and band ``buckets``."""
     bands, rows = similarity.bands, similarity.band_rows
 
     def sketch_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

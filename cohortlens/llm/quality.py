@@ -85,12 +85,12 @@ def assess_quality(
 def filter_quality(
     docs: DataFrame, host: Column, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The documents that ``assess_quality`` keeps, with all their columns, less the removed lines."""
+    """The documents that ``assess_quality`` keeps, with all columns, less the removed lines."""
     docs = unique_documents(docs)
     losses = _line_losses(docs, host, rules)
     base_failed = let(
         words(whole_text()),
-        lambda found: _fails_base(F.size(found), _repeated_words(found, rules.repeat_window), rules),
+        lambda each: _fails_base(F.size(each), _repeated_words(each, rules.repeat_window), rules),
     )
     kept = without_documents(docs.where(~base_failed), losses.where("depleted"))
     return edit_texts(kept, losses, lambda text, loss: without_lines(text, loss["removed_lines"]))
@@ -134,7 +134,7 @@ def _repeated_words(found: Column, width: int) -> Column:
 
 
 def _repeated_places(values: Column) -> Column:
-    """The ascending places of the values that occur more than once: sorting puts them side by side."""
+    """The ascending places of the values that occur twice, which sorting puts side by side."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
         def is_repeated(item: Column, index: Column) -> Column:

@@ -15,7 +15,8 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         # A plan reads the setting when it is created, hence the new projection.
-        return materialize(rows.select("*"))
+        planned = rows.select("*")
+    return materialize(planned)
 
 
 def look_up(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

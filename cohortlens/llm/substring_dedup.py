@@ -101,7 +101,7 @@ def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
 def _positions(
     packed: DataFrame, layout: np.dtype, mark: Callable[[np.ndarray], None], buckets: int
 ) -> DataFrame:
-    """Per document, the ascending ``positions`` that are known once ``mark`` has seen each bucket."""
+    """Per document, the ascending ``positions`` that are known after ``mark`` on each bucket."""
 
     def answer(bucket: pa.Table) -> pa.Table:
         records = unpack(bucket, layout)

@@ -79,7 +79,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
-    """Per written document: ``doc_id``, its ``start`` in the stream and its ``ids``, end id included.
+    """Per document: ``doc_id``, its ``start`` in the stream and its ``ids``, end id included.
 
     The ids are an array or, ``as_bytes``, little-endian 32-bit integers.
     """

@@ -152,11 +152,12 @@ def _candidate_cues(examples: DataFrame, training: ToxicityTraining) -> list[str
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
     )
-    return [row.cue for row in candidates.orderBy(F.desc("evidence"), "cue").take(training.max_cues)]
+    best_first = candidates.orderBy(F.desc("evidence"), "cue")
+    return [row.cue for row in best_first.take(training.max_cues)]
 
 
 def _cue_patterns(examples: DataFrame, cues: list[str]) -> pa.Table:
-    """Each combination of ``cues`` among the examples, with its numbers of ``toxic`` and ``all``."""
+    """Each combination of ``cues`` among the examples, counted over ``toxic`` ones and ``all``."""
     listed = pa.array(cues, pa.string())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

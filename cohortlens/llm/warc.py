@@ -125,7 +125,9 @@ def _revisits(index: DataFrame) -> DataFrame:
 
 def _records(batches: Iterable[pa.RecordBatch], date: str) -> Iterator[tuple[int | None, bytes]]:
     rows = chain.from_iterable(
-        batch[part].to_pylist() for batch in batches for part in cuts(batch["payload"].fill_null(b""))
+        batch[part].to_pylist()
+        for batch in batches
+        for part in cuts(batch["payload"].fill_null(b""))
     )
     for (page_id, _), alike in groupby(rows, itemgetter("page_id", "content")):
         original = None

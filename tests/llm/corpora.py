@@ -65,7 +65,8 @@ def odd_documents() -> list[dict]:
     """Documents with unique ids, spread over the whole range, and every kind of awkward text."""
     base, passage, footer = prose(1, 120), sentence(2, 60), "All rights reserved by nobody at all."
     texts = [
-        None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "ONE", "one two", "İSTANBUL straße ΟΔΟΣ", "\0 \x01",
+        None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "ONE", "one two", "\0 \x01",
+        "İSTANBUL straße ΟΔΟΣ",
         "no\u00a0break\u2003em\u0085next\x1cfile\u2028line", "e\u0301 é \u0301alone 漢字 🙂🙂 ﬁ",
         "<|endoftext|> it's we'll 12345 x<|startoftext|>y", "# * $ % & | < > " * 3, "a" * 70_000,
         "ha " * 3000, "line\nline\r\n line\nline\n\n \nline", sentence(3, 30_000),
@@ -81,7 +82,7 @@ def odd_documents() -> list[dict]:
 
 
 def odd_pages() -> list[dict]:
-    bodies = [None, "", "<p>é🙂</p>", "<p>é🙂</p>", "a\r\n\r\nWARC/1.1\r\n\r\n", "x" * 300_000, "\0", None]
+    bodies = [None, "", *["<p>é🙂</p>"] * 2, "a\r\n\r\nWARC/1.1\r\n\r\n", "x" * 300_000, "\0", None]
     bodies += [f"<p>{sentence(seed % 40, 50)}</p>" for seed in range(60)]
     urls = [None, "", "http://a.example/x y\r\nWARC-Type: revisit", "https://b.example/ü?q=1"]
     ids = random.Random(1).sample(range(-100, 100), len(bodies))

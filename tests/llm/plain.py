@@ -116,7 +116,12 @@ def near_copies(docs: list[dict], width: int = 2, percent: int = 80) -> list[dic
 
     root = roots(sets, (pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair))))
     return [
-        dict(doc_id=doc_id, n_shingles=len(found), component_id=root[doc_id], kept=root[doc_id] == doc_id)
+        {
+            "doc_id": doc_id,
+            "n_shingles": len(found),
+            "component_id": root[doc_id],
+            "kept": root[doc_id] == doc_id,
+        }
         for doc_id, found in sets.items()
     ]
 
@@ -160,7 +165,7 @@ def quality(docs: list[dict], rules: QualityRules = QualityRules()) -> list[dict
     removed = frequent_positions(
         docs, lambda doc: doc["text"] or "", rules.max_line_documents, rules.max_line_share
     )
-    return [_quality(doc["doc_id"], doc["text"] or "", removed[doc["doc_id"]], rules) for doc in docs]
+    return [_quality(d["doc_id"], d["text"] or "", removed[d["doc_id"]], rules) for d in docs]
 
 
 def _quality(doc_id: int, text: str, removed: list[int], rules: QualityRules) -> dict:

@@ -61,7 +61,8 @@ def test_shards_hold_the_stream_as_equal_sequences_with_masks(spark, tmp_path, e
             assert set(ids.to_pylist()[mask.true_count :]) <= {9}
             stream += ids.filter(mask).to_pylist()
     assert stream == sum(wanted, []) and manifest.count() > 20
-    assert [row.ids for row in read_token_files(spark, str(tmp_path)).sort("start").collect()] == wanted
+    stored = read_token_files(spark, str(tmp_path)).sort("start")
+    assert [row.ids for row in stored.collect()] == wanted
 
 
 def test_a_sequence_is_read_without_a_copy_and_a_shard_is_also_a_stream(spark, tmp_path):
@@ -79,7 +80,8 @@ def test_a_sequence_is_read_without_a_copy_and_a_shard_is_also_a_stream(spark, t
 
 def test_archives_do_not_depend_on_row_order_or_partitioning(spark, tmp_path):
     first = write_archives(pages(spark, odd_pages(), 1), str(tmp_path / "a"), SMALL_FILES)
-    second = write_archives(pages(spark, odd_pages()[::-1] * 2, 5), str(tmp_path / "b c"), SMALL_FILES)
+    reordered = pages(spark, odd_pages()[::-1] * 2, 5)
+    second = write_archives(reordered, str(tmp_path / "b c"), SMALL_FILES)
     assert rows_of(first) == rows_of(second)
     assert contents(tmp_path / "a") == contents(tmp_path / "b c")
 
@@ -113,7 +115,8 @@ def test_every_payload_comes_back_directly_or_through_its_revisit(spark, tmp_pat
         assert holder.payload == payload
         assert len(payload) >= 14 or record.record_type == "response"
     text = b"".join(map(gzip.decompress, contents(tmp_path).values())).decode()
-    revisited = {records[row.refers_to].record_id for row in records.values() if row.payload is None}
+    revisits = [row for row in records.values() if row.payload is None]
+    revisited = {records[row.refers_to].record_id for row in revisits}
     assert set(re.findall(r"WARC-Refers-To: (.*)\r", text)) == revisited != set()
 
 

@@ -1,11 +1,13 @@
-"""Every corpus job against its plain version, on odd, ordinary and empty tables."""
+"""Every corpus job against its plain version and its SQL, on odd, ordinary and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm import jobs
+from cohortlens.llm import jobs, jobs_sql
 from tests.llm import corpora, plain
-from tests.support import assert_same_rows, rows_of, sample_dir, table_rows
+from tests.support import assert_same_rows, rows_of, sample_dir, sql_rows, table_rows
 
 PLAIN = {
     jobs.export_token_files: plain.token_stream,
@@ -17,9 +19,18 @@ PLAIN = {
     jobs.round_trip_byte_bpe: plain.byte_round_trips,
     jobs.dedup_exact_copies: plain.exact_copies,
 }
+STATEMENTS = {
+    jobs.dedup_passages: jobs_sql.REPEATED_PASSAGES,
+    jobs.dedup_near_copies: jobs_sql.NEAR_COPIES,
+    jobs.dedup_lines: jobs_sql.BOILERPLATE,
+    jobs.apply_quality_rules: jobs_sql.QUALITY_VERDICTS,
+    jobs.dedup_exact_copies: jobs_sql.EXACT_COPIES,
+}
 JOBS = [*PLAIN, jobs.score_toxicity, jobs.pack_corpus]
-every_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-exact_jobs = pytest.mark.parametrize("job", PLAIN, ids=lambda job: job.__name__)
+
+
+def for_each(chosen):
+    return pytest.mark.parametrize("job", chosen, ids=lambda job: job.__name__)
 
 
 def expected(job, data_dir: str) -> list[dict]:
@@ -27,51 +38,65 @@ def expected(job, data_dir: str) -> list[dict]:
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> str:
+def folders(spark, tmp_path_factory) -> dict[str, str]:
+    """``unruly`` is ``odd`` with every row twice, a row of nulls and columns whose names clash."""
     docs = corpora.odd_documents()
     labels = [(doc["doc_id"], None, (0, 0, 1, None, 7)[i % 5]) for i, doc in enumerate(docs)]
-    folder = tmp_path_factory.mktemp("odd")
-    return corpora.write_corpus(folder, documents=docs, pages=corpora.odd_pages(), labels=labels)
+    tables = {"documents": docs, "pages": corpora.odd_pages(), "labels": labels}
+    odd = corpora.write_corpus(tmp_path_factory.mktemp("odd"), **tables)
+    unruly = str(tmp_path_factory.mktemp("unruly"))
+    for name in tables:
+        rows = jobs.read_corpus_table(spark, odd, name)
+        nulls = spark.range(1).select(*(F.lit(None) for _ in rows.columns))
+        widened = corpora.with_clashing_columns(rows.union(rows).union(nulls))
+        widened.write.parquet(f"{unruly}/{name}.parquet")
+    empty = corpora.write_corpus(tmp_path_factory.mktemp("empty"))
+    return {"odd": odd, "unruly": unruly, "empty": empty, "sample": sample_dir("sf0.001")}
 
 
 @pytest.fixture(scope="module")
-def unruly_dir(spark, odd_dir, tmp_path_factory) -> str:
-    """The odd tables with every row twice, a row of nulls, and columns whose names clash."""
-    folder = tmp_path_factory.mktemp("unruly")
-    for name in corpora.SCHEMAS:
-        rows = jobs.read_corpus_table(spark, odd_dir, name)
-        nulls = spark.range(1).select(*(F.lit(None) for _ in rows.columns))
-        unruly = corpora.with_clashing_columns(rows.union(rows).union(nulls))
-        unruly.write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+def result(spark, folders):
+    """A job's rows for one of the folders. The first request runs it on all of them at once."""
+    started = {}
+
+    def rows(job, name: str) -> list[dict]:
+        def run(folder: str) -> list[dict]:
+            return rows_of(job(spark, folder).drop("file"))
+
+        if job not in started:
+            with ThreadPoolExecutor(len(folders)) as pool:
+                started[job] = {kind: pool.submit(run, path) for kind, path in folders.items()}
+        return started[job][name].result()
+
+    return rows
 
 
-@exact_jobs
-def test_job_equals_its_plain_version_on_odd_rows(spark, odd_dir, job):
-    assert_same_rows(job(spark, odd_dir).drop("file"), expected(job, odd_dir))
+@for_each(PLAIN)
+@pytest.mark.parametrize("name", ["odd", "sample"])
+def test_job_equals_its_plain_version(result, folders, job, name):
+    assert_same_rows(result(job, name), expected(job, folders[name]))
 
 
-@exact_jobs
-def test_job_equals_its_plain_version_on_the_sample(spark, job):
-    data_dir = sample_dir("sf0.001")
-    assert_same_rows(job(spark, data_dir).drop("file"), expected(job, data_dir))
+@for_each(STATEMENTS)
+@pytest.mark.parametrize("name", ["odd", "sample"])
+def test_job_equals_its_sql(result, folders, job, name):
+    assert_same_rows(result(job, name), sql_rows(folders[name], STATEMENTS[job]))
 
 
-@every_job
-def test_empty_tables_give_no_rows(spark, tmp_path, job):
-    assert job(spark, corpora.write_corpus(tmp_path)).collect() == []
+@for_each(JOBS)
+def test_empty_tables_give_no_rows(result, job):
+    assert result(job, "empty") == []
 
 
-@every_job
-def test_repeated_rows_null_ids_and_clashing_columns(spark, odd_dir, unruly_dir, job):
-    result = job(spark, unruly_dir).drop("file")
-    rows, key = rows_of(result), result.columns[0]
+@for_each(JOBS)
+def test_repeated_rows_null_ids_and_clashing_columns(result, folders, job):
+    rows, key = result(job, "unruly"), "page_id" if job is jobs.archive_pages else "doc_id"
     identified = [row for row in rows if row[key] is not None]
     assert len(rows) - len(identified) == 1
     if job in (jobs.export_token_files, jobs.round_trip_byte_bpe, jobs.score_toxicity):
-        assert len(identified) == 2 * len(table_rows(odd_dir, "documents"))
+        assert len(identified) == 2 * len(result(job, "odd"))
     elif job is jobs.pack_corpus:
-        tokens = sum(row["n_tokens"] for row in expected(jobs.export_token_files, odd_dir))
+        tokens = sum(row["n_tokens"] for row in expected(jobs.export_token_files, folders["odd"]))
         assert sum(row["n_tokens"] for row in identified) == tokens
     else:
-        assert_same_rows(identified, expected(job, odd_dir))
+        assert_same_rows(identified, result(job, "odd"))

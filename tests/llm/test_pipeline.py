@@ -8,12 +8,13 @@ from tests.support import rows_of
 
 def run(spark, data_dir: str, folder) -> dict[str, list[dict]]:
     corpus_pipeline.run(spark, data_dir, str(folder))
-    return {name: rows_of(spark.read.parquet(f"{folder}/{name}")) for name, _ in corpus_pipeline.STAGES}
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    return {name: rows_of(spark.read.parquet(f"{folder}/{name}")) for name in names}
 
 
 def test_each_stage_removes_what_it_is_for_and_leaves_clean_documents_alone(spark, tmp_path):
     story, passage = prose(1, 300), sentence(2, 60)
-    clean = {doc_id: f"{sentence(doc_id, 40)}\n\n{sentence(-doc_id - 99, 30)}" for doc_id in range(10, 30)}
+    clean = {n: f"{sentence(n, 40)}\n\n{sentence(100 + n, 30)}" for n in range(10, 30)}
     texts = clean | {
         0: "too short",
         1: "spam and more spam " * 20,
@@ -23,7 +24,8 @@ def test_each_stage_removes_what_it_is_for_and_leaves_clean_documents_alone(spar
         5: f"{sentence(5, 200)} {passage}",
         6: f"{passage}\n{sentence(6, 200)}",
     }
-    stages = run(spark, corpora.write_corpus(tmp_path, documents=documents(texts)), tmp_path / "out")
+    data_dir = corpora.write_corpus(tmp_path, documents=documents(texts))
+    stages = run(spark, data_dir, tmp_path / "out")
     planted = [sorted({row["doc_id"] for row in rows} - set(clean)) for rows in stages.values()]
     assert planted == [[2, 3, 4, 5, 6], [2, 4, 5, 6], [2, 5, 6], [2, 5, 6], [2, 5, 6]]
     final = documents(clean | {2: texts[2], 5: texts[5], 6: sentence(6, 200)})

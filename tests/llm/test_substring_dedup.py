@@ -14,7 +14,8 @@ def test_the_shortest_repeat_is_found_at_every_alignment_and_a_shorter_one_never
     texts, expected = {}, {}
     for case, (lead, length) in enumerate((a, b) for a in range(15) for b in (12, 13)):
         passage = [f"p{case}-{i}" for i in range(length)]
-        texts[case] = " ".join([f"a{case}-{i}" for i in range(lead)] + passage + ["end"] * (lead % 2))
+        before, after = [f"a{case}-{i}" for i in range(lead)], ["end"] * (lead % 2)
+        texts[case] = " ".join(before + passage + after)
         texts[100 + case] = " ".join([f"b{case}-{i}" for i in range(case % 5)] + passage)
         if length == 13:
             expected[100 + case] = [(case % 5, case % 5 + 13)]
@@ -23,8 +24,10 @@ def test_the_shortest_repeat_is_found_at_every_alignment_and_a_shorter_one_never
 
 def test_windows_are_judged_on_the_input_and_repeats_within_a_document_stay(spark):
     first, second, own = sentence(1, 20), sentence(2, 10), sentence(3, 15)
-    texts = [first, f"{first} {second}", f"x {' '.join(first.split()[-3:])} {second}", f"{own} {own}"]
-    assert spans(find_repeated_passages(table(spark, documents(texts)))) == {1: [(0, 20)], 2: [(1, 14)]}
+    seam = " ".join(first.split()[-3:])
+    texts = [first, f"{first} {second}", f"x {seam} {second}", f"{own} {own}"]
+    found = find_repeated_passages(table(spark, documents(texts)))
+    assert spans(found) == {1: [(0, 20)], 2: [(1, 14)]}
 
 
 @pytest.mark.parametrize(("min_words", "partitions"), [(13, 1), (13, 9), (8, 4), (1, 2)])
@@ -38,7 +41,8 @@ def test_a_tiny_vocabulary_gives_the_plain_result(spark, min_words, partitions):
 
 def test_cutting_keeps_the_other_white_space_rows_and_columns(spark):
     passage = sentence(4, 14)
-    texts = {1: passage, 2: f" Title\n\n{passage}\nlast\tline\n", 3: passage, 4: None, None: passage}
+    framed = f" Title\n\n{passage}\nlast\tline\n"
+    texts = {1: passage, 2: framed, 3: passage, 4: None, None: passage}
     rows = with_clashing_columns(table(spark, documents(texts)))
     cut = remove_repeated_passages(rows)
     assert cut.dtypes == rows.dtypes

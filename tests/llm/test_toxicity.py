@@ -28,7 +28,9 @@ DISGUISED = {
     "id.iot": "idiot",
     "cooooool": "cool",
 }
-UNDISGUISED = ["a good book!", "it is 1995, about $40", "good-looks", "", "漢字 🙂", "you and a friend"]
+UNDISGUISED = [
+    "a good book!", "it is 1995, about $40", "good-looks", "", "漢字 🙂", "you and a friend"
+]
 
 
 @pytest.fixture(scope="module")
