@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.steps import settle
+from cohortlens.llm.steps import look_up, settle
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
@@ -46,24 +46,26 @@ def pack_sequences(
     has a row for each piece: ``doc_id``, its ``token_start`` in the document, ``n_tokens``, the
     ``sequence_id``, its ``offset`` there and the sequence's ``capacity``.
 
-    Pieces of equal length are placed in the order of their ids, so the result does not depend on
-    partitioning. Every row is packed, also one with a repeated or null id. A row whose length is
-    null or not positive has no piece. Other columns are ignored.
+    Pieces of equal length are placed in the order of their ids, so with unique ids the
+    result does not depend on partitioning. Every row is packed, also one with a repeated or null
+    id. A row whose length is null or not positive has no piece. Other columns are ignored.
     """
     costs = dict(transformer_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one sequence length, and only positive ones")
     longest, size = F.lit(max(costs)), F.col("n_tokens")
-    sizes = settle(lengths.select(F.col("doc_id").cast("long"), size.cast("long")))
-    # Equal rows are counted and numbered, so that they can be dealt to different groups.
-    counted = sizes.where(size > 0).groupBy("doc_id", "n_tokens").count()
+    narrow = lengths.select(F.col("doc_id").cast("long"), size.cast("long"))
+    sizes = settle(narrow.withColumn("row", F.monotonically_increasing_id())).where(size > 0)
+    # Rows that an id does not tell apart are dealt by their number, or they would fill one group.
+    repeated = sizes.groupBy("doc_id").count().where("count > 1")
+    row = F.when(F.isnotnull("count") | F.isnull("doc_id"), F.col("row"))
     pieces = (
-        counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        look_up(sizes, repeated, ["doc_id"], "left")
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), size - 1, longest)))
-        .withColumn("lot", F.xxhash64("doc_id", "n_tokens", "copy", "token_start"))
+        .withColumn("lot", F.xxhash64("doc_id", "token_start", row))
         .withColumn("n_tokens", F.least(size - F.col("token_start"), longest))
     )
-    n_pieces = sizes.where(size > 0).agg(F.sum(F.ceil(size / longest))).first()[0] or 1
+    n_pieces = sizes.agg(F.sum(F.ceil(size / longest))).first()[0] or 1
     group = F.pmod("lot", F.lit(math.ceil(n_pieces / group_pieces)))
     dealt = pieces.select("doc_id", "token_start", "n_tokens", group.alias("group"))
     return dealt.groupBy("group").applyInArrow(lambda some: _pack_group(some, costs), _PLACEMENTS)
