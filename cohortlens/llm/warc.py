@@ -42,7 +42,7 @@ class ArchiveSettings:
     all records state; it is a setting because a clock would make every run's bytes differ.
     """
 
-    file_bytes: int = 1 << 30
+    file_bytes: int = 100_000_000
     min_revisit_bytes: int = 0
     date: str = "1970-01-01T00:00:00Z"
     compression_level: int = 6

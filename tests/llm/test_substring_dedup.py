@@ -1,5 +1,7 @@
+import pyarrow as pa
 import pytest
 
+from cohortlens.llm import substring_dedup
 from cohortlens.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm import plain
 from tests.llm.corpora import documents, prose, sentence, table, with_clashing_columns
@@ -49,3 +51,13 @@ def test_cutting_keeps_the_other_white_space_rows_and_columns(spark):
     found = {row["doc_id"]: (row["text"], row["n_chars"]) for row in rows_of(cut)}
     wanted = texts | {2: " Title\n\nlast\tline\n", 3: ""}
     assert found == {doc_id: (text, len(text or "")) for doc_id, text in wanted.items()}
+
+
+def test_a_passage_in_every_document_fills_no_bucket():
+    block = pa.record_batch(
+        {"doc_id": range(5000), "text": [sentence(5, 13)] * 5000, "positions": [[0]] * 5000}
+    )
+    probes = substring_dedup._probes(block, 7, 100)
+    for packed in (probes, substring_dedup._extensions(block, 7, 13, 100)):
+        sizes = list(map(len, packed["records"].to_pylist()))
+        assert max(sizes) < 0.02 * sum(sizes)
