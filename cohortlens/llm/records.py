@@ -1,35 +1,80 @@
-"""Shuffling very many tiny records as a few binary rows.
+"""Shuffling very many tiny records as far fewer binary rows.
 
-A Spark row costs some forty bytes before its content. Records that go to the same bucket are
-therefore packed together, byte column by byte column, so that the shuffle's compression all but
-removes their slowly changing fields.
+A Spark row costs some forty bytes before its content. Records that go the same way are therefore
+packed together, byte column by byte column, so that the shuffle's compression all but removes their
+slowly changing fields. To keep the packs large at any size, a sender addresses at most ``fan_out``
+buckets. Beyond that many, records travel in two or more hops, each of which narrows their bucket.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from cohortlens.llm.arrays import runs
+from cohortlens.llm.arrays import mix, runs
 
 PACKED_SCHEMA = "bucket long, records binary"
 
 
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """A row for each bucket that gets any of a structured array's records, in their order."""
+@dataclass(frozen=True)
+class Exchange:
+    """Brings the records that have the same key together in one of ``buckets`` buckets."""
+
+    fields: list[tuple[str, str]]
+    buckets: int
+    fan_out: int = 4096
+
+    @property
+    def layout(self) -> np.dtype:
+        """The type of the records: their fields and their destination."""
+        return np.dtype([*self.fields, ("bucket", "<u4")])
+
+    def send(self, records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        """Within a task, pack records by their keys, which are well-mixed unsigned integers."""
+        records["bucket"] = keys % self.buckets
+        return _pack(records, self._strides()[0], int(mix(keys.sum(keepdims=True))[0]))
+
+    def receive(
+        self, packed: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply a function to all records of each bucket."""
+
+        def forward(stride: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda rows: pa.table(_pack(unpack(rows), stride, rows["bucket"][0].as_py()))
+
+        def unpack(rows: pa.Table) -> np.ndarray:
+            return _unpack(rows, self.layout)
+
+        for stride in self._strides()[1:]:
+            packed = packed.groupBy("bucket").applyInArrow(forward(stride), PACKED_SCHEMA)
+        return packed.groupBy("bucket").applyInArrow(lambda rows: function(unpack(rows)), schema)
+
+    def _strides(self) -> list[int]:
+        """For each hop, the size of the runs of buckets between which it does not yet decide."""
+        strides = [1]
+        while strides[0] * self.fan_out < self.buckets:
+            strides.insert(0, strides[0] * self.fan_out)
+        return strides
+
+
+def _pack(records: np.ndarray, stride: int, origin: int) -> pa.RecordBatch:
+    """Send each record, in order, to the bucket that ``origin`` picks in its destination's run."""
+    ways = records["bucket"] // stride
     # The narrowest type lets NumPy use a radix sort.
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order]
+    order = np.argsort(ways.astype(np.min_scalar_type(ways.max(initial=0))), kind="stable")
+    ways = ways[order]
     matrix = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-    starts, counts = runs(buckets)
+    starts, counts = runs(ways)
     packed = [matrix[start : start + count].T.tobytes() for start, count in zip(starts, counts)]
-    return pa.record_batch(
-        {"bucket": buckets[starts].astype(np.int64), "records": pa.array(packed, pa.binary())}
-    )
+    buckets = ways[starts].astype(np.int64) * stride + origin % stride
+    return pa.record_batch({"bucket": buckets, "records": pa.array(packed, pa.binary())})
 
 
-def unpack(bucket: pa.Table, layout: np.dtype) -> np.ndarray:
-    """All records of some packed rows."""
+def _unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:
     columns = [
         np.frombuffer(cell.as_buffer(), np.uint8).reshape(layout.itemsize, -1)
-        for cell in bucket["records"]
+        for cell in rows["records"]
     ]
     return np.ascontiguousarray(np.hstack(columns).T).view(layout).ravel()

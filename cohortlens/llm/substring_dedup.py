@@ -16,6 +16,8 @@ which keeps a passage that is everywhere from filling one bucket.
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from cohortlens.llm.documents import (
     unique_documents,
     whole_text,
 )
-from cohortlens.llm.records import PACKED_SCHEMA, pack, unpack
+from cohortlens.llm.records import PACKED_SCHEMA, Exchange
 from cohortlens.llm.steps import settle, shuffle_width
 
 MIN_WORDS = 13
@@ -43,9 +45,9 @@ _BYTES_PER_BUCKET = 6 << 20
 
 # ``known`` marks a record that its own block has already shown to be a hit, or a repeat.
 # A probe's hash is short because a false hit only costs an extension.
-_PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4")])
-_PROBE = np.dtype([*_PLACE.descr, ("known", "?"), ("hash", "<u4"), ("is_block", "?")])
-_EXTENSION = np.dtype([*_PLACE.descr, ("known", "?"), ("high", "<u8"), ("low", "<u8")])
+_PLACE = [("doc_id", "<i8"), ("position", "<i4")]
+_PROBE = [*_PLACE, ("known", "?"), ("hash", "<u4"), ("is_block", "?")]
+_EXTENSION = [*_PLACE, ("known", "?"), ("high", "<u8"), ("low", "<u8")]
 
 
 def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -84,41 +86,40 @@ def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
     texts, block_words = identified_texts(docs), (min_words + 1) // 2
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_width(docs.sparkSession), math.ceil(total_bytes / _BYTES_PER_BUCKET))
+    anchors, windows = Exchange(_PROBE, buckets), Exchange(_EXTENSION, buckets)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_probes(block, block_words, buckets) for block in blocks(batches))
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_extensions(block, block_words, min_words, buckets) for block in blocks(batches))
-
-    hits = settle(_positions(texts.mapInArrow(probe, PACKED_SCHEMA), _PROBE, _mark_hits, buckets))
-    extensions = texts.join(hits, "doc_id").mapInArrow(extend, PACKED_SCHEMA)
-    repeats = _positions(extensions, _EXTENSION, _mark_later_copies, buckets)
+    hits = settle(_positions(texts, partial(_probes, block_words), anchors, _mark_hits))
+    extend = partial(_extensions, block_words, min_words)
+    repeats = _positions(texts.join(hits, "doc_id"), extend, windows, _mark_later_copies)
     spans = _maximal_spans(F.col("positions"), min_words)
     return settle(repeats.select("doc_id", spans.alias("spans")))
 
 
-def _positions(
-    packed: DataFrame, layout: np.dtype, mark: Callable[[np.ndarray], None], buckets: int
-) -> DataFrame:
-    """Per document, the ascending ``positions`` that are known after ``mark`` on each bucket."""
+def _positions(texts: DataFrame, make: Callable, questions: Exchange, mark: Callable) -> DataFrame:
+    """Per document, the ascending ``positions`` of the records that end up known.
+
+    ``make`` turns a block of texts into records, and ``mark`` then sees each bucket of them.
+    """
+    answers = replace(questions, fields=_PLACE)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (make(block, questions) for block in blocks(batches))
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        records = unpack(bucket, layout)
+    def answer(records: np.ndarray) -> pa.Table:
         mark(records)
-        places = np.zeros(np.count_nonzero(records["known"]), _PLACE)
-        for name in _PLACE.names:
+        places = np.zeros(np.count_nonzero(records["known"]), answers.layout)
+        for name, _ in _PLACE:
             places[name] = records[name][records["known"]]
-        return pa.table(pack(places, _document_keys(places) % buckets))
+        return pa.table(answers.send(places, _document_keys(places)))
 
-    answers = packed.groupBy("bucket").applyInArrow(answer, PACKED_SCHEMA)
-    return answers.groupBy("bucket").applyInArrow(_by_document, "doc_id long, positions array<int>")
+    answered = questions.receive(texts.mapInArrow(ask, PACKED_SCHEMA), answer, PACKED_SCHEMA)
+    return answers.receive(answered, _by_document, "doc_id long, positions array<int>")
 
 
-def _probes(block: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+def _probes(width: int, block: pa.RecordBatch, exchange: Exchange) -> pa.RecordBatch:
     """A record for every window of ``width`` words; those at multiples of it are the blocks."""
     offsets, (words, _) = hash_words(block["text"])
-    starts, probes = _windows(block, offsets, np.ones(len(words), bool), width, _PROBE)
+    starts, probes = _windows(block, offsets, np.ones(len(words), bool), width, exchange.layout)
     hashes = window_hashes(words, width)[starts]
     probes["hash"] = hashes >> 32
     probes["is_block"] = probes["position"] % width == 0
@@ -131,7 +132,7 @@ def _probes(block: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     probes["is_block"][spokesmen] = np.logical_or.reduceat(probes["is_block"][order], firsts)
     asks = np.zeros(len(probes), bool)
     asks[spokesmen] = True
-    return _route(probes, asks, hashes, buckets)
+    return _route(probes, asks, hashes, exchange)
 
 
 def _mark_hits(probes: np.ndarray) -> None:
@@ -142,7 +143,9 @@ def _mark_hits(probes: np.ndarray) -> None:
     probes["known"][order[np.repeat(anchored, counts)]] = True
 
 
-def _extensions(block: pa.RecordBatch, hit_width: int, width: int, buckets: int) -> pa.RecordBatch:
+def _extensions(
+    hit_width: int, width: int, block: pa.RecordBatch, exchange: Exchange
+) -> pa.RecordBatch:
     """A record for every window of ``width`` words that contains a hit."""
     offsets, (high, low) = hash_words(block["text"])
     owners = np.repeat(offsets[:-1], pc.list_value_length(block["positions"]).to_numpy())
@@ -150,11 +153,11 @@ def _extensions(block: pa.RecordBatch, hit_width: int, width: int, buckets: int)
     wanted = np.zeros(len(high), bool)
     for shift in range(width - hit_width + 1):
         wanted[np.maximum(hits - shift, owners)] = True
-    starts, windows = _windows(block, offsets, wanted, width, _EXTENSION)
+    starts, windows = _windows(block, offsets, wanted, width, exchange.layout)
     windows["high"] = window_hashes(high, width)[starts]
     windows["low"] = window_hashes(low, width)[starts]
     _mark_later_copies(windows)
-    return _route(windows, ~windows["known"], windows["low"], buckets)
+    return _route(windows, ~windows["known"], windows["low"], exchange)
 
 
 def _mark_later_copies(windows: np.ndarray) -> None:
@@ -179,18 +182,17 @@ def _windows(
 
 
 def _route(
-    records: np.ndarray, asks: np.ndarray, hashes: np.ndarray, buckets: int
+    records: np.ndarray, asks: np.ndarray, hashes: np.ndarray, exchange: Exchange
 ) -> pa.RecordBatch:
     """Records that ask meet their equals. The others only pass through, spread by document."""
-    return pack(records, np.where(asks, hashes, _document_keys(records)) % buckets)
+    return exchange.send(records, np.where(asks, hashes, _document_keys(records)))
 
 
 def _document_keys(records: np.ndarray) -> np.ndarray:
     return mix(records["doc_id"].astype(np.uint64))
 
 
-def _by_document(bucket: pa.Table) -> pa.Table:
-    places = unpack(bucket, _PLACE)
+def _by_document(places: np.ndarray) -> pa.Table:
     ids = pa.array(places["doc_id"]).dictionary_encode()
     ordered = np.sort(ids.indices.to_numpy().astype(np.int64) << 32 | places["position"])
     firsts, _ = runs(ordered >> 32)

@@ -1,7 +1,10 @@
+from functools import partial
+
 import pyarrow as pa
 import pytest
 
 from cohortlens.llm import substring_dedup
+from cohortlens.llm.records import Exchange
 from cohortlens.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm import plain
 from tests.llm.corpora import documents, prose, sentence, table, with_clashing_columns
@@ -41,6 +44,14 @@ def test_a_tiny_vocabulary_gives_the_plain_result(spark, min_words, partitions):
     assert kept == plain.kept_words(docs, min_words)
 
 
+def test_records_that_travel_in_several_hops_meet_all_the_same(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_BYTES_PER_BUCKET", 500)
+    monkeypatch.setattr(substring_dedup, "Exchange", partial(Exchange, fan_out=4))
+    docs = documents([" ".join(prose(seed, 60, vocabulary=2)) for seed in range(100)])
+    found = find_repeated_passages(table(spark, docs, 8))
+    assert {row.doc_id: plain.words(row.text) for row in found.collect()} == plain.kept_words(docs)
+
+
 def test_cutting_keeps_the_other_white_space_rows_and_columns(spark):
     passage = sentence(4, 14)
     framed = f" Title\n\n{passage}\nlast\tline\n"
@@ -57,7 +68,8 @@ def test_a_passage_in_every_document_fills_no_bucket():
     block = pa.record_batch(
         {"doc_id": range(5000), "text": [sentence(5, 13)] * 5000, "positions": [[0]] * 5000}
     )
-    probes = substring_dedup._probes(block, 7, 100)
-    for packed in (probes, substring_dedup._extensions(block, 7, 13, 100)):
+    probes = substring_dedup._probes(7, block, Exchange(substring_dedup._PROBE, 100))
+    windows = substring_dedup._extensions(7, 13, block, Exchange(substring_dedup._EXTENSION, 100))
+    for packed in (probes, windows):
         sizes = list(map(len, packed["records"].to_pylist()))
         assert max(sizes) < 0.02 * sum(sizes)
