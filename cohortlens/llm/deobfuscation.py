@@ -9,7 +9,7 @@ most probable under the channel and a character language model together.
 import heapq
 import string
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -31,6 +31,7 @@ SEPARATORS = " \t\n.,_-*"
 # letters, a separator that is not meant, and a letter written more often than meant.
 _SWAPPED, _LITERAL, _SPACED, _STRETCHED = -2.0, -4.0, -1.5, -2.5
 _BEAM = 32
+_REMEMBERED_STRETCHES, _REMEMBERED_LENGTH = 1 << 15, 256
 
 _SIGN = f"[{''.join(LOOK_ALIKES)}]"
 _GLYPH, _NO_GLYPH = rf"[\pL{_SIGN[1:]}", rf"[^\pL{_SIGN[1:]}"
@@ -55,7 +56,8 @@ class Restorer:
     """Restores arrays of texts within a task. Stretches with a single reading are not decoded."""
 
     def __init__(self, model: CharacterModel):
-        self._decode = lru_cache(1 << 15)(lambda stretch: viterbi(stretch, model))
+        self._viterbi = partial(viterbi, model=model)
+        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._viterbi)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         visible = pc.replace_substring_regex(pc.utf8_lower(texts), rf"[\p{{Cf}}{_MARK}]", "")
@@ -68,6 +70,9 @@ class Restorer:
             restored.append("".join(parts))
         return pa.array(restored, pa.string())
 
+    def _decode(self, stretch: str) -> str:
+        return (self._remembered if len(stretch) <= _REMEMBERED_LENGTH else self._viterbi)(stretch)
+
 
 def viterbi(stretch: str, model: CharacterModel) -> str:
     """The most probable reading of a lower-case stretch that starts and ends at word boundaries."""

@@ -15,7 +15,7 @@ from cohortlens.llm.arrays import as_objects, cuts, lists_of, offsets_of, split_
 
 ENCODING_BLOCK_BYTES = 8 << 20
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 10 << 20
 _WORDS_PER_CALL = 256
 _PUNCTUATED_LETTER = "([A-Za-zß-öø-ÿ])([.,;:!?])"
 
@@ -84,7 +84,9 @@ class _WordEncoder:
         known = len(self._words)
         merged = pa.concat_arrays([self._words, words.dictionary]).dictionary_encode()
         ids = pa.concat_arrays([self._ids, *self._encode(as_objects(merged.dictionary[known:]))])
-        self._words, self._ids = merged.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        sizes = pc.binary_length(merged.dictionary).to_numpy()
+        kept = sizes.cumsum().searchsorted(_REMEMBERED_BYTES)
+        self._words, self._ids = merged.dictionary[:kept], ids[:kept]
         per_word = ids.take(merged.indices[known:].take(words.indices))
         return lists_of(per_word.offsets.to_numpy()[offsets], per_word.values)
 
