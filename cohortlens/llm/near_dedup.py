@@ -3,10 +3,10 @@
 The pairs of a bucket are never listed, and none is passed over:
 
 1. Documents with equal sets are represented by the first of them.
-2. Every member of a bucket is compared with the bucket's first member. That is linear work, and it
-   unites nearly all of a family of copies, however large.
-3. Where a bucket still spans several components, its members are compared across components, in
-   tiles of bounded size that return only the links which unite something.
+2. Every member of a bucket *follows* the bucket's first member and is compared with it. That is
+   linear work, and it unites nearly all of a family of copies, however large.
+3. Where the followers of one document still span several components, they are compared across
+   components, in tiles of bounded size that return only the links which unite something.
 
 So two documents that share a bucket end in one component unless their sets were found to differ.
 """
@@ -55,7 +55,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     banded = without_documents(worded, twins).select(
         "doc_id", "n_shingles", F.explode("buckets").alias("bucket")
     )
-    members = settle(_sharing(banded, "bucket"))
+    members = settle(_sharing(banded, "bucket").drop("bucket").distinct())
     sets = settle(full_sets(texts.join(members, "doc_id", "left_semi"), similarity))
 
     followers = members.where("doc_id != first")
@@ -76,50 +76,45 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _links_to_first(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = followers.select("doc_id", "first").distinct()
-    both = pairs.join(sets, "doc_id").join(sets.toDF("first", "others"), "first")
+    both = followers.join(sets, "doc_id").join(sets.toDF("first", "others"), "first")
     compared = (F.array_intersect("shingles", "others"), F.col("shingles"), F.col("others"))
     linked = similarity.holds(*(F.size(shingles).cast("long") for shingles in compared))
     return both.where(linked).select("doc_id", "first")
 
 
 def _links_across_components(
-    members: DataFrame, sets: DataFrame, similarity: Similarity
+    followers: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Links between components that meet in a bucket.
+    """Links between the components that meet among the followers of one document.
 
-    The bucket's largest component and the other members, the strays, are dealt into blocks. Every
+    Their largest component and the other followers, the strays, are dealt into blocks. Every
     block of strays forms a tile with every block; the largest component never meets itself.
     """
-    parts = members.groupBy("bucket", "component").agg(
-        F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
+    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    mixed = (
+        followers.groupBy("first", "component")
+        .agg(weight)
+        .groupBy("first")
+        .agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("weight"))
+        .where("weight > main.weight")
     )
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component")).alias("largest"),
-        F.sum("weight").alias("weight"),
-        F.bit_xor("roster").alias("roster"),
-    )
-    # Many bands bring the same documents together, and one of those buckets is enough.
-    mixed = buckets.where("weight > largest.weight").dropDuplicates(["roster", "largest", "weight"])
-
-    stray_blocks = F.ceil((F.col("weight") - F.col("largest.weight")) / _TILE_WEIGHT)
-    main_blocks = F.ceil(F.col("largest.weight") / _TILE_WEIGHT)
-    is_stray, lot = F.col("component") != F.col("largest.component"), F.xxhash64("doc_id")
+    stray_blocks = F.ceil((F.col("weight") - F.col("main.weight")) / _TILE_WEIGHT)
+    main_blocks = F.ceil(F.col("main.weight") / _TILE_WEIGHT)
+    is_stray, lot = F.col("component") != F.col("main.component"), F.xxhash64("doc_id")
     block = F.when(is_stray, F.pmod(lot, stray_blocks)).otherwise(
         stray_blocks + F.pmod(lot, main_blocks)
     )
     partners = F.when(is_stray, stray_blocks + main_blocks).otherwise(stray_blocks)
-    dealt = look_up(members, mixed, ["bucket"]).select(
-        "doc_id", "bucket", "component", block.alias("block"), partners.alias("partners")
+    dealt = look_up(followers, mixed, ["first"]).select(
+        "doc_id", "first", "component", block.alias("block"), partners.alias("partners")
     )
     tiles = (
         dealt.join(sets, "doc_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumn("tile", F.sort_array(F.array("block", "partner")))
-        .select("bucket", "tile", "block", "component", "shingles")
+        .select("first", "tile", "block", "component", "shingles")
     )
-    return tiles.groupBy("bucket", "tile").applyInArrow(
+    return tiles.groupBy("first", "tile").applyInArrow(
         lambda tile: _unite_tile(tile, similarity), "a long, b long"
     )
 
