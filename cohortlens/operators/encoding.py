@@ -7,7 +7,7 @@ applied to later rows or streams without refitting.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,23 +177,29 @@ class Scaler(_Saved):
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
         """Fit on a ``features`` column. A constant feature gets scale 1."""
-        names = feature_names(rows)
+        return cls.fit_beside(rows, F.lit(None))[0]
+
+    @classmethod
+    def fit_beside(cls, rows: DataFrame, aggregate: Column) -> tuple[Self, Any]:
+        """Fit, and compute another aggregate of the rows in the same pass; None without rows."""
+        names, beside = feature_names(rows), None
         # A computed mean can miss a constant by a rounding error, so constants are found exactly.
         constant = F.min("value") == F.max("value")
         deviation = F.stddev_pop("value")
         # A plain explode adds a filter for empty arrays, which would compute each vector again.
         statistics = (
-            rows.select(F.posexplode_outer("features").alias("position", "value"))
+            rows.select("*", F.posexplode_outer("features").alias("position", "value"))
             .groupBy("position")
             .agg(
                 F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
                 F.when(constant | (deviation == 0), 1.0).otherwise(deviation).alias("scale"),
+                aggregate.alias("beside"),
             )
         )
         mean, scale = [0.0] * len(names), [1.0] * len(names)
         for row in statistics.collect():
-            mean[row.position], scale[row.position] = row.mean, row.scale
-        return cls(names, mean, scale)
+            mean[row.position], scale[row.position], beside = row.mean, row.scale, row.beside
+        return cls(names, mean, scale), beside
 
     def scaled(self) -> Column:
         """The ``features`` column, standardized."""

@@ -129,6 +129,12 @@ def test_a_written_table_declares_its_own_line_breaks(spark, tmp_path, text):
     assert (tmp_path / "_MULTILINE").exists() == (text != "plain")
 
 
+def test_a_table_without_rows_keeps_its_header(spark, tmp_path):
+    csv_files.write_csv(spark.range(9).where("id < 0").groupBy("id").count(), str(tmp_path))
+    read = csv_files.read_csv(spark, str(tmp_path))
+    assert (read.columns, read.count()) == (["id", "count"], 0)
+
+
 def test_header_names_survive_a_csv_table(spark, tmp_path):
     header = ["a", "A", "a ", " a", 'q"1, x.y', "`é`"]
     csv_files.write_csv(spark.range(1).select(*"id id id id id id".split()), str(tmp_path), header)

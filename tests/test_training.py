@@ -336,3 +336,10 @@ def test_an_intake_without_a_past_is_not_predicted(spark, tmp_path):
     tables = awkward_tables()
     tables["student_info"] = [row for row in tables["student_info"] if row[1] == "2024A"]
     assert training.predict_new_presentation(spark, write_tables(tmp_path, **tables)).count() == 0
+
+
+@pytest.mark.parametrize("lines", ["", "0.5,1\n"])
+def test_too_few_rows_stop_the_training(spark, tmp_path, lines):
+    (tmp_path / "table.csv").write_text(f"a,target\n{lines}")
+    with pytest.raises(ValueError, match="too few labelled rows"):
+        training.train_model(spark, str(tmp_path / "table.csv"), str(tmp_path / "model"), QUICK)
