@@ -15,7 +15,7 @@ from cohortlens.llm.documents import (
 )
 from cohortlens.llm.steps import look_up, settle, shuffle_width
 
-_ROWS_PER_SLICE = 100
+_ROWS_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
