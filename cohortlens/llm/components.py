@@ -1,6 +1,6 @@
 """Connected components of a graph whose links stay on the cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortlens.llm.steps import settle
@@ -14,19 +14,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     parents of its two ends (Liu and Tarjan, 2019). Links never multiply and paths halve, until only
     stars are left. Both sides of each join are settled, so Spark can split the links of a hub.
     """
-    edges = settle(_oriented(links.toDF("a", "b")))
-    while not _are_stars(edges):
-        parents = settle(edges.groupBy("high").agg(F.min("low")))
+    links = links.toDF("a", "b")
+    while True:
+        oriented = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+        edges = settle(links.where("a != b").select(*oriented))
+        parents, are_roots = _parents(edges)
+        if are_roots:
+            return parents.toDF("node", "root")
         ends = edges.join(parents.toDF("high", "high_parent"), "high").join(
             parents.toDF("low", "low_parent"), "low", "left"
         )
         to_parent = F.col("low") == F.col("high_parent")
-        moved = ends.select(
+        links = ends.select(
             F.when(to_parent, F.col("high")).otherwise(F.col("high_parent")).alias("a"),
             F.coalesce("low_parent", "low").alias("b"),
         )
-        edges = settle(_oriented(moved))
-    return edges.toDF("node", "root")
 
 
 def follow(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -35,13 +37,16 @@ def follow(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return rooted.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
 
 
-def _oriented(links: DataFrame) -> DataFrame:
-    ends = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
-    return links.where("a != b").select(*ends).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether each node with a lower neighbour has no other link."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return not nodes.where("is_high = 1 AND links > 1").count()
+def _parents(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Each node's smallest lower neighbour, and whether that is its only neighbour for them all."""
+    directions = F.expr("inline(array((high AS node, low AS other), (low AS node, high AS other)))")
+    children = (
+        edges.select(directions)
+        .groupBy("node")
+        .agg(F.min("other").alias("parent"), F.max("other").alias("last"))
+        .where("parent < node")
+    )
+    seen = Observation()
+    counted = children.observe(seen, F.count_if(F.col("last") != F.col("parent")).alias("inner"))
+    parents = settle(counted.drop("last"))
+    return parents, not seen.get["inner"]

@@ -20,6 +20,7 @@ from cohortlens.llm.components import connected_components, follow
 from cohortlens.llm.documents import identified_texts, unique_documents, without_documents
 from cohortlens.llm.minmax_hash import Similarity, full_sets, sketch
 from cohortlens.llm.steps import look_up, settle
+from cohortlens.operators.frames import union_all
 
 # One side of a tile holds about this many shingles, each document counting for some more.
 _TILE_WEIGHT = 1 << 18
@@ -34,45 +35,50 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     links. Repeated ids count once. A row without an id is kept, with null in the other columns.
     """
     docs = unique_documents(docs)
+    classes, steps = _unite(docs, similarity)
+    for step in steps:
+        classes = follow(classes, "component_id", step)
     unidentified = docs.where("doc_id IS NULL").select(F.col("doc_id").cast("long"))
-    classes = _classes(docs, similarity).unionByName(unidentified, allowMissingColumns=True)
-    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    everyone = classes.unionByName(unidentified, allowMissingColumns=True)
+    return everyone.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that ``find_near_copies`` keeps, with all their columns."""
     docs = unique_documents(docs)
-    return without_documents(docs, _classes(docs, similarity).where("doc_id != component_id"))
+    classes, steps = _unite(docs, similarity)
+    twins = classes.where("doc_id != component_id").select("doc_id")
+    absorbed = (step.select(F.col("node").alias("doc_id")) for step in steps)
+    return without_documents(docs, union_all([twins, *absorbed]))
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _unite(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, list[DataFrame]]:
+    """The classes of equal sets, and two tables of components that lead on from their ids."""
     texts = identified_texts(docs)
     sketches = settle(sketch(texts, similarity))
-    worded = sketches.where("n_shingles > 0")
-    equal = _sharing(worded.select("doc_id", "digest"), "digest")
-    twins = settle(equal.where("doc_id != first").select("doc_id", "first"))
+    equal_sets = _firsts(sketches.where("n_shingles > 0"), "digest")
+    own_class = F.coalesce("first", "doc_id").alias("component_id")
+    classed = look_up(sketches, equal_sets, ["digest"], "left")
+    classes = settle(classed.select("doc_id", "n_shingles", own_class, "buckets"))
 
-    banded = without_documents(worded, twins).select(
+    banded = classes.where("n_shingles > 0 AND doc_id = component_id").select(
         "doc_id", "n_shingles", F.explode("buckets").alias("bucket")
     )
-    members = settle(_sharing(banded, "bucket").drop("bucket").distinct())
+    sharing = look_up(banded, _firsts(banded, "bucket"), ["bucket"])
+    members = settle(sharing.drop("bucket").distinct())
     sets = settle(full_sets(texts.join(members, "doc_id", "left_semi"), similarity))
 
     followers = members.where("doc_id != first")
     families = connected_components(_links_to_first(followers, sets, similarity))
     placed = follow(followers.withColumn("component", F.col("doc_id")), "component", families)
     mergers = connected_components(_links_across_components(settle(placed), sets, similarity))
-
-    classes = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    for step in (twins, families, mergers):
-        classes = follow(classes, "component_id", step)
-    return classes
+    return classes.drop("buckets"), [families, mergers]
 
 
-def _sharing(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that share their key with another, and the ``first`` id of those that have it."""
+def _firsts(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that several rows have, and the ``first`` id among those rows."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return look_up(rows, groups.where("size > 1").drop("size"), [key])
+    return groups.where("size > 1").drop("size")
 
 
 def _links_to_first(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
