@@ -10,7 +10,7 @@ contains a whole block of the document that it repeats, wherever it starts. So:
    maximal spans. Hits are grouped by what they grow into, never paired, so a passage shared by a
    million documents costs a million records.
 
-Equal windows are reduced to one document's within each block of text before they are shuffled,
+Equal windows are reduced to one document's within each batch of texts before they are shuffled,
 which keeps a passage that is everywhere from filling one bucket.
 """
 
@@ -43,7 +43,7 @@ MIN_WORDS = 13
 # A bucket gets the windows of about this much text, and so at most half as many records.
 _BYTES_PER_BUCKET = 6 << 20
 
-# ``known`` marks a record that its own block has already shown to be a hit, or a repeat.
+# ``known`` marks a record that its own batch has already shown to be a hit, or a repeat.
 # A probe's hash is short because a false hit only costs an extension.
 _PLACE = [("doc_id", "<i8"), ("position", "<i4")]
 _PROBE = [*_PLACE, ("known", "?"), ("hash", "<u4"), ("is_block", "?")]
@@ -98,12 +98,12 @@ def _repeated_spans(docs: DataFrame, min_words: int) -> DataFrame:
 def _positions(texts: DataFrame, make: Callable, questions: Exchange, mark: Callable) -> DataFrame:
     """Per document, the ascending ``positions`` of the records that end up known.
 
-    ``make`` turns a block of texts into records, and ``mark`` then sees each bucket of them.
+    ``make`` turns a batch of texts into records, and ``mark`` then sees each bucket of them.
     """
     answers = replace(questions, fields=_PLACE)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (make(block, questions) for block in blocks(batches))
+        return (make(batch, questions) for batch in blocks(batches))
 
     def answer(records: np.ndarray) -> pa.Table:
         mark(records)
@@ -116,10 +116,10 @@ def _positions(texts: DataFrame, make: Callable, questions: Exchange, mark: Call
     return answers.receive(answered, _by_document, "doc_id long, positions array<int>")
 
 
-def _probes(width: int, block: pa.RecordBatch, exchange: Exchange) -> pa.RecordBatch:
+def _probes(width: int, batch: pa.RecordBatch, exchange: Exchange) -> pa.RecordBatch:
     """A record for every window of ``width`` words; those at multiples of it are the blocks."""
-    offsets, (words, _) = hash_words(block["text"])
-    starts, probes = _windows(block, offsets, np.ones(len(words), bool), width, exchange.layout)
+    offsets, (words, _) = hash_words(batch["text"])
+    starts, probes = _windows(batch, offsets, np.ones(len(words), bool), width, exchange.layout)
     hashes = window_hashes(words, width)[starts]
     probes["hash"] = hashes >> 32
     probes["is_block"] = probes["position"] % width == 0
@@ -144,16 +144,16 @@ def _mark_hits(probes: np.ndarray) -> None:
 
 
 def _extensions(
-    hit_width: int, width: int, block: pa.RecordBatch, exchange: Exchange
+    hit_width: int, width: int, batch: pa.RecordBatch, exchange: Exchange
 ) -> pa.RecordBatch:
     """A record for every window of ``width`` words that contains a hit."""
-    offsets, (high, low) = hash_words(block["text"])
-    owners = np.repeat(offsets[:-1], pc.list_value_length(block["positions"]).to_numpy())
-    hits = owners + block["positions"].flatten().to_numpy()
+    offsets, (high, low) = hash_words(batch["text"])
+    owners = np.repeat(offsets[:-1], pc.list_value_length(batch["positions"]).to_numpy())
+    hits = owners + batch["positions"].flatten().to_numpy()
     wanted = np.zeros(len(high), bool)
     for shift in range(width - hit_width + 1):
         wanted[np.maximum(hits - shift, owners)] = True
-    starts, windows = _windows(block, offsets, wanted, width, exchange.layout)
+    starts, windows = _windows(batch, offsets, wanted, width, exchange.layout)
     windows["high"] = window_hashes(high, width)[starts]
     windows["low"] = window_hashes(low, width)[starts]
     _mark_later_copies(windows)
@@ -169,14 +169,14 @@ def _mark_later_copies(windows: np.ndarray) -> None:
 
 
 def _windows(
-    block: pa.RecordBatch, offsets: np.ndarray, wanted: np.ndarray, width: int, layout: np.dtype
+    batch: pa.RecordBatch, offsets: np.ndarray, wanted: np.ndarray, width: int, layout: np.dtype
 ) -> tuple[np.ndarray, np.ndarray]:
     """The wanted starts whose window ends inside its document, and a record for each."""
-    owners = np.repeat(np.arange(len(block)), np.diff(offsets))
+    owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
     starts = np.flatnonzero(wanted & (np.arange(len(wanted)) + width <= offsets[1:][owners]))
     owners = owners[starts]
     records = np.zeros(len(starts), layout)
-    records["doc_id"] = block["doc_id"].to_numpy()[owners]
+    records["doc_id"] = batch["doc_id"].to_numpy()[owners]
     records["position"] = starts - offsets[owners]
     return starts, records
 
