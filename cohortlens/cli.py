@@ -82,6 +82,7 @@ JOBS = (
     evaluation.threshold_sweep,
     evaluation.at_risk_watchlist,
     evaluation.served_prediction_quality,
+    evaluation.early_warning_quality_by_day,
     serving.build_request_payloads,
     serving.validate_requests,
     serving.score_requests,

@@ -161,11 +161,16 @@ def deployed_bundle(bundles: DataFrame) -> Bundle | None:
     return Bundle.from_pieces(pieces) if pieces else None
 
 
+def all_complete(bundles: DataFrame) -> Iterator[dict[str, Any]]:
+    """The rows of the complete bundles, fetched as they are needed."""
+    ready = inspect_bundles(bundles).where("is_ready")
+    return (row.asDict(recursive=True) for row in _fetchable(ready).toLocalIterator())
+
+
 def ready_bundles(bundles: DataFrame) -> Iterator[list[Bundle]]:
     """All complete bundles, in groups small enough to be applied in one pass over a table."""
-    ready = inspect_bundles(bundles).where("is_ready")
-    for rows in batched(_fetchable(ready).toLocalIterator(), BUNDLES_PER_PASS):
-        yield [Bundle.from_pieces(row.asDict(recursive=True)) for row in rows]
+    for rows in batched(all_complete(bundles), BUNDLES_PER_PASS):
+        yield [Bundle.from_pieces(row) for row in rows]
 
 
 def read_bundles(spark: SparkSession, location: str) -> DataFrame:

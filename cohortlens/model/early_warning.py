@@ -1,12 +1,13 @@
 """Early-warning models: a bundle, the state that prepares its inputs and the last day it sees."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.domain import CATEGORIES
-from cohortlens.model.bundle import Bundle, newest_complete
+from cohortlens.model.bundle import Bundle, all_complete, newest_complete
 from cohortlens.operators.encoding import Encoder, Medians, Vocabulary
 from cohortlens.sources import files
 from cohortlens.sources.tables import read_raw
@@ -37,16 +38,22 @@ class EarlyWarningModel:
     def find(cls, spark: SparkSession, location: str) -> Self | None:
         """The model saved in a folder, or the newest complete one of a table (``*.parquet``)."""
         if location.endswith(".parquet"):
-            files.require(spark, location, "table of early-warning models")
-            return cls._newest(read_raw(spark, location, "early_warning_bundles"))
+            row = newest_complete(_with_whole_state(spark, location))
+            return cls._from_row(row) if row else None
         bundle, encoder = Bundle.load(spark, location), Encoder.load(spark, location)
         return cls(bundle, encoder, **files.read_json(spark, f"{location}/{_CUTOFF_FILE}"))
 
     @classmethod
-    def _newest(cls, models: DataFrame) -> Self | None:
-        row = newest_complete(models.where(_HAS_WHOLE_STATE))
-        if row is None:
-            return None
+    def find_all(cls, spark: SparkSession, location: str) -> Iterator[Self]:
+        """The model saved in a folder, or every complete one of a table, by cutoff day."""
+        if location.endswith(".parquet"):
+            models = _with_whole_state(spark, location).orderBy("cutoff_day")
+            yield from map(cls._from_row, all_complete(models))
+        else:
+            yield cls.find(spark, location)
+
+    @classmethod
+    def _from_row(cls, row: Mapping[str, Any]) -> Self:
         medians = {entry["measure"]: entry["fill_value"] for entry in row["medians"]}
         levels = {
             category: [entry["level"] for entry in row["levels"] if entry["category"] == category]
@@ -54,3 +61,8 @@ class EarlyWarningModel:
         }
         encoder = Encoder(Medians(medians), Vocabulary(levels))
         return cls(Bundle.from_pieces(row), encoder, row["cutoff_day"])
+
+
+def _with_whole_state(spark: SparkSession, table: str) -> DataFrame:
+    files.require(spark, table, "table of early-warning models")
+    return read_raw(spark, table, "early_warning_bundles").where(_HAS_WHOLE_STATE)

@@ -4,11 +4,14 @@
 own table.
 """
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.domain import AT_RISK, COURSE, ENROLMENT
 from cohortlens.functions.literals import literal_rows
+from cohortlens.functions.numbers import safe_ratio
 from cohortlens.model.bundle import (
     Bundle,
     bundles_at,
@@ -18,9 +21,10 @@ from cohortlens.model.bundle import (
     read_bundles,
     ready_bundles,
 )
+from cohortlens.model.early_warning import EarlyWarningModel
 from cohortlens.model.runs import RUN_SCHEMA, evaluate, new_run, record_runs
 from cohortlens.model.scoring import score
-from cohortlens.operators.enrolments import labelled, with_labels
+from cohortlens.operators.enrolments import CourseData, describe_enrolments, labelled, with_labels
 from cohortlens.operators.evaluation import (
     CELLS,
     METRICS,
@@ -163,3 +167,30 @@ def served_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = labelled(with_labels(read_table(spark, data_dir, "student_info")))
     counts = confusion_counts(served.join(outcomes, ENROLMENT), COURSE)
     return with_metrics(counts).select(*COURSE, cell_total().alias("enrolments"), *CELLS, *METRICS)
+
+
+def early_warning_quality_by_day(
+    spark: SparkSession, data_dir: str, model_location: str | None = None
+) -> DataFrame:
+    """Measure each complete early-warning model at its cutoff day, to see how soon to trust one.
+
+    At_Risk is the positive class: ``precision`` is the share of warnings that came true, and
+    ``recall`` the share of students at risk who were warned. ``at_risk_share`` is the precision of
+    warning everyone. Enrolments without an outcome do not count, and a zero denominator gives 0.
+    The facts are read once for each distinct cutoff day.
+    """
+    location = model_location or f"{data_dir}/early_warning_bundles.parquet"
+    data, models = CourseData.read(spark, data_dir), EarlyWarningModel.find_all(spark, location)
+    results = []
+    for day, of_that_day in groupby(models, lambda model: model.cutoff_day):
+        enrolments = materialize(labelled(describe_enrolments(data.known_by(day))))
+        for model in of_that_day:
+            scored = score(model.encoder.encode(enrolments), model.bundle)
+            cells = confusion_counts(scored).first().asDict()
+            results.append({"model_version": model.bundle.version, "cutoff_day": day, **cells})
+    columns = ["model_version bigint", "cutoff_day int", *(f"{cell} bigint" for cell in CELLS)]
+    counts = literal_rows(spark, results, ", ".join(columns)).withColumns({
+        "enrolments": cell_total(),
+        "at_risk_share": safe_ratio(cell_total(actual=AT_RISK), cell_total()),
+    })
+    return with_metrics(counts, positive=AT_RISK)
