@@ -1,6 +1,8 @@
 """Publishing models, picking them up, and scoring with saved early-warning models."""
 
 import math
+from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -15,7 +17,7 @@ from cohortlens.session import scoped_settings
 from cohortlens.streaming import jobs
 from cohortlens.streaming.live import TRIGGER_SETTING
 from tests import plain_scoring as plain
-from tests.awkward_data import FEATURES, awkward_tables, bundle_row
+from tests.awkward_data import FEATURES, awkward_tables, bundle_row, early_warning_row
 from tests.support import assert_same_rows, at, rows_of, table_rows, write_tables
 
 
@@ -87,12 +89,11 @@ def test_a_half_replaced_folder_keeps_the_earlier_bundle_in_use(spark, tmp_path)
     assert deployed().version == 2
 
 
-def test_the_newest_complete_early_warning_model_scores_with_its_own_state(spark, awkward_dir):
-    model = table_rows(awkward_dir, "early_warning_bundles")[1]
+def plain_early_warnings(spark, data_dir: str, model: dict) -> list[dict]:
     fills = {entry["measure"]: entry["fill_value"] for entry in model["medians"]}
-    enrolments = measures.enrolment_features(spark, awkward_dir)
+    enrolments = measures.enrolment_features(spark, data_dir)
     background = enrolments.drop(*SUBMISSION_MEASURES, *CLICK_MEASURES)
-    early = measures.features_as_of_day(spark, awkward_dir, (model["cutoff_day"],))
+    early = measures.features_as_of_day(spark, data_dir, (model["cutoff_day"],))
     expected = []
     for row in rows_of(background.join(early, ENROLMENT)):
         levels = {f"{category}_{row[category]}": 1.0 for category in CATEGORIES}
@@ -100,17 +101,57 @@ def test_the_newest_complete_early_warning_model_scores_with_its_own_state(spark
         good = plain.probability(fills | known | levels, model)
         expected.append({
             **{name: row[name] for name in ENROLMENT},
-            "model_version": 2,
-            "cutoff_day": 45,
+            "model_version": model["model_version"],
+            "cutoff_day": model["cutoff_day"],
             "filled_count": len(MEASURES) - len(known),
             "unseen_count": len(levels.keys() - model["feature_columns"]),
             "probability_good": good,
             "prediction": plain.label(good),
         })
+    return expected
+
+
+def test_the_newest_complete_early_warning_model_scores_with_its_own_state(spark, awkward_dir):
+    model = table_rows(awkward_dir, "early_warning_bundles")[1]
+    assert (model["model_version"], model["cutoff_day"]) == (2, 45)
+    expected = plain_early_warnings(spark, awkward_dir, model)
     assert_same_rows(training.score_early_warning(spark, awkward_dir), expected)
 
 
-def test_without_a_complete_early_warning_model_nobody_is_scored(spark, tmp_path):
+def test_each_complete_early_warning_model_is_measured_at_its_own_day(spark, awkward_dir, tmp_path):
+    models = [early_warning_row(1, 45), early_warning_row(2, 10), early_warning_row(9, 45)]
+    incomplete = awkward_tables()["early_warning_bundles"][2:]
+    folder = write_tables(tmp_path, early_warning_bundles=models + incomplete)
+    key, enrolments = itemgetter(*ENROLMENT), measures.enrolment_features(spark, awkward_dir)
+    outcomes = {key(row): row["target_label"] for row in rows_of(enrolments)}
+    expected = []
+    for model in models:
+        warnings = plain_early_warnings(spark, awkward_dir, model)
+        seen = Counter((outcomes[key(row)], row["prediction"]) for row in warnings)
+        caught, missed = seen["At_Risk", "At_Risk"], seen["At_Risk", "Good"]
+        alarmed, spared = seen["Good", "At_Risk"], seen["Good", "Good"]
+        total = caught + missed + alarmed + spared
+        expected.append({
+            "model_version": model["model_version"],
+            "cutoff_day": model["cutoff_day"],
+            "true_good": spared,
+            "false_good": missed,
+            "true_at_risk": caught,
+            "false_at_risk": alarmed,
+            "enrolments": total,
+            "at_risk_share": (caught + missed) / total,
+            "accuracy": (caught + spared) / total,
+            "precision": caught / max(caught + alarmed, 1),
+            "recall": caught / (caught + missed),
+            "f1_score": 2 * caught / (2 * caught + missed + alarmed),
+        })
+    table = f"{folder}/early_warning_bundles.parquet"
+    assert_same_rows(evaluation.early_warning_quality_by_day(spark, awkward_dir, table), expected)
+
+
+def test_without_a_complete_early_warning_model_nobody_is_scored(spark, awkward_dir, tmp_path):
     incomplete = awkward_tables()["early_warning_bundles"][2:]
     data_dir = write_tables(tmp_path, early_warning_bundles=incomplete)
     assert training.score_early_warning(spark, data_dir).collect() == []
+    table = f"{data_dir}/early_warning_bundles.parquet"
+    assert evaluation.early_warning_quality_by_day(spark, awkward_dir, table).collect() == []
