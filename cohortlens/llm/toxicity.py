@@ -29,16 +29,15 @@ _ROUNDS = 200
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The classifier is fitted on at most ``max_examples`` labelled documents, chosen by hash.
+    """The classifier is fitted on at most ``max_examples`` distinct texts, chosen by hash.
 
     A word or stem is a candidate if its occurrences speak for a cue rather than an ordinary word
-    by a log-likelihood ratio of ``min_evidence``, and the best ``max_cues`` candidates are fitted.
+    by a log-likelihood ratio of ``min_evidence``, and every candidate is fitted.
     ``discount`` is taken off the number of examples that a cue explains, which removes the
     candidates that only ride along with others.
     """
 
     max_examples: int = 100_000
-    max_cues: int = 5_000
     min_evidence: float = 9.0
     discount: float = 0.01
 
@@ -77,6 +76,7 @@ def fit_toxicity_model(
     """Learn spelling from all texts, and cues from those whose ``doc_id`` has a ``toxic`` label.
 
     Labels other than 0 and 1 are ignored, and of several labels for one id the highest counts.
+    Copies of a text are one example, which is toxic if at least half of its labelled copies are.
     Without labels there are no cues and every text scores 0.5.
     """
     spelling = fit_character_model(docs)
@@ -92,8 +92,15 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     toxic = F.col("toxic").try_cast("int")
     usable = labels.where(toxic.isin(0, 1) & F.col("doc_id").isNotNull())
     verdicts = usable.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
-    chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = identified_texts(unique_documents(docs))
+    distinct = (
+        texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("content"))
+        .join(verdicts, "doc_id")
+        .groupBy("content")
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    )
+    # Settled, so that reading the corpus does not count towards the broadcast's time limit.
+    chosen = settle(distinct.drop("content")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     return texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
@@ -152,8 +159,7 @@ def _candidate_cues(examples: DataFrame, training: ToxicityTraining) -> list[str
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
     )
-    best_first = candidates.orderBy(F.desc("evidence"), "cue")
-    return [row.cue for row in best_first.take(training.max_cues)]
+    return sorted(row.cue for row in candidates.collect())
 
 
 def _cue_patterns(examples: DataFrame, cues: list[str]) -> pa.Table:

@@ -1,5 +1,6 @@
 import math
 import random
+import string
 
 import numpy as np
 import pytest
@@ -86,6 +87,43 @@ def test_disguises_and_length_do_not_hide_an_insult(spark, model):
     assert min(scores[: len(toxic)]) > 0.9 and max(scores[len(toxic) :]) < 0.1
 
 
+def fitted(spark, toxic: list[str], clean: list[str], training=ToxicityTraining()):
+    verdicts = list(enumerate([1] * len(toxic) + [0] * len(clean)))
+    labels = frame(spark, verdicts, "doc_id long, toxic int")
+    return fit_toxicity_model(table(spark, documents(toxic + clean)), labels, training)
+
+
+def remarks(count: int, seed: int = 0) -> list[str]:
+    chance = random.Random(seed)
+    return [" ".join(chance.choices(ORDINARY, k=400)) for _ in range(count)]
+
+
+def rant(count: int) -> str:
+    """A made-up toxic text: an insult, then words of random letters that no other text has."""
+    chance = random.Random(3)
+    words = ("".join(chance.sample(string.ascii_lowercase, 8)) for _ in range(count))
+    return " ".join(["idiot", *words])
+
+
+@pytest.mark.parametrize("endings", [[""] * 300, range(30)], ids=["copies", "near copies"])
+def test_a_long_much_copied_text_crowds_out_no_insult(spark, endings):
+    insulting = [f"{text} {insult}" for text, insult in zip(remarks(60, 1), INSULTS * 15)]
+    long_text = rant(1500)
+    copies = [f"{long_text} {ending}" for ending in endings]
+    crowded = fitted(spark, insulting + copies, remarks(600))
+    *toxic, clean = applied(spark, crowded.score, [*INSULTS, copies[0], "a good book"])
+    assert min(toxic) > 0.9 and clean < 0.1
+
+
+def test_copies_are_one_example_with_the_label_of_most(spark):
+    toxic, clean = [f"{text} idiot" for text in remarks(10, 1)], remarks(40)
+    training = ToxicityTraining(max_examples=50)
+    once = fitted(spark, toxic, clean, training)
+    copied = fitted(spark, toxic + toxic[:1] * 300 + clean[:1], clean + clean[:1], training)
+    assert copied.cues == once.cues and copied.leak == once.leak
+    assert np.array_equal(copied.strengths, once.strengths)
+
+
 def test_without_labels_every_text_scores_one_half(spark, comments):
     unlabelled = fit_toxicity_model(comments, frame(spark, [(1, None)], "doc_id long, toxic int"))
     assert applied(spark, unlabelled.score, ["idiot", ""]) == [0.5, 0.5]
