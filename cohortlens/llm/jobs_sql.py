@@ -44,12 +44,15 @@ covered AS (
 )"""
 
 
-def _judged_lines(page: str, count: int, share: float) -> str:
+def _judged_lines(page: str, count: int, share: float, short_chars: int | None = None) -> str:
+    is_long = "false" if short_chars is None else f"line_chars > {short_chars}"
     return f"""
 judged AS (
-    SELECT *, bare != '' AND pages > {count} AND pages / host_pages > {share}::DOUBLE AS goes
+    SELECT *, bare != '' AND pages > {count}
+              AND ({is_long} OR pages / host_pages > {share}::DOUBLE) AS goes
     FROM (
         SELECT *, count(DISTINCT {page}) OVER (PARTITION BY source, lower(bare)) AS pages,
+               min(length(bare)) OVER (PARTITION BY source, lower(bare)) AS line_chars,
                count(DISTINCT {page}) OVER (PARTITION BY source) AS host_pages
         FROM lines
     )
@@ -116,7 +119,7 @@ GROUP BY doc_id
 """
 
 QUALITY_VERDICTS = f"""
-WITH {_TEXTS}, {_LINES}, {_judged_lines("version", 5, 0.01)},
+WITH {_TEXTS}, {_LINES}, {_judged_lines("version", 5, 0.01, 7)},
 {_windows(5)}, {_covered(5, "count(*) OVER (PARTITION BY doc_id, run) > 1")},
 by_line AS (
     SELECT doc_id, sum(length(bare))::BIGINT AS word_chars,

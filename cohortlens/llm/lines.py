@@ -26,17 +26,27 @@ def hashed_lines(docs: DataFrame, host: Column) -> DataFrame:
     )
 
 
-def frequent_lines(lines: DataFrame, page: str, max_count: int, max_share: float) -> DataFrame:
+def frequent_lines(
+    lines: DataFrame, page: str, max_count: int, max_share: float, short_chars: int | None = None
+) -> DataFrame:
     """The ``host`` and ``line`` pairs found on more than a count and a share of the host's pages.
 
+    If ``short_chars`` is given, the count alone decides for lines with more characters than that.
     ``page`` names the column whose distinct values are counted. Every count is added up within
     each task first, so a large host or a line on every page burdens no single task.
     """
     pages = F.count_distinct(page)
     totals = lines.where("position = 0").groupBy("host").agg(pages.alias("host_pages"))
-    counts = lines.where("line IS NOT NULL").groupBy("host", "line").agg(pages.alias("pages"))
+    counts = (
+        lines.where("line IS NOT NULL")
+        .groupBy("host", "line")
+        .agg(pages.alias("pages"), F.min("n_chars").alias("n_chars"))
+    )
     repeated = look_up(counts.where(F.col("pages") > max_count), totals, ["host"])
-    return repeated.where(F.col("pages") / F.col("host_pages") > max_share).select("host", "line")
+    is_frequent = F.col("pages") / F.col("host_pages") > max_share
+    if short_chars is not None:
+        is_frequent |= F.col("n_chars") > short_chars
+    return repeated.where(is_frequent).select("host", "line")
 
 
 def locate_lines(lines: DataFrame, listed: DataFrame) -> DataFrame:

@@ -31,9 +31,11 @@ class QualityRules:
     Base rules: a document needs ``min_words`` words, and at most ``max_repeat_percent`` of them may
     lie in windows of ``repeat_window`` words that occur twice in it.
 
-    A line is removed where more than ``max_line_documents`` distinct documents of a host have it
-    and these are more than ``max_line_share`` of the host's. Identical texts count as one
-    document, so that a much copied text is left for deduplication to keep once.
+    A line is removed where more than ``max_line_documents`` distinct documents of a host have it,
+    however large the host. Lines of at most ``short_line_chars`` characters besides white space,
+    such as "Yes.", recur by chance, so they must also be in more than ``max_line_share`` of the
+    host's documents. Identical texts count as one document, so that a much copied text is left for
+    deduplication to keep once.
 
     A document that lost lines is depleted if fewer than ``min_remaining_chars`` characters of its
     words remain, or less than ``min_remaining_percent`` of them.
@@ -46,6 +48,7 @@ class QualityRules:
     max_line_share: float = 0.01
     min_remaining_chars: int = 30
     min_remaining_percent: int = 20
+    short_line_chars: int = 7
 
 
 def assess_quality(
@@ -104,7 +107,9 @@ def _fails_base(n_words: Column, n_repeat_words: Column, rules: QualityRules) ->
 def _line_losses(docs: DataFrame, host: Column, rules: QualityRules) -> DataFrame:
     """``removed_lines`` and ``depleted`` for the documents that lose a line."""
     lines = hashed_lines(docs, host)
-    frequent = frequent_lines(lines, "version", rules.max_line_documents, rules.max_line_share)
+    frequent = frequent_lines(
+        lines, "version", rules.max_line_documents, rules.max_line_share, rules.short_line_chars
+    )
     sizes = lines.groupBy("doc_id").agg(F.sum("n_chars").alias("n_chars"))
     remaining = F.col("n_chars") - F.col("removed_chars")
     depleted = (remaining < rules.min_remaining_chars) | (

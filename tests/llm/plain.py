@@ -130,16 +130,20 @@ def bare(line: str) -> str:
     return "".join(words(line)).lower()
 
 
-def frequent_positions(docs: list[dict], page, count: int, share: float) -> dict[int, list[int]]:
-    pages, holders = defaultdict(set), defaultdict(set)
+def frequent_positions(
+    docs: list[dict], page, count: int, share: float, short_chars: float = float("inf")
+) -> dict[int, list[int]]:
+    pages, holders, lengths = defaultdict(set), defaultdict(set), defaultdict(set)
     for doc in docs:
         pages[doc["source"]].add(page(doc))
         for line in filter(words, (doc["text"] or "").split("\n")):
             holders[doc["source"], bare(line)].add(page(doc))
+            lengths[doc["source"], bare(line)].add(sum(map(len, words(line))))
 
     def is_frequent(source: str, line: str) -> bool:
         found = len(holders[source, bare(line)])
-        return found > count and found / len(pages[source]) > share
+        is_long = found > 0 and min(lengths[source, bare(line)]) > short_chars
+        return found > count and (is_long or found / len(pages[source]) > share)
 
     return {
         doc["doc_id"]: [
@@ -162,9 +166,8 @@ def boilerplate(docs: list[dict], max_ratio: float = 0.02, min_pages: int = 3) -
 
 
 def quality(docs: list[dict], rules: QualityRules = QualityRules()) -> list[dict]:
-    removed = frequent_positions(
-        docs, lambda doc: doc["text"] or "", rules.max_line_documents, rules.max_line_share
-    )
+    limits = rules.max_line_documents, rules.max_line_share, rules.short_line_chars
+    removed = frequent_positions(docs, lambda doc: doc["text"] or "", *limits)
     return [_quality(d["doc_id"], d["text"] or "", removed[d["doc_id"]], rules) for d in docs]
 
 
