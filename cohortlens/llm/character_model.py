@@ -1,8 +1,10 @@
 """A character language model of how words are spelt, counted over a whole corpus."""
 
 import string
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,15 @@ def symbol_of(character: str) -> int:
     return OTHER_LETTER if character.isalpha() else BOUNDARY
 
 
+@cache
+def symbol_table() -> np.ndarray:
+    """``symbol_of`` for every code point."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    table = np.where(np.strings.isalpha(characters), OTHER_LETTER, BOUNDARY).astype(np.uint8)
+    table[:128] = [symbol_of(chr(code)) for code in range(128)]
+    return table
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """The log probability of each symbol after the three before it in its word.
@@ -43,6 +54,17 @@ class CharacterModel:
                 history = 0 if symbol == BOUNDARY else gram % SYMBOLS ** (ORDER - 1)
         return history, total
 
+    def extend_each(
+        self, histories: np.ndarray, symbols: Iterable[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``extend`` for many histories at once. Each array has the next symbol of every one."""
+        totals = np.zeros(len(histories), np.float32)
+        for step in symbols:
+            grams = histories * SYMBOLS + step
+            totals += self.log_probabilities.take(grams) * (grams != 0)
+            histories = grams % SYMBOLS ** (ORDER - 1) * (step != BOUNDARY)
+        return histories, totals
+
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:
     """Count every character of every text. Without any, all symbols are equally likely."""

@@ -4,21 +4,26 @@ The writer is taken for a noisy channel that may swap a letter for a look-alike,
 between letters and stretch a letter. Each run of one character in a suspicious stretch of text has
 several readings, which makes the stretch a lattice. The Viterbi algorithm finds the path that is
 most probable under the channel and a character language model together.
+
+Look-alikes, spelt-out words and tripled letters are suspicious by their form. A doubled letter or a
+single space, as in ``stuupid`` and ``stu pid``, has the form of ordinary text, so the language
+model weighs every one of them, and those that it finds improbable make their words suspicious.
 """
 
 import heapq
 import string
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import as_objects, cuts
-from cohortlens.llm.character_model import BOUNDARY, CharacterModel, symbol_of
+from cohortlens.llm.character_model import BOUNDARY, ORDER, CharacterModel, symbol_of, symbol_table
 
 # The letters that a sign may stand for in leetspeak. An asterisk masks a vowel.
 LOOK_ALIKES = {
@@ -30,6 +35,8 @@ SEPARATORS = " \t\n.,_-*"
 # The channel, as log probabilities: a sign meant as a letter, a sign meant as itself next to
 # letters, a separator that is not meant, and a letter written more often than meant.
 _SWAPPED, _LITERAL, _SPACED, _STRETCHED = -2.0, -4.0, -1.5, -2.5
+# The log probability that words of ordinary form are a disguise at all.
+_DISGUISED = -6.0
 _BEAM = 32
 _REMEMBERED_STRETCHES, _REMEMBERED_LENGTH = 1 << 15, 256
 
@@ -56,6 +63,7 @@ class Restorer:
     """Restores arrays of texts within a task. Stretches with a single reading are not decoded."""
 
     def __init__(self, model: CharacterModel):
+        self._model = model
         self._viterbi = partial(viterbi, model=model)
         self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._viterbi)
 
@@ -63,17 +71,60 @@ class Restorer:
         visible = pc.replace_substring_regex(pc.utf8_lower(texts), rf"[\p{{Cf}}{_MARK}]", "")
         suspicious = f"{_SPELT_OUT}|{_ODD_WORD}"
         marked = pc.replace_substring_regex(visible, suspicious, rf"{_MARK}\0{_MARK}")
-        restored = []
-        for text in as_objects(marked):
-            parts = text.split(_MARK)
-            parts[1::2] = map(self._decode, parts[1::2])
-            restored.append("".join(parts))
-        return pa.array(restored, pa.string())
+        joined = "".join(self._join(text.split(_MARK)) + _MARK for text in as_objects(marked))
+        edges = [0, *_improbable_stretches(joined, self._model), len(joined)]
+        restored = self._join([joined[start:end] for start, end in pairwise(edges)])
+        return pa.array(restored.split(_MARK)[:-1], pa.string())
+
+    def _join(self, parts: list[str]) -> str:
+        """Put a text together from parts of which every second one is suspicious."""
+        parts[1::2] = map(self._decode, parts[1::2])
+        return "".join(parts)
 
     def _decode(self, stretch: str) -> str:
         return (self._remembered if len(stretch) <= _REMEMBERED_LENGTH else self._viterbi)(stretch)
 
 
+def _improbable_stretches(text: str, model: CharacterModel) -> list[int]:
+    """Alternating starts and ends of words that read better without a doubled letter or a space.
+
+    Each such character is weighed alone, and with the next one if the model sees both at once.
+    """
+    margin = _MARK * 2 * ORDER
+    codes = np.frombuffer(f"{margin}{text}{margin}".encode("utf-32-le"), "<u4")
+    symbols = symbol_table()[codes]
+    is_letter = symbols != BOUNDARY
+    doubled = is_letter[1:-1] & (codes[1:-1] == codes[:-2])
+    splitting = (codes[1:-1] == ord(" ")) & is_letter[:-2] & is_letter[2:]
+    places = np.flatnonzero(doubled | splitting) + 1
+    channel = np.where(is_letter[places], _STRETCHED, _SPACED)
+
+    improbable = _gain_without(symbols, places, (0,), model) + channel + _DISGUISED > 0
+    distances = np.diff(places)
+    for distance in range(1, ORDER):
+        firsts = np.flatnonzero(distances == distance)
+        gain = _gain_without(symbols, places[firsts], (0, distance), model)
+        firsts = firsts[gain + channel[firsts] + channel[firsts + 1] + _DISGUISED > 0]
+        improbable[firsts] = improbable[firsts + 1] = True
+
+    places = places[improbable]
+    is_letter[places] = True
+    breaks = np.flatnonzero(~is_letter)
+    after = np.unique(breaks.searchsorted(places))
+    return (np.column_stack([breaks[after - 1] + 1, breaks[after]]).ravel() - len(margin)).tolist()
+
+
+def _gain_without(
+    symbols: np.ndarray, places: np.ndarray, dropped: tuple[int, ...], model: CharacterModel
+) -> np.ndarray:
+    """The log probability gained at each place by dropping the symbols so many steps after it."""
+    before = (symbols[places + step] for step in range(1 - ORDER, 0))
+    histories, _ = model.extend_each(np.zeros(len(places), np.int32), before)
+    written = [symbols[places + step] for step in range(dropped[-1] + ORDER)]
+    meant = [each for step, each in enumerate(written) if step not in dropped]
+    return model.extend_each(histories, meant)[1] - model.extend_each(histories, written)[1]
+
+
 def viterbi(stretch: str, model: CharacterModel) -> str:
     """The most probable reading of a lower-case stretch that starts and ends at word boundaries."""
     # For each history of the language model: the best score, and that path as nested pairs.

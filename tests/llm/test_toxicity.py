@@ -3,11 +3,12 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm.character_model import SYMBOLS, fit_character_model
-from cohortlens.llm.deobfuscation import lattice, restore, viterbi
+from cohortlens.llm.deobfuscation import Restorer, lattice, restore, viterbi
 from cohortlens.llm.jobs import score_toxicity
 from cohortlens.llm.toxicity import ToxicityTraining, fit_toxicity_model
 from tests.llm.corpora import documents, table, write_corpus
@@ -27,6 +28,13 @@ DISGUISED = {
     "mo\u200bron": "moron",
     "st*pid": "stupid",
     "id.iot": "idiot",
+    "stuupid": "stupid",
+    "you mooron!": "you moron!",
+    "stuuppid": "stupid",
+    "a stu pid book": "a stupid book",
+    "🙂 id iot": "🙂 idiot",
+    "st up id": "stupid",
+    "5tu piid": "stupid",
     "cooooool": "cool",
 }
 UNDISGUISED = [
@@ -61,6 +69,11 @@ def test_disguised_words_are_restored_and_others_left_alone(spark, model):
     assert restored == [*DISGUISED.values(), *UNDISGUISED, ""]
 
 
+def test_ordinary_words_and_neighbouring_texts_are_not_joined(model):
+    texts = [*remarks(5), "stu", "pid", ""]
+    assert Restorer(model.spelling)(pa.array(texts)).to_pylist() == texts
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "l 0 o k", "c1ty!!", "b**k", "g00d-4"])
 def test_viterbi_finds_the_best_of_all_paths(model, stretch):
     paths = [("", 0, 0.0)]
