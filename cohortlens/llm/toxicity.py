@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.arrays import as_objects, blocks, cuts, lists_of, sorted_set, split_words
+from cohortlens.llm.arrays import as_objects, blocks, cuts, lists_of, mix, sorted_set, split_words
 from cohortlens.llm.character_model import CharacterModel, fit_character_model
 from cohortlens.llm.deobfuscation import Restorer, restore
 from cohortlens.llm.documents import identified_texts, unique_documents
@@ -31,15 +31,18 @@ _ROUNDS = 200
 class ToxicityTraining:
     """The classifier is fitted on at most ``max_examples`` distinct texts, chosen by hash.
 
-    A word or stem is a candidate if its occurrences speak for a cue rather than an ordinary word
-    by a log-likelihood ratio of ``min_evidence``, and every candidate is fitted.
-    ``discount`` is taken off the number of examples that a cue explains, which removes the
-    candidates that only ride along with others.
+    A word or stem is a candidate if its occurrences speak for a cue rather than an ordinary word,
+    and every candidate is fitted. ``discount`` is taken off the number of examples that a cue
+    explains, which removes the candidates that only ride along with others. A candidate whose
+    log-likelihood ratio falls short of ``full_evidence`` loses up to ``weak_discount`` more, in
+    proportion, so that the chance words of a single toxic text stay weak. Candidates that always
+    occur together, as a word and its stems do, share that loss.
     """
 
     max_examples: int = 100_000
-    min_evidence: float = 9.0
+    full_evidence: float = 9.0
     discount: float = 0.01
+    weak_discount: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -82,8 +85,8 @@ def fit_toxicity_model(
     spelling = fit_character_model(docs)
     examples = _examples(docs, labels, training.max_examples)
     restored = settle(examples.withColumn("text", restore(F.col("text"), spelling)))
-    cues = _candidate_cues(restored, training)
-    strengths, leak = _fit_noisy_or(_cue_patterns(restored, cues), len(cues), training.discount)
+    cues, evidence = _candidate_cues(restored)
+    strengths, leak = _fit_noisy_or(_cue_patterns(restored, cues), evidence, training)
     useful = np.flatnonzero(strengths)
     return ToxicityModel(spelling, tuple(cues[i] for i in useful), strengths[useful], leak)
 
@@ -148,18 +151,16 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sums.to_batches()
 
 
-def _candidate_cues(examples: DataFrame, training: ToxicityTraining) -> list[str]:
+def _candidate_cues(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Every word and stem whose occurrences speak for a cue, and its log-likelihood ratio."""
     sizes = dict(examples.groupBy("toxic").agg(F.sum(F.length("text"))).collect())
     clean_share = (sizes.get(0, 0) + 1) / (sum(sizes.values()) + 2)
     per_toxic = math.log((1 - clean_share / _RARITY_IN_CLEAN) / (1 - clean_share))
     evidence = F.sum("toxic_sum") * per_toxic - F.sum("clean_sum") * math.log(_RARITY_IN_CLEAN)
     counts = examples.mapInArrow(_count_forms, "cue string, toxic_sum long, clean_sum long")
-    candidates = (
-        counts.groupBy("cue")
-        .agg(evidence.alias("evidence"))
-        .where(F.col("evidence") >= training.min_evidence)
-    )
-    return sorted(row.cue for row in candidates.collect())
+    weighed = counts.groupBy("cue").agg(evidence.alias("evidence"))
+    candidates = weighed.where("evidence > 0").toArrow().sort_by("cue")
+    return candidates["cue"].to_pylist(), candidates["evidence"].to_numpy()
 
 
 def _cue_patterns(examples: DataFrame, cues: list[str]) -> pa.Table:
@@ -177,17 +178,29 @@ def _cue_patterns(examples: DataFrame, cues: list[str]) -> pa.Table:
     return patterns.orderBy("cues").toArrow()
 
 
-def _fit_noisy_or(patterns: pa.Table, n_cues: int, discount: float) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(
+    patterns: pa.Table, evidence: np.ndarray, training: ToxicityTraining
+) -> tuple[np.ndarray, float]:
     """Expectation maximization: the cues of a toxic example share the blame by their strengths."""
     lists = patterns["cues"].combine_chunks()
     rows, cues = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     toxic, examples = patterns["toxic"].to_numpy(), patterns["all"].to_numpy()
+    n_cues, shortfall = len(evidence), np.maximum(1 - evidence / training.full_evidence, 0)
+    discounts = training.discount + training.weak_discount * shortfall / _twins(rows, cues, n_cues)
     occurrences = np.bincount(cues, examples[rows], n_cues)
     strengths, leak = np.full(n_cues, 0.5), 0.5
     for _ in range(_ROUNDS):
         logs = np.bincount(rows, np.log1p(-strengths)[cues], len(lists))
         blame = toxic / (1 - (1 - leak) * np.exp(logs))
         explained = strengths * np.bincount(cues, blame[rows], n_cues)
-        strengths = np.maximum(explained - discount, 0) / (occurrences + discount)
+        strengths = np.maximum(explained - discounts, 0) / (occurrences + discounts)
         leak = (leak * blame.sum() + 0.5) / (examples.sum() + 1)
     return strengths, float(leak)
+
+
+def _twins(rows: np.ndarray, cues: np.ndarray, n_cues: int) -> np.ndarray:
+    """For each cue, how many cues occur in exactly its rows, itself included."""
+    signatures = np.zeros(n_cues, np.uint64)
+    np.add.at(signatures, cues, mix(rows.astype(np.uint64)))
+    _, groups, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
+    return sizes[groups]

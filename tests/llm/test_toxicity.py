@@ -137,6 +137,14 @@ def test_copies_are_one_example_with_the_label_of_most(spark):
     assert np.array_equal(copied.strengths, once.strengths)
 
 
+def test_a_few_labels_yield_cues_but_a_chance_word_is_none(spark):
+    endings = ["moron", "moron", "loser", "loser window"]
+    toxic = [f"{text} {ending}" for text, ending in zip(remarks(4, 1), endings)]
+    small = fitted(spark, toxic, remarks(20))
+    *insults, chance = applied(spark, small.score, ["you moron", "a loser", "the window"])
+    assert min(insults) > 0.7 and chance < 0.1
+
+
 def test_without_labels_every_text_scores_one_half(spark, comments):
     unlabelled = fit_toxicity_model(comments, frame(spark, [(1, None)], "doc_id long, toxic int"))
     assert applied(spark, unlabelled.score, ["idiot", ""]) == [0.5, 0.5]
