@@ -19,6 +19,7 @@ from cohortlens.model.runs import read_runs
 from cohortlens.model.training import Settings, train, train_side_by_side, validate
 from cohortlens.plans import chain, experiments, training, tuning
 from cohortlens.plans.feature_table import feature_rows
+from cohortlens.session import scoped_settings
 from cohortlens.sources.feature_files import TrainingFrame
 from tests.awkward_data import FEATURES, awkward_tables, bundle_row
 from tests.support import (
@@ -90,6 +91,28 @@ def test_tasks_grow_in_proportion_to_the_rows(spark, rows, tasks):
         assert dealt.sum(lambda shard, blocks: np.ones(1)) == [tasks]
 
 
+def numbered_examples(spark, rows: int) -> TrainingFrame:
+    features = as_features(F.array(F.col("id").cast("double")), ["x"])
+    examples = spark.range(rows).select("id", F.expr("int(id % 2) AS target"), features)
+    return training.split_three_ways(TrainingFrame(examples, ["id"]), Settings())
+
+
+def test_shards_that_share_a_task_leave_it_as_one_sum_and_train_the_same(
+    spark, tmp_path, monkeypatch
+):
+    examples, settings = numbered_examples(spark, 1000), replace(QUICK, rows_per_shard=50)
+    with training.scaled_shards(examples, settings) as (_, dealt):
+        assert dealt.count == dealt.rows.rdd.getNumPartitions() == 16
+        apart = train(dealt, settings, str(tmp_path / "apart"))
+    monkeypatch.setattr(sharding, "FAN_IN", 3)
+    small_batches = scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    with small_batches, training.scaled_shards(examples, settings) as (_, dealt):
+        assert (dealt.count, dealt.rows.rdd.getNumPartitions()) == (16, 6)
+        together = train(dealt, settings, str(tmp_path / "together"))
+    assert np.array(together.history) == pytest.approx(np.array(apart.history), rel=1e-12)
+    assert together.best_network.values == pytest.approx(apart.best_network.values, rel=1e-12)
+
+
 EAGER = Settings(epochs=40, hidden_units=16, learning_rate=0.05, batch_size=16, patience=2)
 
 
