@@ -113,6 +113,25 @@ def test_shards_that_share_a_task_leave_it_as_one_sum_and_train_the_same(
     assert together.best_network.values == pytest.approx(apart.best_network.values, rel=1e-12)
 
 
+def test_examples_are_cached_as_whole_blocks_and_each_comes_back_once(spark):
+    examples = numbered_examples(spark, 30_000)
+    used = examples.rows.where("split != 'test'")
+    expected = used.selectExpr(
+        "count(*)", "sum(id)", "sum(id * target)", "sum(if(split = 'validation', id, 0))"
+    ).first()
+    with training.scaled_shards(examples, Settings(rows_per_shard=12_000)) as (scaler, dealt):
+
+        def add_ids(shard, blocks):
+            sums = np.zeros(4)
+            for inputs, targets, validates in blocks:
+                ids = np.rint(inputs[:, 0] * scaler.scale + scaler.mean)
+                sums += [len(ids), ids.sum(), ids @ targets, ids @ validates]
+            return sums
+
+        assert (dealt.count, dealt.rows.count()) == (2, 4)
+        assert dealt.sum(add_ids).tolist() == list(expected)
+
+
 EAGER = Settings(epochs=40, hidden_units=16, learning_rate=0.05, batch_size=16, patience=2)
 
 
