@@ -329,6 +329,24 @@ def test_the_learning_curve_has_every_epoch_once_and_ends_with_the_best(spark, a
     assert {row.restored_val_loss for row in curve} == {best.val_loss}
 
 
+def test_a_resumed_learning_curve_builds_features_only_from_changed_exports(
+    spark, tmp_path, monkeypatch
+):
+    tables, settings = awkward_tables(), replace(QUICK, epochs=3)
+    data_dir, output_dir = write_tables(tmp_path / "raw", **tables), str(tmp_path / "curve")
+    training.early_stopping_history(spark, data_dir, output_dir, settings, pause_after=1)
+
+    def built_again(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "feature_rows", built_again)
+    curve = training.early_stopping_history(spark, data_dir, output_dir, settings).collect()
+    assert [row.epoch for row in curve] == [1, 2, 3]
+    write_tables(tmp_path / "raw", student_vle=tables["student_vle"][1:])
+    with pytest.raises(InterruptedError):
+        training.early_stopping_history(spark, data_dir, output_dir, settings)
+
+
 def test_the_model_carries_over_to_a_new_intake(spark):
     rows = rows_of(training.predict_new_presentation(spark, sample_dir("sf0.01")))
     assert all(0 <= row["probability_good"] <= 1 for row in rows)
