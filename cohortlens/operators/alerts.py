@@ -11,6 +11,7 @@ is therefore cut into slices that each get a copy of the readings within reach o
 and all slices are evaluated independently, however long an instance's history is.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
@@ -36,6 +37,7 @@ from cohortlens.operators.alert_rules import (
     with_rule,
 )
 from cohortlens.operators.readings import SERIES, latest_ts, newest_reading
+from cohortlens.operators.sizing import in_bounded_tasks
 from cohortlens.sources.workspace import materialize
 
 NORMAL = "Normal"
@@ -59,13 +61,15 @@ def tick_readings(samples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 class Timeline(NamedTuple):
     """Rules and what they are evaluated on: tick readings, each instance's ``first_ts``, the end.
 
-    The length of a slice sets the size of a unit of work and never changes a result.
+    The number of samples behind the readings sets the number of tasks, and the length of a slice
+    sets the size of a unit of work. Neither ever changes a result.
     """
 
     rules: Sequence[Rule]
     readings: DataFrame
     instances: DataFrame
     end: Column
+    sample_count: int
     slice_seconds: int = HOUR
 
     @classmethod
@@ -73,7 +77,14 @@ class Timeline(NamedTuple):
         """The whole history of a samples table."""
         spans = F.min("ts").alias("first_ts"), F.max("ts").alias("ts")
         instances = materialize(samples.groupBy("instance").agg(*spans))
-        return cls(rules, tick_readings(samples, rules), instances.drop("ts"), latest_ts(instances))
+        readings = tick_readings(samples, rules)
+        return cls(rules, readings, instances.drop("ts"), latest_ts(instances), samples.count())
+
+    @property
+    def workload(self) -> int:
+        """At most how many readings are evaluated: each once for every rule on its series."""
+        watching = Counter(rule.series for rule in self.rules)
+        return self.sample_count * max(watching.values(), default=0)
 
 
 def _sliced_marks(timeline: Timeline, slice_ticks: Column) -> DataFrame:
@@ -184,6 +195,7 @@ def _split_at_firing() -> Column:
 def state_changes(timeline: Timeline) -> DataFrame:
     """Each alert's first tick, and every tick at which its state changes."""
     tick = step_time("start", TICK_SECONDS).alias("tick")
-    return with_rule(state_spans(timeline).where("is_change"), timeline.rules).select(
+    changes = with_rule(state_spans(timeline).where("is_change"), timeline.rules).select(
         *ALERT, tick, "state", "previous_state", "reading", "severity"
     )
+    return in_bounded_tasks(changes, timeline.workload)

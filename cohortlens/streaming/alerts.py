@@ -62,7 +62,8 @@ class AlertLog:
         recent = still_open(self._readings.read(days), "ts", self._reach)
         # Several micro-batches may each have brought a reading for the same tick.
         readings, end = tick_readings(recent, self._rules), step_time(F.lit(clock), TICK_SECONDS)
-        changes = still_open(state_changes(Timeline(self._rules, readings, instances, end)), "tick")
+        timeline = Timeline(self._rules, readings, instances, end, recent.count())
+        changes = still_open(state_changes(timeline), "tick")
         logged = still_open(self.read(days), "tick") if self._changes.exists() else changes.limit(0)
         self._changes.commit(batch_id, _corrections(logged, changes))
 

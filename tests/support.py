@@ -2,7 +2,9 @@
 
 import math
 import os
+import uuid
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -141,3 +143,18 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     for got, wanted in zip(ordered(actual), ordered(expected)):
         different = [name for name in got if not _same(got[name], wanted[name])]
         assert not different, f"{different} differ: {got} != {wanted}"
+
+
+def tasks_by_stage(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[int], list]:
+    """How many tasks each stage of a job ran, and the job's rows."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = rows_of(job())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for each in jobs for stage in each.stageIds})
+    return [stage.numCompletedTasks for stage in stages if stage], rows
