@@ -8,6 +8,7 @@ from cohortlens.functions.times import FIVE_MINUTES, floor_div, floor_step, step
 from cohortlens.operators.alert_rules import ALERT, TICK_SECONDS, with_rule
 from cohortlens.operators.alerts import ALERTING, NO_DATA, NORMAL, SLICE, Timeline, state_spans
 from cohortlens.operators.frames import running
+from cohortlens.operators.sizing import in_bounded_tasks
 from cohortlens.operators.traffic import counted_requests, request_counters
 
 
@@ -45,7 +46,7 @@ def episodes(timeline: Timeline) -> DataFrame:
     fired, recovered = F.col("fired"), F.col("recovered")
     ticks = F.coalesce("resolved", floor_step(timeline.end, TICK_SECONDS) + 1) - fired
     worst = F.when(F.col("comparator") == "lt", F.col("lowest")).otherwise(F.col("highest"))
-    return with_rule(runs, timeline.rules).select(
+    firings = with_rule(runs, timeline.rules).select(
         *ALERT,
         step_time(fired, TICK_SECONDS).alias("fired_at"),
         "severity",
@@ -56,6 +57,7 @@ def episodes(timeline: Timeline) -> DataFrame:
         (ticks - F.col("read_ticks")).alias("no_data_ticks"),
         worst.alias("worst_reading"),
     )
+    return in_bounded_tasks(firings, timeline.workload)
 
 
 def episode_traffic(incidents: DataFrame, log: DataFrame, end: Column) -> DataFrame:
