@@ -17,6 +17,7 @@ from cohortlens.domain import CLICK_MEASURES, COURSE, ENROLMENT, UNKNOWN_LEVEL
 from cohortlens.functions.numbers import safe_ratio
 from cohortlens.functions.times import course_week
 from cohortlens.operators.frames import running
+from cohortlens.operators.sizing import in_bounded_tasks
 
 # The course days whose clicks each measure adds up.
 DAY_RANGES = {
@@ -118,7 +119,7 @@ def weekly_snapshots(clicks: DataFrame) -> DataFrame:
     def so_far(column: str) -> Column:
         return running(F.sum(column), ENROLMENT, "week")
 
-    return weeks.select(
+    snapshots = weeks.select(
         *keys,
         F.col("vle_total_clicks").alias("week_clicks"),
         "week_active_days",
@@ -127,6 +128,7 @@ def weekly_snapshots(clicks: DataFrame) -> DataFrame:
         so_far("week_active_days").alias("active_days"),
         F.col("vle_last_click_day").alias("last_click_day"),
     ).withColumn("avg_clicks_per_active_day", safe_ratio("total_clicks", "active_days"))
+    return in_bounded_tasks(snapshots, clicks.count())
 
 
 def clicks_by_resource_type(clicks: DataFrame, resources: DataFrame) -> DataFrame:

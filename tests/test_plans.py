@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.domain import ENROLMENT
 from cohortlens.operators.clicks import click_terms, merge_click_summaries
+from cohortlens.operators.sizing import ROWS_PER_TASK_SETTING
 from cohortlens.plans import alerting, evaluation, exploration, measures, monitoring, serving
+from cohortlens.plans.measures_sql import WEEKLY_ACTIVITY_SNAPSHOTS
 from cohortlens.session import scoped_settings
+from tests.support import assert_same_rows, sql_rows, tasks_by_stage, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -60,6 +63,18 @@ def test_a_busy_account_shrinks_to_a_row_per_block_of_days(spark):
     assert merge_click_summaries(click_terms(clicks)).count() == 4
 
 
+@pytest.mark.parametrize("count, expected", [(1100, 11), (2300, 23)])
+def test_a_longer_click_log_is_backfilled_by_more_tasks(spark, tmp_path, count, expected):
+    clicks = [("AAA", "2024A", n % 50, 1, str(n % 97 - 9), str(n % 5), 1) for n in range(count)]
+    data_dir = write_tables(tmp_path, student_vle=clicks)
+    with scoped_settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        tasks, rows = tasks_by_stage(
+            spark, lambda: measures.weekly_activity_snapshots(spark, data_dir)
+        )
+    assert tasks.count(expected) >= 2
+    assert_same_rows(rows, sql_rows(data_dir, WEEKLY_ACTIVITY_SNAPSHOTS))
+
+
 def test_bodies_are_parsed_once_even_under_a_filter(spark, awkward_dir):
     assert plan_of(serving.request_feature_drift(spark, awkward_dir)).count("ArrowEvalPython") == 1
 
