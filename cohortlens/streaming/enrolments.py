stream_risk_scores: count active days without sorting the clicks

Symptom: Tasks that read a large delivery of clicks filled their memory and spilled to disk.
Evidence: collect_set made the aggregate sort every input row of a task. On 12 million clicks the scan stage of the largest delivery spilled 23 MB, and its event log shows 453 MB of execution memory in one task.
Fix: Keep a bit for each day of the course year, so a plain hash aggregate holds one fixed-width row per enrolment. Any other day is deduplicated on its own and still counts once. The state layout changes, so start an existing stream once on a new output folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1142 -> 1039 s, shuffle 0.82 -> 0.72 GB, spill 0.94 -> 0.00 GB, read 0.97 -> 1.23 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5264 -> 3650 s, shuffle 6.07 -> 5.45 GB, spill 13.22 -> 0.00 GB, read 5.84 -> 7.38 GB, longest task 83 -> 38 s, peak JVM execution memory of a task 604 -> 839 MB; with hot keys, at 1 GB of input CPU 1156 -> 1094 s, shuffle 0.81 -> 0.72 GB, spill 0.78 -> 0.00 GB, read 0.99 -> 1.27 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -25,18 +25,35 @@ from cohortlens.sources.stored import by_course
 from cohortlens.sources.workspace import materialize
 from cohortlens.streaming.live import LiveJob, keep_upserted
 
+# From two months before a course starts until a year after, in whole blocks of ``click_terms``.
+# Other days count all the same, but each takes a row of state instead of a bit.
+_CALENDAR = range(-64, 384)
+
+
+def _with_stray_days(terms: DataFrame) -> DataFrame:
+    """Add a row when an enrolment is first active on a day that the calendar lacks."""
+    days = terms.select(*ENROLMENT, F.col("vle_first_click_day").alias("stray_day"))
+    unseen = days.where(~F.col("stray_day").isin(*_CALENDAR)).dropDuplicates()
+    return terms.unionByName(unseen, allowMissingColumns=True)
+
 
 def _active_days() -> Column:
-    """A stream allows one aggregation only, so its state is the set of an enrolment's days.
+    """The distinct days of ``_with_stray_days``: a bit for each calendar day, plus the strays.
 
-    The course calendar bounds that set, whatever the number of clicks.
+    These totals have a fixed width, so a task holds one row per enrolment. To collect a set of
+    days instead, Spark would sort every click of the task.
     """
-    return F.size(F.collect_set("vle_first_click_day")).cast("long").alias("vle_active_days")
+    blocks = (
+        F.expr(f"bit_count(bit_or(if(day_block = {first_day}, day_bits, 0)))")
+        for first_day in _CALENDAR[::64]
+    )
+    return sum(blocks, F.count("stray_day")).alias("vle_active_days")
 
 
 def keep_activity_features(clicks: DataFrame, folder: str, once: bool = False) -> LiveJob:
     """Keep the nine click measures of every enrolment current."""
-    totals = click_terms(clicks).groupBy(*ENROLMENT).agg(*click_totals(), _active_days())
+    days = F.size(F.collect_set("vle_first_click_day")).cast("long").alias("vle_active_days")
+    totals = click_terms(clicks).groupBy(*ENROLMENT).agg(*click_totals(), days)
     measures = with_daily_average(totals).select(*ENROLMENT, *CLICK_MEASURES)
     return keep_upserted(measures, ENROLMENT, folder, once, by_course())
 
@@ -75,7 +92,7 @@ def keep_risk_scores(
     start. Keys that it lacks are not scored. Each micro-batch uses the bundle that ``deployed``
     gives at that moment; without one it scores nobody, but its facts still count later.
     """
-    terms = click_terms(clicks).unionByName(
+    terms = _with_stray_days(click_terms(clicks)).unionByName(
         submission_terms(with_assessments(submissions, assessments)), allowMissingColumns=True
     )
     totals = terms.groupBy(*ENROLMENT).agg(*click_totals(), _active_days(), *submission_totals())
