stream_activity_features: hold a row per enrolment, not every click

Symptom: A task's memory grew with the clicks that it read, so a large delivery ends in a sort on disk.
Evidence: collect_set made the aggregate sort every input row of a task. On 12 million clicks the event log shows 369 MB of execution memory in one scan task; that input is just too small to spill.
Fix: Count active days with the fixed-width day bits that the risk scores use, so a plain hash aggregate does the work. The state layout changes, so start an existing stream once on a new output folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 777 -> 785 s, shuffle 0.48 -> 0.38 GB, spill 0.18 -> 0.00 GB, read 0.83 -> 1.09 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 84 -> 159 MB; at 6 GB of input CPU 3478 -> 2794 s, shuffle 2.94 -> 2.29 GB, spill 9.35 -> 0.00 GB, read 4.89 -> 6.43 GB, longest task 56 -> 42 s, peak JVM execution memory of a task 336 -> 772 MB; with hot keys, at 1 GB of input CPU 782 -> 740 s, shuffle 0.46 -> 0.37 GB, spill 0.23 -> 0.00 GB, read 0.85 -> 1.12 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 84 -> 159 MB.

@@ -52,8 +52,8 @@ def _active_days() -> Column:
 
 def keep_activity_features(clicks: DataFrame, folder: str, once: bool = False) -> LiveJob:
     """Keep the nine click measures of every enrolment current."""
-    days = F.size(F.collect_set("vle_first_click_day")).cast("long").alias("vle_active_days")
-    totals = click_terms(clicks).groupBy(*ENROLMENT).agg(*click_totals(), days)
+    terms = _with_stray_days(click_terms(clicks))
+    totals = terms.groupBy(*ENROLMENT).agg(*click_totals(), _active_days())
     measures = with_daily_average(totals).select(*ENROLMENT, *CLICK_MEASURES)
     return keep_upserted(measures, ENROLMENT, folder, once, by_course())
 
