stream_risk_scores: score nobody on a day whose clicks are still to come

Symptom: An enrolment could be scored for one micro-batch without any click or submission.
Evidence: Spark registers the scan for days outside the course year as a source of its own, so it can notice a file one listing before the clicks are read.
Fix: Pass on only totals that hold a click or a submission. The day stays in state and counts when they arrive.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1142 -> 1039 s, shuffle 0.82 -> 0.72 GB, spill 0.94 -> 0.00 GB, read 0.97 -> 1.23 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5264 -> 3650 s, shuffle 6.07 -> 5.45 GB, spill 13.22 -> 0.00 GB, read 5.84 -> 7.38 GB, longest task 83 -> 38 s, peak JVM execution memory of a task 604 -> 839 MB; with hot keys, at 1 GB of input CPU 1156 -> 1094 s, shuffle 0.81 -> 0.72 GB, spill 0.78 -> 0.00 GB, read 0.99 -> 1.27 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -31,7 +31,11 @@ _CALENDAR = range(-64, 384)
 
 
 def _with_stray_days(terms: DataFrame) -> DataFrame:
-    """Add a row when an enrolment is first active on a day that the calendar lacks."""
+    """Add a row when an enrolment is first active on a day that the calendar lacks.
+
+    Spark lists the inbox for each side of the union. If a file lands between the two listings,
+    such a row and its clicks come one micro-batch apart.
+    """
     days = terms.select(*ENROLMENT, F.col("vle_first_click_day").alias("stray_day"))
     unseen = days.where(~F.col("stray_day").isin(*_CALENDAR)).dropDuplicates()
     return terms.unionByName(unseen, allowMissingColumns=True)
@@ -96,6 +100,7 @@ def keep_risk_scores(
         submission_terms(with_assessments(submissions, assessments)), allowMissingColumns=True
     )
     totals = terms.groupBy(*ENROLMENT).agg(*click_totals(), _active_days(), *submission_totals())
+    totals = totals.dropna("all", subset=["vle_interaction_count", "assessment_submitted_count"])
     enrolled = materialize(background)
 
     def rescore(changed: DataFrame) -> DataFrame:
