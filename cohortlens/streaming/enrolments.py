stream_activity_features: store no row before its clicks arrive

Symptom: An enrolment could be stored for one micro-batch with an active day and null totals.
Evidence: Spark registers the scan for days outside the course year as a source of its own, so it can notice a file one listing before the clicks are read.
Fix: Store only totals that hold a click. Also document how to restart both click streams on the new state layout, with their figures and limits.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 777 -> 785 s, shuffle 0.48 -> 0.38 GB, spill 0.18 -> 0.00 GB, read 0.83 -> 1.09 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 84 -> 159 MB; at 6 GB of input CPU 3478 -> 2794 s, shuffle 2.94 -> 2.29 GB, spill 9.35 -> 0.00 GB, read 4.89 -> 6.43 GB, longest task 56 -> 42 s, peak JVM execution memory of a task 336 -> 772 MB; with hot keys, at 1 GB of input CPU 782 -> 740 s, shuffle 0.46 -> 0.37 GB, spill 0.23 -> 0.00 GB, read 0.85 -> 1.12 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 84 -> 159 MB.

@@ -58,7 +58,8 @@ def keep_activity_features(clicks: DataFrame, folder: str, once: bool = False) -
     """Keep the nine click measures of every enrolment current."""
     terms = _with_stray_days(click_terms(clicks))
     totals = terms.groupBy(*ENROLMENT).agg(*click_totals(), _active_days())
-    measures = with_daily_average(totals).select(*ENROLMENT, *CLICK_MEASURES)
+    clicked = totals.dropna(subset="vle_interaction_count")
+    measures = with_daily_average(clicked).select(*ENROLMENT, *CLICK_MEASURES)
     return keep_upserted(measures, ENROLMENT, folder, once, by_course())
 
 
